@@ -1,0 +1,50 @@
+"""Joins of a large fact side with a dimension side of unknown size.
+
+A broadcast join ships the dimension to every task and never shuffles the
+fact side, so a hot key on the fact side costs nothing extra.  It is only
+safe when the dimension is known to be small; here that is checked by
+counting it first.  Beyond the bound the join is a shuffle (sort-merge) join,
+where adaptive execution splits skewed fact partitions.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows that may be broadcast.  A few hundred thousand narrow rows
+# stay well under Spark's broadcast limits.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: list[str],
+    how: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join ``fact`` with ``dim`` on the columns ``on``.
+
+    ``dim`` is broadcast only after counting it at or below
+    ``max_broadcast_rows``; otherwise both sides are shuffled.  With
+    ``null_safe`` a null key matches a null key; the ``on`` columns of the
+    result then come from ``fact`` (for inner joins both are equal).
+    """
+    small = dim.count() <= max_broadcast_rows
+    right = F.broadcast(dim) if small else dim.hint("merge")
+    if not null_safe:
+        return fact.join(right, on, how)
+    renamed = right.select(
+        *[F.col(c).alias(f"__tl_dim_{c}") for c in on],
+        *[c for c in dim.columns if c not in on],
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [fact[c].eqNullSafe(renamed[f"__tl_dim_{c}"]) for c in on],
+    )
+    joined = fact.join(renamed, cond, how)
+    return joined.drop(*[f"__tl_dim_{c}" for c in on])
