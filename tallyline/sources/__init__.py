@@ -6,6 +6,7 @@ from tallyline.sources.landed import (
     base_name,
     file_inventory,
     read_landed,
+    read_landed_stream,
     read_text_files,
     table_path,
     tag_by_file_name,
@@ -28,6 +29,7 @@ __all__ = [
     "file_inventory",
     "fresh_folder",
     "read_landed",
+    "read_landed_stream",
     "read_lines_in_file_order",
     "read_text_files",
     "table_path",

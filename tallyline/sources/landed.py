@@ -76,3 +76,24 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "length", F.col("modificationTime").alias("modified"))
     )
+
+
+def read_landed_stream(spark: SparkSession, tables_dir: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read landed table ``name`` as a stream of its parquet files.
+
+    The table may be one parquet file or a folder of them.  A file-stream
+    source needs a folder, so a single file is read through its parent
+    folder with a file-name filter.  New files that appear later are picked
+    up by later micro-batches.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
