@@ -10,7 +10,8 @@ Per-key totals use Spark's stateful streaming aggregation in ``update`` mode
 (state in the checkpoint folder) and the changelog table of
 ``tallyline.streaming.changelog``.  Hourly totals bound their state with an
 event-time watermark: an hour's state is dropped once the newest time seen is
-more than the allowed lateness past the hour's end.  With the default of
+more than the allowed lateness past the hour's end, and Spark discards a row
+older than the watermark of the micro-batch before.  With the default of
 48 hours a line is never dropped as long as it arrives at most 48 hours after
 its own time.  Lines with no readable time have no hour and are counted per
 key in a separate, unwindowed aggregate.
