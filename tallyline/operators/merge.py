@@ -25,7 +25,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import join_dimension
 from tallyline.sources.workspace import checkpoint_root
 
 FILES = "files"
@@ -88,15 +87,19 @@ def merge_batch(
     version after the merge (unchanged when every file was merged before).
     """
     spark = batch.sparkSession
+    checkpoint_root(spark)
     version = committed_version(spark, table_dir)
     done = merged_files(spark, table_dir)
-    fresh = join_dimension(batch, done, ["file_name"], "left_anti")
-    if fresh.limit(1).count() == 0:
+    # One row per file.  Joins between file lists are left to adaptive
+    # execution, which broadcasts a side only after measuring it.
+    batch_files = batch.select("file_name").distinct()
+    new_files = batch_files.join(done, "file_name", "left_anti").checkpoint(eager=True)
+    if new_files.isEmpty():
         return version
 
     target = _version_dir(table_dir, version + 1)
-    deltas = summarize(fresh)
-    for name, delta in deltas.items():
+    fresh = batch.join(new_files, "file_name", "left_semi")
+    for name, delta in summarize(fresh).items():
         key_cols = keys[name]
         measures = [c for c in delta.columns if c not in key_cols]
         previous = read_summary(spark, table_dir, name)
@@ -104,8 +107,7 @@ def merge_batch(
         merged = combined.groupBy(*key_cols).agg(*[F.sum(m).alias(m) for m in measures])
         merged.write.mode("overwrite").parquet(posixpath.join(target, name))
 
-    new_files = fresh.select("file_name").distinct()
-    ledger = done.unionByName(new_files).distinct()
+    ledger = done.unionByName(new_files)
     ledger.write.mode("overwrite").parquet(posixpath.join(target, FILES))
     return version + 1
 
@@ -140,6 +142,6 @@ def merge_in_batches(
     version = committed_version(spark, table_dir)
     for b in list(range(batches)) + [0]:
         files = plan.filter(F.col("batch") == b).select("file_name")
-        batch = join_dimension(lines, files, ["file_name"], "left_semi")
+        batch = lines.join(files, "file_name", "left_semi")
         version = merge_batch(table_dir, batch, summarize, keys)
     return version

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.fields import field, field_count, split_fields
+from tallyline.functions.fields import field, field_count
 from tallyline.operators.joins import join_dimension
+from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import fail_on
 from tallyline.sources.landed import read_landed, tag_by_file_name
 from tallyline.sources.sinks import write_tsv
@@ -30,7 +31,7 @@ DEPT_FIELDS = 2
 
 def parse_emp(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, eid, ename, did, ok`` for every row."""
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     return split.select(
         "file_name", "line_no", "line",
@@ -41,7 +42,7 @@ def parse_emp(lines: DataFrame) -> DataFrame:
 
 def parse_dept(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, did, dname, ok`` for every row."""
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     return split.select(
         "file_name", "line_no", "line",
@@ -139,10 +140,7 @@ def tagged_union(lines: DataFrame, marker: str = "emp") -> DataFrame:
     payload ``eid<TAB>ename``); any other file holds departments (tag ``d``,
     payload ``dname``).  Rows too short for their kind are left out.
     """
-    split = lines.select(
-        tag_by_file_name("file_name", marker, "e", "d").alias("tag"),
-        split_fields(F.col("line")).alias("__tl_f"),
-    )
+    split = with_fields(lines, [tag_by_file_name("file_name", marker, "e", "d").alias("tag")])
     f = F.col("__tl_f")
     is_emp = F.col("tag") == "e"
     return split.filter(

@@ -10,6 +10,7 @@ See ``tallyline.operators.merge`` for the table layout and restart rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators.merge import merge_batch, merge_in_batches, read_summary
 from tallyline.plans import text, traffic
@@ -25,8 +26,21 @@ def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _traffic_summaries(lines: DataFrame) -> dict[str, DataFrame]:
+    """Per-phone sums and reject counts from one pass over the batch.
+
+    One aggregate keyed by ``(reason, phone)`` (phone only for kept lines) is
+    cut into both summaries; it is checkpointed, so the batch is parsed once.
+    """
     parsed = traffic.parse_traffic_log(lines)
-    return {"totals": traffic.traffic_totals(parsed), "rejects": traffic.traffic_rejects(parsed)}
+    combined = (
+        parsed.groupBy("reason", F.when(F.col("reason").isNull(), F.col("phone")).alias("phone"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+        .checkpoint(eager=True)
+    )
+    kept = combined.filter(F.col("reason").isNull())
+    totals = kept.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+    rejects = combined.filter(F.col("reason").isNotNull()).select("reason", "n")
+    return {"totals": totals, "rejects": rejects}
 
 
 def merge_word_counts(table_dir: str, batch: DataFrame) -> int:

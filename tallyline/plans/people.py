@@ -22,9 +22,9 @@ from tallyline.functions.fields import (
     is_integer,
     parse_decimal,
     parse_integer,
-    split_fields,
 )
 from tallyline.operators.ordering import runs_of_equal_neighbours, with_group_positions, with_positions
+from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import fail_on
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_tsv
@@ -32,7 +32,7 @@ from tallyline.sources.sinks import write_tsv
 
 def parse_people(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, name, age, salary, ok`` for every row."""
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     ok = (field_count(f) >= 3) & is_integer(field(f, 1), "int") & is_integer(field(f, 2), "int")
     return split.select(
@@ -48,7 +48,7 @@ def parse_people(lines: DataFrame) -> DataFrame:
 
 def parse_salaries(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, name, salary, ok`` for every row."""
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     ok = (field_count(f) >= 2) & is_decimal(field(f, 1))
     return split.select(

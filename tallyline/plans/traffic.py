@@ -26,9 +26,9 @@ from tallyline.functions.fields import (
     first_failure,
     is_integer,
     parse_integer,
-    split_fields,
 )
 from tallyline.operators.ordering import top_rows, with_group_positions, with_positions
+from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import quarantine, reject_counts
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_bucketed_tsv, write_tsv
@@ -56,7 +56,7 @@ def parse_traffic_log(lines: DataFrame) -> DataFrame:
     hour, up, down, reason``.  ``up``/``down`` are null unless valid;
     ``reason`` is null for kept lines.
     """
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     up_text = field(f, UP_FIELD)
     down_text = field(f, DOWN_FIELD)

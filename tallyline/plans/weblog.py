@@ -30,6 +30,7 @@ from tallyline.functions.fields import (
     split_fields,
     truncate_to_hour,
 )
+from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import quarantine, reject_counts
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_bucketed_tsv
@@ -56,7 +57,7 @@ def parse_pv_log(lines: DataFrame) -> DataFrame:
     province_id, track_time, reason`` (``reason`` is null for kept lines).
     The line is split once; all fields are read from that one array.
     """
-    split = lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("__tl_f"))
+    split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
     typed = split.select(
         "file_name",

@@ -9,12 +9,12 @@ once every line has been processed the results equal the batch jobs'.
 Per-key totals use Spark's stateful streaming aggregation in ``update`` mode
 (state in the checkpoint folder) and the changelog table of
 ``tallyline.streaming.changelog``.  Hourly totals bound their state with an
-event-time watermark: an hour's state is dropped once the newest time seen is
-more than the allowed lateness past the hour's end, and Spark discards a row
-older than the watermark of the micro-batch before.  With the default of
-48 hours a line is never dropped as long as it arrives at most 48 hours after
-its own time.  Lines with no readable time have no hour and are counted per
-key in a separate, unwindowed aggregate.
+event-time watermark on the hour itself: an hour's state is dropped once the
+newest hour seen is more than the allowed lateness past it, and Spark
+discards a row older than the watermark of the micro-batch before.  With the
+default of 48 hours a line is never dropped as long as it arrives at most
+48 hours after its own time.  Lines with no readable time have a null hour,
+are never late, and keep one state row per key.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.functions.fields import truncate_to_hour
 from tallyline.plans import text, traffic, weblog
 from tallyline.sources.landed import read_landed_stream
 from tallyline.sources.workspace import fresh_folder
@@ -129,7 +130,7 @@ def traffic_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 def start_hourly(
     events: DataFrame,
     keys: list[str],
-    time: str,
+    hour: Column,
     measures: dict[str, Column],
     table_dir: str,
     checkpoint_dir: str,
@@ -138,38 +139,26 @@ def start_hourly(
 ) -> list[StreamingQuery]:
     """Running per-key, per-hour aggregates of ``events`` with bounded state.
 
-    Rows with a time are grouped into one-hour event-time windows under a
-    watermark of ``lateness``; rows later than the watermark are dropped and
-    an hour's state is released once the watermark passes its end.  Rows
-    with no time are aggregated per key with a null hour.
+    ``hour`` is the start of each row's UTC hour (null when the row has no
+    time).  It carries a watermark of ``lateness``: rows older than the
+    watermark are dropped and an hour's state is released once the watermark
+    passes it.  Rows with a null hour are never late; they share one state
+    row per key.
     """
     aggs = [expr.alias(name) for name, expr in measures.items()]
-    dated = (
-        events.filter(F.col(time).isNotNull())
-        .withWatermark(time, lateness)
-        .groupBy(*keys, F.window(time, "1 hour").alias("__tl_w"))
+    hourly = (
+        events.withColumn("hour", hour)
+        .withWatermark("hour", lateness)
+        .groupBy(*keys, "hour")
         .agg(*aggs)
-        .select(*keys, F.col("__tl_w.start").alias("hour"), *measures)
+        .select(*keys, "hour", *measures)
     )
-    undated = (
-        events.filter(F.col(time).isNull())
-        .groupBy(*keys)
-        .agg(*aggs)
-        .select(*keys, F.lit(None).cast("timestamp").alias("hour"), *measures)
-    )
-    return [
-        write_updates(dated, posixpath.join(table_dir, "dated"),
-                      posixpath.join(checkpoint_dir, "dated"), trigger),
-        write_updates(undated, posixpath.join(table_dir, "undated"),
-                      posixpath.join(checkpoint_dir, "undated"), trigger),
-    ]
+    return [write_updates(hourly, table_dir, checkpoint_dir, trigger)]
 
 
 def hourly_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Current rows of an hourly table written by :func:`start_hourly`."""
-    dated = latest_rows(spark, posixpath.join(table_dir, "dated"), [*keys, "hour"], schema)
-    undated = latest_rows(spark, posixpath.join(table_dir, "undated"), keys, schema)
-    return dated.unionByName(undated.select(*dated.columns))
+    return latest_rows(spark, table_dir, [*keys, "hour"], schema)
 
 
 _TRAFFIC_HOURLY = "phone string, hour timestamp, lines bigint, up bigint, down bigint, total bigint"
@@ -185,7 +174,7 @@ def start_traffic_hourly(lines: DataFrame, table_dir: str, checkpoint_dir: str,
         "down": F.sum("down"),
         "total": F.sum(F.col("up") + F.col("down")),
     }
-    return start_hourly(parsed, ["phone"], "report_time", measures, table_dir, checkpoint_dir,
+    return start_hourly(parsed, ["phone"], F.col("hour"), measures, table_dir, checkpoint_dir,
                         lateness, trigger)
 
 
@@ -199,7 +188,7 @@ def start_page_views_hourly(lines: DataFrame, table_dir: str, checkpoint_dir: st
                             lateness: str = KEEP_LATE, trigger: dict | None = None) -> list[StreamingQuery]:
     """Running page views per province and track hour of kept lines."""
     parsed = weblog.kept(weblog.parse_pv_log(lines))
-    return start_hourly(parsed, ["province_id"], "track_time", {"pv": F.count(F.lit(1))},
+    return start_hourly(parsed, ["province_id"], truncate_to_hour("track_time"), {"pv": F.count(F.lit(1))},
                         table_dir, checkpoint_dir, lateness, trigger)
 
 
