@@ -18,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.fields import field, field_count
+from tallyline.functions.fields import field, field_count, tsv_line
 from tallyline.operators.joins import join_dimension
 from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import fail_on
 from tallyline.sources.landed import read_landed, tag_by_file_name
 from tallyline.sources.sinks import write_tsv
+from tallyline.sources.workspace import fresh_folder
 
 EMP_FIELDS = 3
 DEPT_FIELDS = 2
@@ -160,8 +161,6 @@ def hr_parse_errors(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
 def left_join_lines(joined: DataFrame) -> DataFrame:
     """``line``: did, eid, ename, dname joined by TAB; a missing name is ``null``."""
-    from tallyline.functions.fields import tsv_line
-
     return joined.select(tsv_line("did", "eid", "ename", "dname").alias("line"))
 
 
@@ -208,9 +207,16 @@ def left_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left_join(well_formed(_emp(spark, tables_dir)), _lookup(spark, tables_dir))
 
 
+def read_exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``line``: the text lines of an exported folder, as written."""
+    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+
+
 def left_join_tsv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The left join as the text lines the export writes."""
-    return left_join_lines(left_join_job(spark, tables_dir))
+    """The left join exported to a fresh folder and read back as text lines."""
+    out_dir = fresh_folder(spark, "left-join-tsv")
+    write_left_join(left_join_job(spark, tables_dir), out_dir)
+    return read_exported_lines(spark, out_dir)
 
 
 def tagged_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import has_one_digit, split_fields
-from tallyline.operators.ordering import top_rows, with_positions
+from tallyline.operators.ordering import top_rows, with_group_positions
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import read_lines_in_file_order, write_bucketed_tsv, write_tsv
+from tallyline.sources.workspace import checkpoint_root, fresh_folder
 
 # Relative error of the distinct-word sketch (HyperLogLog++).
 VOCABULARY_RSD = 0.01
@@ -80,15 +81,14 @@ def frequent_words(lines: DataFrame, line: str = "line", share: float = FREQUENT
     """``word, n_est`` for words making up at least ``share`` of all tokens.
 
     The counts come from the word count itself (exact, so well within any
-    tolerance); the token total is a one-row aggregate joined to every row.
+    tolerance).  They are checkpointed, the token total is read back as one
+    number, and the threshold filter runs on the checkpointed counts.
     """
-    counts = word_count(lines, line)
-    total = counts.agg(F.sum("n").alias("__tl_total"))
-    # ``total`` is a single row, so the cross join just appends a constant.
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("n") >= F.col("__tl_total") * F.lit(share))
-        .select("word", F.col("n").cast("double").alias("n_est"))
+    checkpoint_root(lines.sparkSession)
+    counts = word_count(lines, line).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.filter(F.col("n") >= F.lit(total * share)).select(
+        "word", F.col("n").cast("double").alias("n_est")
     )
 
 
@@ -105,13 +105,11 @@ def read_word_count(spark: SparkSession, counts_dir: str) -> DataFrame:
 
     Words may contain tabs, so the count is what follows the last tab.
     """
+    pattern = r"\A(.*)\t([+-]?[0-9]+)\z"
     raw = spark.read.text(counts_dir)
-    parts = F.regexp_extract(F.col("value"), r"\A(.*)\t([+-]?[0-9]+)\z", 0)
     return raw.select(
-        F.regexp_extract("value", r"\A(.*)\t([+-]?[0-9]+)\z", 1).alias("word"),
-        F.when(parts != "", F.regexp_extract("value", r"\A(.*)\t([+-]?[0-9]+)\z", 2))
-        .cast("bigint")
-        .alias("n"),
+        F.regexp_extract("value", pattern, 1).alias("word"),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
     )
 
 
@@ -126,8 +124,6 @@ def read_word_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
     ``pos`` is the 1-based position of a line within its bucket when the
     bucket's files are read in file-name order.
     """
-    from tallyline.operators.ordering import with_group_positions
-
     lines = read_lines_in_file_order(spark, out_dir)
     pattern = r"\A(.*)\t([+-]?[0-9]+)\z"
     parsed = lines.select(
@@ -169,12 +165,17 @@ def word_frequency_buckets_job(spark: SparkSession, tables_dir: str) -> DataFram
     return word_frequency_buckets(word_count_job(spark, tables_dir))
 
 
-def word_frequency_bucket_files_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def word_frequency_bucket_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write frequency buckets to ``out_dir`` and read them back in file order."""
     write_word_buckets(word_frequency_buckets_job(spark, tables_dir), out_dir)
     return read_word_buckets(spark, out_dir)
 
 
+def word_frequency_bucket_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency buckets written to a fresh folder and read back in file order."""
+    return word_frequency_bucket_files(spark, tables_dir, fresh_folder(spark, "word-frequency-buckets"))
+
+
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words."""
     return top_words(word_count_job(spark, tables_dir))

@@ -20,6 +20,18 @@ from tallyline.functions.fields import tsv_line
 
 ColumnOrName = Column | str
 
+_SPREAD = "__tl_spread"
+
+
+def _sorted(df: DataFrame, order_by: list[ColumnOrName]) -> DataFrame:
+    """``df`` range-sorted on ``order_by``, with equal keys split across tasks.
+
+    A per-row id is appended to the sort keys: rows equal on ``order_by`` may
+    come in any order, and the extra key lets the range partitioner split a
+    key held by a large share of rows over many tasks and files.
+    """
+    return df.withColumn(_SPREAD, F.monotonically_increasing_id()).orderBy(*order_by, F.col(_SPREAD))
+
 
 def _normalize(path: str) -> str:
     if path.startswith("file:"):
@@ -49,10 +61,11 @@ def write_tsv(
     """Write ``columns`` as TAB-joined lines, replacing ``out_dir``.
 
     With ``order_by`` the rows are globally sorted first (a parallel range
-    sort), so part files in name order hold the lines in that order.
+    sort), so part files in name order hold the lines in that order; rows
+    equal on ``order_by`` come in no particular order.
     """
     check_output_folder(df, out_dir)
-    ordered = df.orderBy(*order_by) if order_by else df
+    ordered = _sorted(df, order_by) if order_by else df
     ordered.select(tsv_line(*columns).alias("value")).write.mode("overwrite").text(out_dir)
 
 
@@ -60,7 +73,7 @@ def write_lines(df: DataFrame, out_dir: str, line: ColumnOrName = "line",
                 order_by: list[ColumnOrName] | None = None) -> None:
     """Write one ready-made text column as lines, replacing ``out_dir``."""
     check_output_folder(df, out_dir)
-    ordered = df.orderBy(*order_by) if order_by else df
+    ordered = _sorted(df, order_by) if order_by else df
     col = F.col(line) if isinstance(line, str) else line
     ordered.select(col.alias("value")).write.mode("overwrite").text(out_dir)
 
@@ -80,7 +93,7 @@ def write_bucketed_tsv(
     """
     check_output_folder(df, out_dir)
     (
-        df.orderBy(F.col(bucket), *order_by)
+        _sorted(df, [F.col(bucket), *order_by])
         .select(F.col(bucket), tsv_line(*columns).alias("value"))
         .write.mode("overwrite")
         .partitionBy(bucket)

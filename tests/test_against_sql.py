@@ -36,6 +36,7 @@ CASES = [
     (text.word_count_digit_buckets_job, text.WORD_COUNT_DIGIT_BUCKETS_SQL),
     (text.word_count_combined_job, text.WORD_COUNT_DIGIT_BUCKETS_SQL),
     (text.word_frequency_buckets_job, text.WORD_FREQUENCY_BUCKETS_SQL),
+    (text.word_frequency_bucket_files_job, text.WORD_FREQUENCY_BUCKET_FILES_SQL),
     (text.top_words_job, text.TOP_WORDS_SQL),
     (traffic.traffic_totals_job, traffic.TRAFFIC_TOTALS_SQL),
     (traffic.traffic_rejects_job, traffic.TRAFFIC_REJECTS_SQL),
