@@ -45,7 +45,8 @@ def with_positions(df: DataFrame, order_by: list[ColumnOrName], pos: str = "pos"
 
     Rows equal on every order key get consecutive positions in an arbitrary
     but fixed order.  ``order_by`` may hold columns or sort expressions such
-    as ``F.col("n").desc()``.
+    as ``F.col("n").desc()``.  Every column of ``df`` is sorted and
+    checkpointed, so select the needed columns first.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

@@ -81,7 +81,8 @@ def parse_errors(parsed: DataFrame) -> DataFrame:
 
 def people_sorted(people: DataFrame) -> DataFrame:
     """``pos, name, salary, age`` in ascending salary, age, name."""
-    placed = with_positions(people, [F.col("salary"), F.col("age"), F.col("name")])
+    narrow = people.select("name", "salary", "age")
+    placed = with_positions(narrow, [F.col("salary"), F.col("age"), F.col("name")])
     return placed.select("pos", "name", "salary", "age")
 
 
@@ -96,13 +97,15 @@ def people_duplicates(people: DataFrame) -> DataFrame:
 
 def salaries_sorted(salaries: DataFrame) -> DataFrame:
     """``pos, name, salary`` in ascending salary, then name."""
-    placed = with_positions(salaries, [F.col("salary"), F.col("name")])
+    narrow = salaries.select("name", "salary")
+    placed = with_positions(narrow, [F.col("salary"), F.col("name")])
     return placed.select("pos", "name", "salary")
 
 
 def salary_groups(salaries: DataFrame) -> DataFrame:
     """``name, pos, salary``: each name's salaries numbered in ascending order."""
-    placed = with_group_positions(salaries, ["name"], [F.col("salary")])
+    narrow = salaries.select("name", "salary")
+    placed = with_group_positions(narrow, ["name"], [F.col("salary")])
     return placed.select("name", "pos", "salary")
 
 
