@@ -10,9 +10,6 @@ since overwriting would delete the input before it is read.
 
 from __future__ import annotations
 
-import os
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +30,23 @@ def _sorted(df: DataFrame, order_by: list[ColumnOrName]) -> DataFrame:
     return df.withColumn(_SPREAD, F.monotonically_increasing_id()).orderBy(*order_by, F.col(_SPREAD))
 
 
-def _normalize(path: str) -> str:
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        return "/" + rest.lstrip("/")
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        return f"{scheme}://{posixpath.normpath(rest)}"
-    return os.path.abspath(path)
+def _qualified(df: DataFrame, path: str) -> str:
+    """``path`` with the default file system's scheme and authority filled in."""
+    sc = df.sparkSession.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return _normalize(fs.makeQualified(hpath).toString())
+
+
+def _normalize(uri: str) -> str:
+    if uri.startswith("file:"):
+        return "file:/" + uri[len("file:"):].lstrip("/")
+    return uri.rstrip("/")
 
 
 def check_output_folder(df: DataFrame, out_dir: str) -> None:
     """Raise ``ValueError`` when ``out_dir`` is or holds an input of ``df``."""
-    out = _normalize(out_dir).rstrip("/")
+    out = _qualified(df, out_dir).rstrip("/")
     for source in df.inputFiles():
         src = _normalize(source)
         if src == out or src.startswith(out + "/"):
