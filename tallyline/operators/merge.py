@@ -93,8 +93,9 @@ def merge_batch(
     # One row per file.  Joins between file lists are left to adaptive
     # execution, which broadcasts a side only after measuring it.
     batch_files = batch.select("file_name").distinct()
-    new_files = batch_files.join(done, "file_name", "left_anti").checkpoint(eager=True)
-    if new_files.isEmpty():
+    new_files = batch_files.join(done, "file_name", "left_anti").cache()
+    if new_files.count() == 0:
+        new_files.unpersist()
         return version
 
     target = _version_dir(table_dir, version + 1)
@@ -109,6 +110,7 @@ def merge_batch(
 
     ledger = done.unionByName(new_files)
     ledger.write.mode("overwrite").parquet(posixpath.join(target, FILES))
+    new_files.unpersist()
     return version + 1
 
 

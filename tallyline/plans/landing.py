@@ -33,7 +33,8 @@ def relanded_line_report(tables: dict[str, DataFrame]) -> DataFrame:
     # A table with no rows still gets a report row.
     names = F.array(*[F.lit(n) for n in tables]).alias("table")
     all_tables = report.sparkSession.range(1).select(F.explode(names).alias("table"))
-    full = all_tables.join(report, "table", "left")
+    # ``report`` has at most one row per named table.
+    full = all_tables.join(F.broadcast(report), "table", "left")
     return full.select(
         "table",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
