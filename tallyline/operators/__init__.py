@@ -7,11 +7,12 @@ from tallyline.operators.ordering import (
     with_group_positions,
     with_positions,
 )
-from tallyline.operators.quality import fail_on, quarantine, reject_counts
+from tallyline.operators.quality import fail_on, fail_on_rejects, quarantine, reject_counts
 
 __all__ = [
     "MAX_BROADCAST_ROWS",
     "fail_on",
+    "fail_on_rejects",
     "join_dimension",
     "quarantine",
     "reject_counts",

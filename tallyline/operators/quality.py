@@ -35,3 +35,16 @@ def fail_on(rows: DataFrame, bad: Column, message: str | Column) -> DataFrame:
     """
     text = F.lit(message) if isinstance(message, str) else message
     return rows.filter(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(text)).otherwise(F.lit(True)))
+
+
+def fail_on_rejects(parsed: DataFrame, reason: str = "reason") -> DataFrame:
+    """Kept rows of ``parsed``; any action fails if a row was rejected.
+
+    The strict alternative to counting rejects: the error names the first
+    offending line's file, line number and reason.
+    """
+    message = F.concat(
+        F.lit("rejected line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
+        F.lit(" ("), F.col(reason), F.lit(")"),
+    )
+    return fail_on(parsed, F.col(reason).isNotNull(), message)

@@ -16,6 +16,7 @@ from tallyline.sources.sinks import (
     read_lines_in_file_order,
     write_bucketed_tsv,
     write_lines,
+    write_table,
     write_tsv,
 )
 from tallyline.sources.workspace import checkpoint_root, fresh_folder
@@ -36,5 +37,6 @@ __all__ = [
     "tag_by_file_name",
     "write_bucketed_tsv",
     "write_lines",
+    "write_table",
     "write_tsv",
 ]

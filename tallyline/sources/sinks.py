@@ -102,6 +102,19 @@ def write_bucketed_tsv(
     )
 
 
+def write_table(df: DataFrame, out_dir: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a parquet table, replacing ``out_dir``.
+
+    Used for typed logs and quarantines, which keep their column types.
+    ``partition_by`` names columns that become ``name=value`` sub-folders.
+    """
+    check_output_folder(df, out_dir)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(out_dir)
+
+
 def read_lines_in_file_order(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a written text folder with a sortable position for every line.
 

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tallyline.operators.quality import quarantine
+from tallyline.operators.quality import fail_on_rejects, quarantine
 from tallyline.plans import hr, people, text, traffic, weblog
 from tests.support import assert_rows, landed
 
@@ -260,3 +260,10 @@ def test_tagged_union_tags_by_base_name(spark):
     lines = landed(spark, ["9\tal\t1", "short"], "hr/emp-1.log").unionByName(
         landed(spark, ["1\tsales", "x"], "emp_dir/dept.log"))
     assert_rows(hr.tagged_union(lines), [("1", "9\tal", "e"), ("1", "sales", "d")], ["did", "payload", "tag"])
+
+
+def test_strict_traffic_parse_fails_on_first_reject(spark):
+    good = landed(spark, TRAFFIC_LINES[:3])
+    assert fail_on_rejects(traffic.parse_traffic_log(good)).count() == 3
+    with pytest.raises(Exception, match="rejected line"):
+        traffic.traffic_totals(fail_on_rejects(traffic.parse_traffic_log(landed(spark, TRAFFIC_LINES)))).collect()
