@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.plans import traffic, weblog
 from tallyline.sources.landed import LANDED_TABLES, read_landed
 
 
@@ -50,6 +51,38 @@ def relanded_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relanded_line_report({name: read_landed(spark, tables_dir, name) for name in LANDED_TABLES})
 
 
+def rejects_per_file(parsed_logs: dict[str, DataFrame]) -> DataFrame:
+    """``log, file_name, reason, lines``: rejected lines per landed file.
+
+    ``parsed_logs`` maps a log's name to its parsed rows (with ``reason``).
+    Points at the files that carry the dirt, so they can be re-landed or
+    traced to their source.  Only reasons that fired appear.
+    """
+    per_log = [
+        parsed.filter(F.col("reason").isNotNull()).select(F.lit(name).alias("log"), "file_name", "reason")
+        for name, parsed in parsed_logs.items()
+    ]
+    return reduce(DataFrame.unionByName, per_log).groupBy("log", "file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
+def rejects_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected web log and traffic lines per landed file and reason."""
+    return rejects_per_file({
+        "pv_log": weblog.parse_pv_log(read_landed(spark, tables_dir, "pv_log")),
+        "traffic_log": traffic.parse_traffic_log(read_landed(spark, tables_dir, "traffic_log")),
+    })
+
+
+REJECTS_PER_FILE_SQL = f"""
+SELECT 'pv_log' AS log, file_name, reason, count(*) AS lines
+FROM ({weblog.PV_CHECKED_SQL}) AS p WHERE reason IS NOT NULL GROUP BY file_name, reason
+UNION ALL
+SELECT 'traffic_log', file_name, reason, count(*)
+FROM ({traffic.TRAFFIC_CHECKED_SQL}) AS t WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
 RELANDED_LINE_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows, "
     f"count(DISTINCT (file_name, line_no)) AS distinct_lines, "

@@ -24,6 +24,7 @@ CASES = [
     (hr.department_id_conflicts_job, hr.DEPARTMENT_ID_CONFLICTS_SQL),
     (hr.employee_id_conflicts_job, hr.EMPLOYEE_ID_CONFLICTS_SQL),
     (landing.relanded_line_report_job, landing.RELANDED_LINE_REPORT_SQL),
+    (landing.rejects_per_file_job, landing.REJECTS_PER_FILE_SQL),
     (people.people_sorted_job, people.PEOPLE_SORTED_SQL),
     (people.people_parse_errors_job, people.PEOPLE_PARSE_ERRORS_SQL),
     (people.people_duplicates_job, people.PEOPLE_DUPLICATES_SQL),
@@ -77,7 +78,7 @@ def test_job_equals_sql_at_sf001(spark, sf001, sf_con, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in (
-    hr.lookup_last_wins_job, hr.left_join_job, hr.employee_id_conflicts_job, landing.relanded_line_report_job,
+    hr.lookup_last_wins_job, hr.left_join_job, hr.employee_id_conflicts_job, landing.relanded_line_report_job, landing.rejects_per_file_job,
     people.people_sorted_job, people.people_duplicates_job, people.salary_runs_job, text.word_count_job,
     traffic.traffic_totals_job, traffic.traffic_tiers_job, weblog.page_views_job, weblog.page_view_rejects_job,
 )]
