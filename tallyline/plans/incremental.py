@@ -18,7 +18,9 @@ from tallyline.sources.landed import read_landed
 from tallyline.sources.workspace import fresh_folder
 
 WORD_KEYS = {"counts": ["word"]}
-TRAFFIC_KEYS = {"totals": ["phone"], "rejects": ["reason"]}
+# Traffic keeps one summary: sums per phone for kept lines (reason null) and
+# line counts per reason for rejected ones (phone null).
+TRAFFIC_KEYS = {"sums": ["reason", "phone"]}
 
 
 def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
@@ -26,21 +28,16 @@ def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _traffic_summaries(lines: DataFrame) -> dict[str, DataFrame]:
-    """Per-phone sums and reject counts from one pass over the batch.
+    """Per-phone sums of kept lines and per-reason counts of rejected ones.
 
-    One aggregate keyed by ``(reason, phone)`` (phone only for kept lines) is
-    cut into both summaries; it is checkpointed, so the batch is parsed once.
+    One aggregate keyed by ``(reason, phone)`` holds both, so a batch is
+    parsed and aggregated once and written once.
     """
     parsed = traffic.parse_traffic_log(lines)
-    combined = (
-        parsed.groupBy("reason", F.when(F.col("reason").isNull(), F.col("phone")).alias("phone"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("up").alias("up"), F.sum("down").alias("down"))
-        .checkpoint(eager=True)
+    sums = parsed.groupBy("reason", F.when(F.col("reason").isNull(), F.col("phone")).alias("phone")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("up").alias("up"), F.sum("down").alias("down")
     )
-    kept = combined.filter(F.col("reason").isNull())
-    totals = kept.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
-    rejects = combined.filter(F.col("reason").isNotNull()).select("reason", "n")
-    return {"totals": totals, "rejects": rejects}
+    return {"sums": sums}
 
 
 def merge_word_counts(table_dir: str, batch: DataFrame) -> int:
@@ -60,12 +57,13 @@ def merged_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merged_traffic_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """``phone, up, down, total`` as merged so far."""
-    return read_summary(spark, table_dir, "totals").select("phone", "up", "down", "total")
+    kept = read_summary(spark, table_dir, "sums").filter(F.col("reason").isNull())
+    return kept.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
 def merged_traffic_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """``reason, n`` as merged so far."""
-    return read_summary(spark, table_dir, "rejects").select("reason", "n")
+    return read_summary(spark, table_dir, "sums").filter(F.col("reason").isNotNull()).select("reason", "n")
 
 
 def word_count_merge_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
