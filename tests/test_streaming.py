@@ -99,3 +99,9 @@ def test_hourly_stream_keeps_or_drops_late_lines(spark, scratch):
 
     assert run(streams.KEEP_LATE, "keep") == {10: 5, 20: 2, 21: 8}
     assert run(streams.DROP_LATE, "drop") == {10: 1, 20: 2, 21: 8}
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf001, scratch):
+    lines = read_landed(spark, sf001, "text_lines")
+    lines.repartition(3).write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    assert_rows(streams.word_count_stream_job(spark, scratch), rows_of(text.word_count(lines)))
