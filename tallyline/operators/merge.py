@@ -14,7 +14,9 @@ the ledger are skipped, so merging a file twice changes nothing.
 Each merge adds the batch's summaries to the previous version's and writes
 the result as the next version: the work is one aggregate over the batch plus
 one re-aggregation of ``old + delta`` by key.  Old versions are kept (they
-are the table's history); removing them is left to the table's owner.
+are the table's history); removing them is left to the table's owner.  A
+table has one writer at a time: two merges running at once would both write
+the same next version.
 """
 
 from __future__ import annotations
