@@ -1,5 +1,6 @@
 """Small hand-built inputs with known results for every job family.
 
+All lines here are made up for the tests; many are malformed on purpose.
 ``T(k)`` stands for k tab characters inside a line.
 """
 
@@ -64,6 +65,7 @@ def test_frequent_words_uses_token_share(spark):
 # ---- page views ------------------------------------------------------------------
 
 
+# Made-up web log lines, several malformed on purpose.
 PV_LINES = [
     "i\t/a" + T(22) + "7",
     "i\t/a" + T(22) + "7\textra",
@@ -109,6 +111,7 @@ def test_page_view_quarantine_keeps_line_and_reason(spark):
 # ---- traffic ----------------------------------------------------------------------
 
 
+# Made-up traffic lines, several malformed on purpose.
 TRAFFIC_LINES = [
     "t\tp1" + T(7) + "10\t20",
     "t\tp1" + T(7) + "+5\t-2\t200",

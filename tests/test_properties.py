@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import is_integer, key_hash_bucket, split_fields
 
+# Made-up field text mixing signs, digits of other scripts and odd spaces.
 FIELD_CHARS = st.sampled_from(list("ab7 \t+-0\u00a0\u3000\u0663.") + ["\U0001f600"])
 LINES = st.lists(st.text(FIELD_CHARS, max_size=12), min_size=1, max_size=40)
 

@@ -67,6 +67,7 @@ def test_page_views_stream_counts_and_rejects(spark, sf001, scratch):
     assert_rows(streams.page_view_rejects(spark, table), rows_of(weblog.page_view_rejects_job(spark, sf001)))
 
 
+# Builds a made-up traffic log line for the tests.
 def _traffic_line(millis: int, phone: str, up: int) -> str:
     return "\t".join([str(millis), phone, "ap", "ip", "host", "", "1", "1", str(up), "0", "200"])
 
