@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import traffic, weblog
-from tallyline.sources.landed import LANDED_TABLES, read_landed
+from tallyline.sources.landed import LANDED_TABLES, file_inventory, read_landed
 
 
 def relanded_line_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,6 +75,14 @@ def rejects_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def file_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file under the landing folder with its size and modification time.
+
+    Lists files through Spark's file index without reading their contents.
+    """
+    return file_inventory(spark, tables_dir)
+
+
 REJECTS_PER_FILE_SQL = f"""
 SELECT 'pv_log' AS log, file_name, reason, count(*) AS lines
 FROM ({weblog.PV_CHECKED_SQL}) AS p WHERE reason IS NOT NULL GROUP BY file_name, reason
