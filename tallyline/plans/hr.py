@@ -37,7 +37,7 @@ def parse_emp(lines: DataFrame) -> DataFrame:
     return split.select(
         "file_name", "line_no", "line",
         field(f, 0).alias("eid"), field(f, 1).alias("ename"), field(f, 2).alias("did"),
-        (field_count(f) >= EMP_FIELDS).alias("ok"),
+        F.coalesce(field_count(f) >= EMP_FIELDS, F.lit(False)).alias("ok"),
     )
 
 
@@ -48,7 +48,7 @@ def parse_dept(lines: DataFrame) -> DataFrame:
     return split.select(
         "file_name", "line_no", "line",
         field(f, 0).alias("did"), field(f, 1).alias("dname"),
-        (field_count(f) >= DEPT_FIELDS).alias("ok"),
+        F.coalesce(field_count(f) >= DEPT_FIELDS, F.lit(False)).alias("ok"),
     )
 
 

@@ -34,7 +34,9 @@ def parse_people(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, name, age, salary, ok`` for every row."""
     split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
-    ok = (field_count(f) >= 3) & is_integer(field(f, 1), "int") & is_integer(field(f, 2), "int")
+    ok = F.coalesce(field_count(f) >= 3, F.lit(False)) & is_integer(field(f, 1), "int") & is_integer(
+        field(f, 2), "int"
+    )
     return split.select(
         "file_name",
         "line_no",
@@ -50,7 +52,7 @@ def parse_salaries(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line, name, salary, ok`` for every row."""
     split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
-    ok = (field_count(f) >= 2) & is_decimal(field(f, 1))
+    ok = F.coalesce(field_count(f) >= 2, F.lit(False)) & is_decimal(field(f, 1))
     return split.select(
         "file_name",
         "line_no",

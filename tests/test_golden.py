@@ -270,3 +270,13 @@ def test_strict_traffic_parse_fails_on_first_reject(spark):
     assert fail_on_rejects(traffic.parse_traffic_log(good)).count() == 3
     with pytest.raises(Exception, match="rejected line"):
         traffic.traffic_totals(fail_on_rejects(traffic.parse_traffic_log(landed(spark, TRAFFIC_LINES)))).collect()
+
+
+def test_null_lines_are_rejected_everywhere(spark):
+    from tallyline.sources.landed import LANDED_SCHEMA
+
+    rows = spark.createDataFrame([("f", 1, None), ("f", 2, "9\tal\t1")], LANDED_SCHEMA)
+    assert sorted(r["line_no"] for r in hr.hr_parse_errors(hr.parse_emp(rows), hr.parse_dept(rows)).collect()) == [1, 1]
+    assert [r["line_no"] for r in people.parse_errors(people.parse_people(rows)).collect()] == [1, 2]
+    assert [r["reason"] for r in quarantine(traffic.parse_traffic_log(rows)).collect()] == ["too_few_fields"] * 2
+    assert [tuple(r) for r in text.word_count(rows).collect()] == [("9\tal\t1", 1)]
