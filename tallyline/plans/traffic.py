@@ -87,13 +87,9 @@ def kept(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull())
 
 
-def _sums(grouped) -> DataFrame:
-    return grouped.agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-
-
 def traffic_totals(parsed: DataFrame) -> DataFrame:
     """``phone, up, down, total`` summed over kept lines."""
-    sums = _sums(kept(parsed).groupBy("phone"))
+    sums = kept(parsed).groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
     return sums.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 

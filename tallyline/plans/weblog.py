@@ -44,10 +44,6 @@ PROVINCE_FIELD = 23
 # Output files of the page-view job, chosen by key hash.
 SHARDS = 3
 
-PARSED_COLUMNS = (
-    "file_name string, line_no bigint, line string, n_fields int, url string, "
-    "visitor_id string, province_id string, track_time timestamp, reason string"
-)
 
 
 def parse_pv_log(lines: DataFrame) -> DataFrame:
