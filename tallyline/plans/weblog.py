@@ -45,7 +45,6 @@ PROVINCE_FIELD = 23
 SHARDS = 3
 
 
-
 def parse_pv_log(lines: DataFrame) -> DataFrame:
     """Typed positional fields of every web log row plus its reject reason.
 
