@@ -40,13 +40,11 @@ def _as_col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_positions(df: DataFrame, order_by: list[ColumnOrName], pos: str = "pos") -> DataFrame:
-    """Add ``pos``: the 1-based position of each row in ``order_by`` order.
+def _placed(df: DataFrame, order_by: list[ColumnOrName], pos: str) -> DataFrame:
+    """Sorted, checkpointed rows with ``pos`` plus their partition and index.
 
-    Rows equal on every order key get consecutive positions in an arbitrary
-    but fixed order.  ``order_by`` may hold columns or sort expressions such
-    as ``F.col("n").desc()``.  Every column of ``df`` is sorted and
-    checkpointed, so select the needed columns first.
+    Keeps ``_PID`` (partition of the sorted data) and ``_IDX`` (increasing
+    within a partition, in sort order) for callers that work per partition.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -61,14 +59,28 @@ def with_positions(df: DataFrame, order_by: list[ColumnOrName], pos: str = "pos"
         F.monotonically_increasing_id().alias(_IDX),
     )
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__tl_n"))
-    running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PID, F.coalesce(F.sum("__tl_n").over(running), F.lit(0)).alias(_OFFSET)
-    )
+    offsets = counts.select(_PID, _running_before(F.col("__tl_n")).alias(_OFFSET))
     # One row per partition of the sorted data: a bounded broadcast.
     placed = tagged.join(F.broadcast(offsets), _PID)
     local_index = F.col(_IDX) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return placed.withColumn(pos, F.col(_OFFSET) + local_index + F.lit(1)).drop(_PID, _IDX, _OFFSET)
+    return placed.withColumn(pos, F.col(_OFFSET) + local_index + F.lit(1)).drop(_OFFSET)
+
+
+def _running_before(value: Column) -> Column:
+    """Sum of ``value`` over all earlier partitions (one row per partition)."""
+    running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(running), F.lit(0))
+
+
+def with_positions(df: DataFrame, order_by: list[ColumnOrName], pos: str = "pos") -> DataFrame:
+    """Add ``pos``: the 1-based position of each row in ``order_by`` order.
+
+    Rows equal on every order key get consecutive positions in an arbitrary
+    but fixed order.  ``order_by`` may hold columns or sort expressions such
+    as ``F.col("n").desc()``.  Every column of ``df`` is sorted and
+    checkpointed, so select the needed columns first.
+    """
+    return _placed(df, order_by, pos).drop(_PID, _IDX)
 
 
 def with_group_positions(
@@ -92,28 +104,68 @@ def with_group_positions(
 
 def runs_of_equal_neighbours(
     df: DataFrame,
-    pos: str,
+    order_by: list[ColumnOrName],
     key: str,
     value: str,
     run_id: str = "run_id",
 ) -> DataFrame:
     """Summarize maximal stretches of consecutive rows with the same ``key``.
 
-    ``df`` must carry a gapless 1-based position ``pos``.  Rows of one run
-    share ``pos - (position of the row among rows with the same key)``; each
-    run becomes one row ``run_id, key, n, lo, hi`` where ``lo``/``hi`` are the
-    smallest and largest ``value`` and ``run_id`` numbers runs in ``pos``
-    order.
+    Rows are taken in ``order_by`` order (ties in any order).  Each run
+    becomes one row ``run_id, key, n, lo, hi``: its 1-based number, its key,
+    its row count and the smallest and largest ``value``.
+
+    The rows are range-sorted and checkpointed once.  Inside each sorted
+    partition a window compares every row with the one before it; the first
+    row of a partition is compared with the last key of the previous
+    non-empty partition, taken from a summary with one row per partition.
+    Runs are numbered by running counts of run starts (within the partition,
+    plus the starts of all earlier partitions), and a run that crosses a
+    partition boundary is put back together by a final aggregate on its
+    number.  No window or group ever spans more than one sorted partition.
     """
-    within = with_group_positions(df, [key], [F.col(pos)], pos="__tl_kpos")
-    runs = within.groupBy(key, (F.col(pos) - F.col("__tl_kpos")).alias("__tl_island")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
-        F.min(pos).alias("__tl_first"),
+    placed = _placed(df.select(key, value), order_by, "__tl_pos")
+    within = Window.partitionBy(_PID).orderBy(_IDX)
+    last_keys = placed.groupBy(_PID).agg(F.max_by(key, _IDX).alias("__tl_last"))
+    previous = last_keys.select(
+        _PID,
+        F.lag("__tl_last").over(Window.orderBy(_PID)).alias("__tl_prev_part"),
+        F.lag(_PID).over(Window.orderBy(_PID)).isNotNull().alias("__tl_has_prev"),
+    )
+    # One row per partition: a bounded broadcast.
+    rows = placed.join(F.broadcast(previous), _PID)
+    first_here = F.lag(F.lit(1)).over(within).isNull()
+    prev_key = F.lag(key).over(within)
+    starts = F.when(
+        first_here,
+        ~F.col("__tl_has_prev") | ~F.col(key).eqNullSafe(F.col("__tl_prev_part")),
+    ).otherwise(~F.col(key).eqNullSafe(prev_key))
+    flagged = rows.withColumn("__tl_start", starts.cast("int"))
+    local = flagged.withColumn(
+        "__tl_local",
+        F.sum("__tl_start").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    pieces = (
+        local.groupBy(_PID, "__tl_local")
+        .agg(
+            F.first(key).alias(key),
+            F.count(F.lit(1)).alias("n"),
+            F.min(value).alias("lo"),
+            F.max(value).alias("hi"),
+        )
+        .checkpoint(eager=True)
+    )
+    started = pieces.groupBy(_PID).agg(F.max("__tl_local").alias("__tl_s"))
+    offsets = started.select(_PID, _running_before(F.col("__tl_s")).alias(_OFFSET))
+    numbered = pieces.join(F.broadcast(offsets), _PID).withColumn(
+        run_id, F.col(_OFFSET) + F.col("__tl_local")
+    )
+    return numbered.groupBy(run_id).agg(
+        F.first(key).alias(key),
+        F.sum("n").alias("n"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
     )
-    numbered = with_positions(runs, [F.col("__tl_first")], pos=run_id)
-    return numbered.select(run_id, key, "n", "lo", "hi")
 
 
 def top_rows(df: DataFrame, order_by: list[ColumnOrName], k: int, rank: str = "rank") -> DataFrame:

@@ -111,9 +111,10 @@ def salary_groups(salaries: DataFrame) -> DataFrame:
     return placed.select("name", "pos", "salary")
 
 
-def salary_runs(sorted_salaries: DataFrame) -> DataFrame:
-    """``run_id, name, n, lo, hi`` for runs of one name in salary order."""
-    return runs_of_equal_neighbours(sorted_salaries, "pos", "name", "salary")
+def salary_runs(salaries: DataFrame) -> DataFrame:
+    """``run_id, name, n, lo, hi`` for runs of one name in salary, name order."""
+    runs = runs_of_equal_neighbours(salaries, [F.col("salary"), F.col("name")], "name", "salary")
+    return runs.select("run_id", "name", "n", "lo", "hi")
 
 
 def salary_name_summary(salaries: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def salary_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of one name among salary records in salary order."""
-    return salary_runs(salaries_sorted_job(spark, tables_dir))
+    return salary_runs(well_formed(_salaries(spark, tables_dir)))
 
 
 def salary_name_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

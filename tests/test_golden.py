@@ -205,7 +205,7 @@ def test_salaries_sorted_groups_and_runs(spark):
     assert_rows(people.salary_groups(kept),
                 [("al", 1, 100.0), ("al", 2, 200.0), ("al", 3, 300.0), ("bo", 1, 200.0)],
                 ["name", "pos", "salary"])
-    assert_rows(people.salary_runs(ordered),
+    assert_rows(people.salary_runs(kept),
                 [(1, "al", 2, 100.0, 200.0), (2, "bo", 1, 200.0, 200.0), (3, "al", 1, 300.0, 300.0)],
                 ["run_id", "name", "n", "lo", "hi"])
     assert_rows(people.salary_name_summary(kept),

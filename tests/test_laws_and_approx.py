@@ -104,3 +104,52 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_runs_across_many_sorted_partitions_match_brute_force(spark):
+    from tallyline.operators.ordering import runs_of_equal_neighbours
+
+    # Made-up records: long runs of one name, many equal values, some one-row runs.
+    rows = [(("a" if (i // 37) % 3 else "b") if i % 11 else "c", float(i // 2)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, salary double")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(tuple(r) for r in runs_of_equal_neighbours(
+            df, [F.col("salary"), F.col("name")], "name", "salary").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ordered = sorted(rows, key=lambda r: (r[1], r[0].encode()))
+    expected, run = [], None
+    for name, salary in ordered:
+        if run is not None and run[1] == name:
+            run[2] += 1
+            run[3], run[4] = min(run[3], salary), max(run[4], salary)
+        else:
+            run = [len(expected) + 1, name, 1, salary, salary]
+            expected.append(run)
+    assert got == sorted(tuple(r) for r in expected)
+
+
+def test_positions_across_many_sorted_partitions_match_brute_force(spark):
+    from tallyline.operators.ordering import with_group_positions, with_positions
+
+    # Made-up records: one hot group holding a third of the rows, many ties.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 17}", i % 50, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        glob = {r["id"]: r["pos"] for r in with_positions(df, [F.col("v"), F.col("id")]).collect()}
+        grp = {r["id"]: r["pos"] for r in with_group_positions(df, ["g"], [F.col("v"), F.col("id")]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_value = sorted(rows, key=lambda r: (r[1], r[2]))
+    assert glob == {r[2]: i + 1 for i, r in enumerate(by_value)}
+    expected = {}
+    for group in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (r[1], r[2]))
+        expected.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert grp == expected
