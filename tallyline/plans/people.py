@@ -144,17 +144,23 @@ def write_salaries_sorted(salaries: DataFrame, out_dir: str) -> None:
 # ---- jobs over a folder of landed tables -----------------------------------
 
 
-def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_people_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ``people_lines`` row parsed, with its ``ok`` flag."""
     return parse_people(read_landed(spark, tables_dir, "people_lines"))
 
 
-def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_salaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ``salary_lines`` row parsed, with its ``ok`` flag."""
     return parse_salaries(read_landed(spark, tables_dir, "salary_lines"))
 
 
-def people_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People by salary, age and name."""
-    return people_sorted(well_formed(_people(spark, tables_dir)))
+_people = parse_people_job
+_salaries = parse_salaries_job
+
+
+def people_sorted_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """People by salary, age and name; ``strict`` fails on any malformed line."""
+    return people_sorted(well_formed(_people(spark, tables_dir), strict))
 
 
 def people_parse_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +173,9 @@ def people_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people_duplicates(well_formed(_people(spark, tables_dir)))
 
 
-def salaries_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Salary records by salary and name."""
-    return salaries_sorted(well_formed(_salaries(spark, tables_dir)))
+def salaries_sorted_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Salary records by salary and name; ``strict`` fails on any malformed line."""
+    return salaries_sorted(well_formed(_salaries(spark, tables_dir), strict))
 
 
 def salary_parse_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
