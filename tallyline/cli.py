@@ -5,7 +5,9 @@
 Text outputs are tab-separated lines, globally sorted, with one
 ``bucket=<k>`` sub-folder per bucket where the job splits its output; other
 jobs write a parquet table.  An existing output folder is replaced, unless it
-holds the job's input.
+holds the job's input.  The ``merge_*`` jobs instead fold the files not yet
+merged into the persistent table kept in ``out_dir``, so they can run on a
+schedule as new files land.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tallyline.plans import hr, people, text, traffic, weblog
+from tallyline.plans import hr, incremental, people, text, traffic, weblog
+from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_table
 
 
@@ -63,6 +66,14 @@ def _left_join(spark, tables, out, strict):
     hr.write_left_join(hr.left_join_job(spark, tables), out)
 
 
+def _merge_word_counts(spark, tables, out, strict):
+    incremental.merge_word_counts(out, read_landed(spark, tables, "text_lines"))
+
+
+def _merge_traffic_totals(spark, tables, out, strict):
+    incremental.merge_traffic_totals(out, read_landed(spark, tables, "traffic_log"))
+
+
 def _table(job: Callable) -> Callable:
     def run(spark, tables, out, strict):
         write_table(job(spark, tables), out)
@@ -91,6 +102,9 @@ JOBS: dict[str, Callable] = {
     "salary_runs": _table(people.salary_runs_job),
     "lookup_join": _lookup_join,
     "left_join": _left_join,
+    # Fold files not merged before into the persistent table at out_dir.
+    "merge_word_counts": _merge_word_counts,
+    "merge_traffic_totals": _merge_traffic_totals,
 }
 
 

@@ -43,3 +43,13 @@ def test_strict_people_sort_fails_on_malformed_lines(spark, sf001, scratch):
         main(["people_sorted", sf001, os.path.join(scratch, "p"), "--strict"], spark=spark)
     main(["people_sorted", sf001, os.path.join(scratch, "p")], spark=spark)
     assert len(_lines(os.path.join(scratch, "p"))) == people.people_sorted_job(spark, sf001).count()
+
+
+def test_merge_jobs_fold_new_files_only(spark, sf001, scratch):
+    from tallyline.plans import incremental, traffic
+    from tests.support import assert_rows, rows_of
+
+    table = os.path.join(scratch, "traffic-table")
+    main(["merge_traffic_totals", sf001, table], spark=spark)
+    main(["merge_traffic_totals", sf001, table], spark=spark)
+    assert_rows(incremental.merged_traffic_totals(spark, table), rows_of(traffic.traffic_totals_job(spark, sf001)))
