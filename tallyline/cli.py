@@ -6,8 +6,10 @@ Text outputs are tab-separated lines, globally sorted, with one
 ``bucket=<k>`` sub-folder per bucket where the job splits its output; other
 jobs write a parquet table.  An existing output folder is replaced, unless it
 holds the job's input.  The ``merge_*`` jobs instead fold the files not yet
-merged into the persistent table kept in ``out_dir``, so they can run on a
-schedule as new files land.
+merged into the persistent table kept in ``out_dir``, and the ``stream_*``
+jobs process every file landed since their last run (their checkpoint, state
+and changelog table live in ``out_dir``), so both can run on a schedule as new
+files land.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from tallyline.plans import hr, incremental, people, text, traffic, weblog
-from tallyline.sources.landed import read_landed
+from tallyline.sources.landed import read_landed, read_landed_stream
+from tallyline.streaming import counts as streams
 from tallyline.sources.sinks import write_table
 
 
@@ -74,6 +77,36 @@ def _merge_traffic_totals(spark, tables, out, strict):
     incremental.merge_traffic_totals(out, read_landed(spark, tables, "traffic_log"))
 
 
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def _stream_word_counts(spark, tables, out, strict):
+    lines = read_landed_stream(spark, tables, "text_lines")
+    _await(streams.start_word_count(lines, f"{out}/table", f"{out}/checkpoint"))
+
+
+def _stream_page_views(spark, tables, out, strict):
+    lines = read_landed_stream(spark, tables, "pv_log")
+    _await(streams.start_page_views(lines, f"{out}/table", f"{out}/checkpoint"))
+
+
+def _stream_traffic_totals(spark, tables, out, strict):
+    lines = read_landed_stream(spark, tables, "traffic_log")
+    _await(streams.start_traffic_totals(lines, f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint"))
+
+
+def _stream_traffic_hourly(spark, tables, out, strict):
+    lines = read_landed_stream(spark, tables, "traffic_log")
+    _await(streams.start_traffic_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
+
+
+def _stream_page_views_hourly(spark, tables, out, strict):
+    lines = read_landed_stream(spark, tables, "pv_log")
+    _await(streams.start_page_views_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
+
+
 def _table(job: Callable) -> Callable:
     def run(spark, tables, out, strict):
         write_table(job(spark, tables), out)
@@ -105,6 +138,13 @@ JOBS: dict[str, Callable] = {
     # Fold files not merged before into the persistent table at out_dir.
     "merge_word_counts": _merge_word_counts,
     "merge_traffic_totals": _merge_traffic_totals,
+    # Process every file landed since the last run, then stop; state, the
+    # changelog table and the checkpoint live under out_dir.
+    "stream_word_counts": _stream_word_counts,
+    "stream_page_views": _stream_page_views,
+    "stream_traffic_totals": _stream_traffic_totals,
+    "stream_traffic_hourly": _stream_traffic_hourly,
+    "stream_page_views_hourly": _stream_page_views_hourly,
 }
 
 

@@ -53,3 +53,13 @@ def test_merge_jobs_fold_new_files_only(spark, sf001, scratch):
     main(["merge_traffic_totals", sf001, table], spark=spark)
     main(["merge_traffic_totals", sf001, table], spark=spark)
     assert_rows(incremental.merged_traffic_totals(spark, table), rows_of(traffic.traffic_totals_job(spark, sf001)))
+
+
+def test_stream_jobs_resume_from_their_checkpoint(spark, sf001, scratch):
+    from tallyline.streaming import counts as streams
+    from tests.support import assert_rows, rows_of
+
+    out = os.path.join(scratch, "wc-stream")
+    main(["stream_word_counts", sf001, out], spark=spark)
+    main(["stream_word_counts", sf001, out], spark=spark)
+    assert_rows(streams.word_counts(spark, os.path.join(out, "table")), rows_of(text.word_count_job(spark, sf001)))
