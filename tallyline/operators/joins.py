@@ -34,7 +34,9 @@ def join_dimension(
     ``null_safe`` a null key matches a null key; the ``on`` columns of the
     result then come from ``fact`` (for inner joins both are equal).
     """
-    small = dim.count() <= max_broadcast_rows
+    # Counting stops after one row past the bound, so a huge dimension is
+    # not counted in full just to learn that it is too big.
+    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     right = F.broadcast(dim) if small else dim.hint("merge")
     if not null_safe:
         return fact.join(right, on, how)
