@@ -38,19 +38,36 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path(tables_dir, name))
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_files(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
     """Read plain text files as ``(file_name, line)`` rows.
 
     ``paths`` may be one path, a comma-separated string of paths, or a list;
     each may be a file, a folder or a glob.  LF, CR and CRLF end a line and
     files whose names start with ``_`` or ``.`` are skipped, as Hadoop's line
     reader does.  ``file_name`` is the full path of the source file.
+
+    With ``numbered`` the rows also carry ``line_no``, the exact 1-based line
+    number inside the file, so raw files give the same ``file_name,
+    line_no, line`` rows as a landed table and every job can run on them.
+    Numbering sorts the lines by file, split offset and position in the
+    split, and counts positions per file without holding a file in one task.
     """
     if isinstance(paths, str):
         paths = [p for p in paths.split(",") if p]
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("__tl_order"),
     )
+    if not numbered:
+        return raw.select("file_name", "line")
+    from tallyline.operators.ordering import with_group_positions
+
+    placed = with_group_positions(raw, ["file_name"], [F.col("__tl_order")], pos="line_no")
+    return placed.select("file_name", "line_no", "line")
 
 
 def base_name(file_name: Column | str) -> Column:
