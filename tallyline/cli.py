@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tallyline.plans import hr, incremental, people, text, traffic, weblog
+from tallyline.plans import hr, incremental, landing, people, text, traffic, weblog
 from tallyline.sources.landed import read_landed, read_landed_stream
 from tallyline.sources.sinks import write_table
 from tallyline.streaming import counts as streams
@@ -135,6 +135,33 @@ JOBS: dict[str, Callable] = {
     "salary_runs": _table(people.salary_runs_job),
     "lookup_join": _lookup_join,
     "left_join": _left_join,
+    # Reports, written as parquet tables.
+    "top_words": _table(text.top_words_job),
+    "word_vocabulary_approx": _table(text.word_vocabulary_approx_job),
+    "frequent_words_approx": _table(text.frequent_words_approx_job),
+    "url_page_views": _table(weblog.url_page_views_job),
+    "province_hourly_page_views": _table(weblog.province_hourly_page_views_job),
+    "pv_field_count_profile": _table(weblog.pv_field_count_profile_job),
+    "page_view_visitors_approx": _table(weblog.page_view_visitors_approx_job),
+    "host_traffic_totals": _table(traffic.host_traffic_totals_job),
+    "traffic_tier_summary": _table(traffic.traffic_tier_summary_job),
+    "traffic_hourly_totals": _table(traffic.traffic_hourly_totals_job),
+    "traffic_total_quantiles_approx": _table(traffic.traffic_total_quantiles_approx_job),
+    "top_phones": _table(traffic.top_phones_job),
+    "people_parse_errors": _table(people.people_parse_errors_job),
+    "people_duplicates": _table(people.people_duplicates_job),
+    "salary_parse_errors": _table(people.salary_parse_errors_job),
+    "salary_name_summary": _table(people.salary_name_summary_job),
+    "lookup_last_wins": _table(hr.lookup_last_wins_job),
+    "tagged_union": _table(hr.tagged_union_job),
+    "hr_parse_errors": _table(hr.hr_parse_errors_job),
+    "department_headcount": _table(hr.department_headcount_job),
+    "employees_without_department": _table(hr.employees_without_department_job),
+    "departments_without_employees": _table(hr.departments_without_employees_job),
+    "department_id_conflicts": _table(hr.department_id_conflicts_job),
+    "employee_id_conflicts": _table(hr.employee_id_conflicts_job),
+    "relanded_line_report": _table(landing.relanded_line_report_job),
+    "rejects_per_file": _table(landing.rejects_per_file_job),
     # Fold files not merged before into the persistent table at out_dir.
     "merge_word_counts": _merge_word_counts,
     "merge_traffic_totals": _merge_traffic_totals,

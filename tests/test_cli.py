@@ -63,3 +63,11 @@ def test_stream_jobs_resume_from_their_checkpoint(spark, sf001, scratch):
     main(["stream_word_counts", sf001, out], spark=spark)
     main(["stream_word_counts", sf001, out], spark=spark)
     assert_rows(streams.word_counts(spark, os.path.join(out, "table")), rows_of(text.word_count_job(spark, sf001)))
+
+
+def test_report_jobs_write_parquet_tables(spark, sf001, scratch):
+    from tallyline.plans import landing
+
+    out = os.path.join(scratch, "rejects")
+    main(["rejects_per_file", sf001, out], spark=spark)
+    assert spark.read.parquet(out).count() == landing.rejects_per_file_job(spark, sf001).count()
