@@ -12,6 +12,9 @@ Spark's own expressions:
 * ``tallyline.plans``      - the jobs: word counts, page views, mobile traffic,
   people and salary ordering, employee/department joins, landing reports.
 * ``tallyline.streaming``  - the same jobs as Structured Streaming queries.
+* ``tallyline.cli``        - ``python -m tallyline JOB TABLES_DIR OUT_DIR``: run
+  one job and write its output folder (or fold new files into a merged or
+  streamed table).
 """
 
 __version__ = "0.1.0"
