@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyline.llm import tokens
+from tallyline.llm import substrings, tokens
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -18,3 +18,9 @@ def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per document under the 50k byte-level BPE in ``TOKENIZER_DIR``."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokens.count_tokens(documents(spark, tables_dir, "doc_id", "text"), file, limit=1024)
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once passages of 35 repeated words are gone."""
+    left = substrings.remove_repeats(documents(spark, tables_dir, "doc_id", "text"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
