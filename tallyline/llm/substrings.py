@@ -24,6 +24,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tallyline.llm.texts import string_hashes, words
 
 CHUNK_BYTES = 4 << 20
+#: Text for which there is one hash range.
+RANGE_BYTES = 16 << 20
 NAMES, WINDOWS = 0, 1
 PARCEL = "part int, kind int, chunk int, packed binary"
 SENT = {NAMES: np.dtype("<u4"), WINDOWS: np.dtype([("high", "<u8"), ("low", "<u4")])}
@@ -195,8 +197,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, rounds: int = 6, text: str
     kept = [f for f in docs.schema if f.name.lower() not in {"n_words", "n_removed"}]
     source = docs.select(*[F.col(f"`{f.name}`") for f in kept]).withColumn(text, F.col(text).cast("string"))
     size = source.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (64 << 20))
-    chunks = max(2 * parts, size // CHUNK_BYTES)
+    parts = max(32, size // RANGE_BYTES)
+    chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES)
     # Arrow needs names that are unique, so the columns travel under numbers.
     dealt = source.select(
         F.pmod(F.xxhash64(*[F.col(f"`{f.name}`") for f in kept if f.name == text or f.name.lower() == "doc_id"]), F.lit(chunks))
