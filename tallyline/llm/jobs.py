@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyline.llm import substrings, tokens
+from tallyline.llm import minhash, substrings, tokens
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -24,3 +24,8 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of 35 repeated words are gone."""
     left = substrings.remove_repeats(documents(spark, tables_dir, "doc_id", "text"), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return minhash.near_duplicate_classes(documents(spark, tables_dir, "doc_id", "text")).select("doc_id", "class_id")

@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 << 20
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive pieces of ``batch`` with at most ``limit`` bytes of text each.
+def slices(batch: pa.RecordBatch, *texts: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive pieces of ``batch`` with at most ``limit`` bytes in the columns ``texts``.
 
-    A single longer text forms its own piece.
+    A single longer row forms its own piece.
     """
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes.astype(np.int64))
+    sizes = sum(pc.fill_null(pc.binary_length(batch.column(t)), 0).to_numpy(zero_copy_only=False) for t in texts)
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
         before = ends[start - 1] if start else 0
