@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyline.llm import minhash, substrings, tokens
+from tallyline.llm import minhash, substrings, tokens, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -29,3 +29,12 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return minhash.near_duplicate_classes(documents(spark, tables_dir, "doc_id", "text")).select("doc_id", "class_id")
+
+
+def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; labels are learnt from four fifths of the ids."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), ~held_out)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
