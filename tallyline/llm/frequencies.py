@@ -35,9 +35,12 @@ def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
         for batch in batches:
             for piece in slices(batch, text):
                 hashes, offsets = word_hashes(piece.column(text))
-                owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int64), np.diff(offsets))
-                seen = np.unique(owner * BUCKETS + buckets(hashes))
-                found += np.bincount(seen % BUCKETS, minlength=BUCKETS)
+                places = buckets(hashes).astype(np.uint16)
+                order = np.argsort(places, kind="stable")
+                places, owner = places[order], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[order]
+                new = np.ones(len(places), bool)
+                new[1:] = (places[1:] != places[:-1]) | (owner[1:] != owner[:-1])
+                found += np.bincount(places[new], minlength=BUCKETS)
                 texts += piece.num_rows
         sections = [*found.reshape(-1, SECTION), np.array([texts])]
         yield pa.RecordBatch.from_arrays(

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyline.llm import minhash, substrings, tokens, toxicity
+from tallyline.llm import decontamination, minhash, substrings, tokens, toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -38,3 +38,10 @@ def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), ~held_out)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    found = decontamination.find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select("doc_id", F.explode("leaked_items").alias("item_id"))

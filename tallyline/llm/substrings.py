@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyline.llm.texts import string_hashes, words
+from tallyline.llm.texts import mixed, string_hashes, words
 
 CHUNK_BYTES = 4 << 20
 #: Text for which there is one hash range.
@@ -32,13 +32,6 @@ SENT = {NAMES: np.dtype("<u4"), WINDOWS: np.dtype([("high", "<u8"), ("low", "<u4
 NOWHERE = 1 << 40
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Well-spread 64-bit values, one for each distinct input."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def name_symbols(hashes: np.ndarray, first: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of the symbols left after ``rounds`` of pair naming, with their contexts.
 
@@ -52,10 +45,10 @@ def name_symbols(hashes: np.ndarray, first: np.ndarray, rounds: int) -> tuple[np
     start = np.flatnonzero(begins)
     end = np.append(start[1:], n)
     run = (end - start).astype(np.uint64)
-    names = np.where(run > 1, _mixed(hashes[start] + run * np.uint64(0x9E3779B97F4A7C15)), hashes[start])
+    names = np.where(run > 1, mixed(hashes[start] + run * np.uint64(0x9E3779B97F4A7C15)), hashes[start])
     low, high, first = start - 1, end + 1, first[start]
     for turn in range(rounds):
-        left = (_mixed(names + np.uint64(turn + 1)) & np.uint64(1)).astype(bool)
+        left = (mixed(names + np.uint64(turn + 1)) & np.uint64(1)).astype(bool)
         last = np.append(first[1:], True)
         pair = np.zeros(len(names), bool)
         pair[:-1] = left[:-1] & ~left[1:] & ~first[1:]
@@ -65,7 +58,7 @@ def name_symbols(hashes: np.ndarray, first: np.ndarray, rounds: int) -> tuple[np
         following = np.append(names[1:], np.uint64(0))
         low = np.where(left, low, np.minimum(low, before))
         high = np.where(left, np.maximum(high, after), high)
-        names = np.where(pair, _mixed(_mixed(names) * np.uint64(3) + following), names)
+        names = np.where(pair, mixed(mixed(names) * np.uint64(3) + following), names)
         kept = np.ones(len(names), bool)
         kept[1:] = ~pair[:-1]
         names, low, high, first = names[kept], low[kept], high[kept], first[kept]
@@ -80,8 +73,8 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.nda
         steps[0] = 1
         back = np.full(len(hashes) + 1, pow(base, -1, 1 << 64), np.uint64)
         back[0] = 1
-        sums = np.append(np.uint64(0), np.cumsum(_mixed(hashes ^ np.uint64(base)) * np.cumprod(steps)[:-1]))
-        value = _mixed((sums[starts + window] - sums[starts]) * np.cumprod(back)[starts])
+        sums = np.append(np.uint64(0), np.cumsum(mixed(hashes ^ np.uint64(base)) * np.cumprod(steps)[:-1]))
+        value = mixed((sums[starts + window] - sums[starts]) * np.cumprod(back)[starts])
         found[part] = value if part == "high" else value >> np.uint64(32)
     return found
 
