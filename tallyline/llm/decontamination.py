@@ -60,47 +60,50 @@ def _norms(places: np.ndarray, spans: np.ndarray, square: np.ndarray) -> np.ndar
     return np.sqrt(np.maximum((times * np.where(inside, square[words_in], 0)).sum(axis=1), 1e-9))
 
 
-def _weighted(rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _weighted(rarity: np.ndarray, held: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The basis with each word bucket's row times its rarity, and a row of zeros."""
-    return np.concatenate([rarity[:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
+    return np.concatenate([rarity[held][:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
 
 
-def latent_basis(items: DataFrame, rarity: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Right singular vectors (word buckets by at most ``rank``) of the items' TF-IDF passages.
+def latent_basis(items: DataFrame, rarity: np.ndarray, held: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Right singular vectors of the items' TF-IDF passages, at most ``rank``.
+
+    ``held`` lists the word buckets that the items hold; the result has a row for each.
 
     Two passes of randomised subspace iteration; a task adds up its passages'
     share and sends it for the words they hold.
     """
 
     def iterate(basis: np.ndarray) -> np.ndarray:
-        shared = items.sparkSession.sparkContext.broadcast(_weighted(rarity, basis))
+        shared = items.sparkSession.sparkContext.broadcast(_weighted(rarity, held, basis))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, touched = np.zeros_like(shared.value[:-1]), np.zeros(BUCKETS, bool)
+            total, touched = np.zeros_like(shared.value[:-1]), np.zeros(len(held), bool)
             for batch in batches:
                 places, spans, _ = passages(batch.column("text"))
+                rows, weights = np.searchsorted(held, places), rarity[places]
                 for part in np.array_split(spans, len(spans) // 1000 + 1):
-                    image = _projected(places, part, shared.value)
+                    image = _projected(rows, part, shared.value)
                     for (start, end), row in zip(part, image, strict=True):
-                        np.add.at(total, places[start:end], rarity[places[start:end]][:, None] * row)
-                        touched[places[start:end]] = True
+                        np.add.at(total, rows[start:end], weights[start:end, None] * row)
+                        touched[rows[start:end]] = True
             filled = np.flatnonzero(touched)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()), pa.array([total[i].tobytes() for i in filled], pa.binary())], ["bucket", "row"]
+                [pa.array(filled, pa.int32()), pa.array([total[i].tobytes() for i in filled], pa.binary())], ["place", "row"]
             )
 
         def add(rows: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(r, np.float32) for r in rows["row"].to_pylist())
-            return pa.table({"bucket": rows["bucket"][:1], "row": pa.array([total.tobytes()], pa.binary())})
+            return pa.table({"place": rows["place"][:1], "row": pa.array([total.tobytes()], pa.binary())})
 
-        sums = items.select("text").mapInArrow(multiply, "bucket int, row binary").groupBy("bucket").applyInArrow(add, "bucket int, row binary")
+        sums = items.select("text").mapInArrow(multiply, "place int, row binary").groupBy("place").applyInArrow(add, "place int, row binary")
         image = np.zeros_like(basis)
         for row in sums.collect():
-            image[row.bucket] = np.frombuffer(row.row, np.float32)
+            image[row.place] = np.frombuffer(row.row, np.float32)
         shared.unpersist()
         return image
 
-    start = np.random.default_rng(7).standard_normal((BUCKETS, rank)).astype(np.float32)
+    start = np.random.default_rng(7).standard_normal((len(held), rank), np.float32)
     first, _ = np.linalg.qr(iterate(start))
     vectors, values, _ = np.linalg.svd(iterate(first), full_matrices=False)
     return np.ascontiguousarray(vectors[:, values > 1e-4 * max(values[0], 1e-9)])
@@ -132,16 +135,14 @@ class LatentIndex:
     vectors: np.ndarray
 
 
-def build_index(ids: list[int], texts: list[str], rarity: np.ndarray, basis: np.ndarray) -> LatentIndex:
+def build_index(ids: list[int], texts: list[str], rarity: np.ndarray, held: np.ndarray, basis: np.ndarray) -> LatentIndex:
     """Fold items into the latent space."""
-    weighted = _weighted(rarity, basis)
+    table = _weighted(rarity, held, basis)
+    row = np.full(BUCKETS, len(held), np.int32)
+    row[held] = np.arange(len(held))
     places, spans, owner = passages(pa.array(texts, pa.string()))
-    vectors = _projected(places, spans, weighted)
+    vectors = _projected(row[places], spans, table)
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    filled = np.flatnonzero(np.abs(weighted).max(axis=1, initial=0) > 0)
-    row = np.full(BUCKETS, len(filled), np.int32)
-    row[filled] = np.arange(len(filled))
-    table = weighted[[*filled, BUCKETS]]
     split = [t.lower().encode().split() for t in texts]
     return LatentIndex(ids, split, rarity, row, table, owner, vectors / np.maximum(norms, 1e-9))
 
@@ -197,12 +198,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep_t
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text rlike '[^ \\t-\\r]'").dropna()
     rarity = inverse_frequencies(docs, text)
     rows = items.distinct().orderBy("item_id", "text").collect()
-    basis = latent_basis(items, rarity, min(RANK, max(1, 2 * len(rows))))
+    held = np.unique(passages(pa.array([r.text for r in rows], pa.string()))[0])
+    basis = latent_basis(items, rarity, held, min(RANK, len(held))) if rows else None
     found = docs
     columns = []
     for start in range(0, len(rows), ITEMS_PER_SCAN):
         part = rows[start : start + ITEMS_PER_SCAN]
-        index = build_index([r.item_id for r in part], [r.text for r in part], rarity, basis)
+        index = build_index([r.item_id for r in part], [r.text for r in part], rarity, held, basis)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         columns.append(f"leaked_{start}")
         found = with_text_results(found, lambda shared=shared: _Searcher(shared.value), "leaked_items array<bigint>", text, keep_text=True)
