@@ -1,4 +1,4 @@
-"""Document frequencies of words over a whole corpus, in a table of fixed size.
+"""Statistics of all texts of a corpus, in tables of fixed size.
 
 Words are hashed into a fixed number of buckets, so the counts fit in memory
 whatever the corpus holds.  Rare words that share a bucket look a little less
@@ -7,7 +7,7 @@ rare; the weights derived from the counts are logarithmic and hardly change.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +19,48 @@ BUCKETS = 1 << 16
 SECTION = 1 << 12
 
 
-def buckets(hashes: np.ndarray) -> np.ndarray:
-    """The bucket of each word hash."""
-    return (hashes >> np.uint64(48)).astype(np.int32)
-
+def corpus_sums(docs: DataFrame, measure: Callable[[pa.Array], np.ndarray], size: int, text: str = "text") -> np.ndarray:
+    """Sum of ``measure`` (``size`` whole numbers for an array of texts) over all texts.
 
-def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """``ln((documents + 1) / (documents with the bucket's words + 1))`` for each bucket.
-
-    Counts every document.  Each task sends its sums, not its words.
+    Each task sends its sums, in sections that are added up apart.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(BUCKETS, np.int64), 0
+        found = np.zeros(size, np.int64)
         for batch in batches:
             for piece in slices(batch, text):
-                hashes, offsets = word_hashes(piece.column(text))
-                places = buckets(hashes).astype(np.uint16)
-                order = np.argsort(places, kind="stable")
-                places, owner = places[order], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[order]
-                new = np.ones(len(places), bool)
-                new[1:] = (places[1:] != places[:-1]) | (owner[1:] != owner[:-1])
-                found += np.bincount(places[new], minlength=BUCKETS)
-                texts += piece.num_rows
-        sections = [*found.reshape(-1, SECTION), np.array([texts])]
+                found += measure(piece.column(text))
+        sections = np.split(found, range(SECTION, size, SECTION))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(sections)), pa.int32()), pa.array([s.astype("<i8").tobytes() for s in sections], pa.binary())],
-            ["section", "counts"],
+            [pa.array(range(len(sections)), pa.int32()), pa.array([s.tobytes() for s in sections], pa.binary())], ["section", "counts"]
         )
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, "<i8") for c in parts["counts"].to_pylist())
-        return pa.table({"section": parts["section"][:1].cast(pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(c, np.int64) for c in parts["counts"].to_pylist())
+        return pa.table({"section": parts["section"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     fields = "section int, counts binary"
     sums = docs.select(F.col(text).cast("string").alias(text)).mapInArrow(count, fields).groupBy("section").applyInArrow(add, fields)
-    sections = [np.frombuffer(r.counts, "<i8") for r in sorted(sums.collect())]
-    if not sections:
-        return np.zeros(BUCKETS, np.float32)
-    return np.log((sections[-1][0] + 1) / (np.concatenate(sections[:-1]) + 1)).astype(np.float32)
+    sections = [np.frombuffer(r.counts, np.int64) for r in sorted(sums.collect())]
+    return np.concatenate(sections) if sections else np.zeros(size, np.int64)
+
+
+def buckets(hashes: np.ndarray) -> np.ndarray:
+    """The bucket of each word hash."""
+    return (hashes >> np.uint64(48)).astype(np.int32)
+
+
+def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """``ln((documents + 1) / (documents with the bucket's words + 1))`` for each bucket, over all documents."""
+
+    def holding(texts: pa.Array) -> np.ndarray:
+        hashes, offsets = word_hashes(texts)
+        places = buckets(hashes).astype(np.uint16)
+        order = np.argsort(places, kind="stable")
+        places, owner = places[order], np.repeat(np.arange(len(texts)), np.diff(offsets))[order]
+        new = np.ones(len(places), bool)
+        new[1:] = (places[1:] != places[:-1]) | (owner[1:] != owner[:-1])
+        return np.append(np.bincount(places[new], minlength=BUCKETS), len(texts))
+
+    found = corpus_sums(docs, holding, BUCKETS + 1, text)
+    return np.log((found[-1] + 1) / (found[:-1] + 1)).astype(np.float32)
