@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyline.llm.components import connected_components
 from tallyline.llm.frequencies import buckets, inverse_frequencies
@@ -166,7 +166,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     Texts are linked if the weighted Jaccard similarity of their five-word
     shingles is at least ``threshold``; classes are the connected groups.  Equal
     texts are always in one class, empty ones too.  Null texts form no class:
-    ``class_id`` is their own id.  ``key`` is the text's MD5 digest.
+    ``class_id`` is their own id.  ``key`` is the text's MD5 digest, and
+    ``is_first`` marks the document that stands for its class.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -194,7 +195,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     roots = connected_components(links)
     labelled = signed.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.select("id", "key", F.coalesce("root", "key").alias("root"))
-    classes = labelled.groupBy("root").agg(F.min("id").alias("class_id"))
-    return labelled.join(classes, labelled["root"].eqNullSafe(classes["root"]), "left").select(
-        F.col("id").alias(id), F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"), "key"
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
+    classes = labelled.where("root is not null").groupBy("root").agg(first)
+    alone = F.col("first").isNull()
+    return labelled.join(classes, "root", "left").select(
+        F.col("id").alias(id),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("class_id"),
+        "key",
+        (alone | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")))).alias("is_first"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each class of near-duplicates, the one with the smallest id.
+
+    Rows that agree in id and text count as copies, so one of them stays.
+    Documents with null text all stay.
+    """
+    found = near_duplicate_classes(docs, threshold, id, text).where("is_first and key is not null")
+    first = found.select(F.col(id).alias("first id"), F.col("key").alias("first key")).distinct()
+    same = Window.partitionBy("own id", "own key").orderBy(F.lit(1))
+    keyed = docs.withColumns({"own id": F.col(id), "own key": F.unhex(F.md5(F.col(text).cast("string")))})
+    joined = keyed.join(first, F.col("own id").eqNullSafe(F.col("first id")) & (F.col("own key") == F.col("first key")), "left")
+    numbered = joined.withColumn("copy number", F.row_number().over(same))
+    stays = F.col("own key").isNull() | (F.col("first key").isNotNull() & (F.col("copy number") == 1))
+    return numbered.where(stays).select(*[F.col(f"`{c}`") for c in docs.columns])

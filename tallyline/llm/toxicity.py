@@ -191,3 +191,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
     if model is None:
         return docs.drop("score", text).withColumn("score", F.lit(0.0))
     return with_text_results(docs, lambda: _Scorer(model), "score double", text)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel | None, limit: float = 0.5, text: str = "text") -> DataFrame:
+    """``docs`` without the documents whose toxicity score reaches ``limit``; all of them without a model."""
+    if model is None:
+        return docs
+
+    def make():
+        scorer = _Scorer(model)
+        return lambda texts: {"toxicity of text": scorer(texts)["score"]}
+
+    scored = with_text_results(docs, make, "`toxicity of text` double", text, keep_text=True)
+    return scored.where(F.col("toxicity of text") < limit).select(*[F.col(f"`{c}`") for c in docs.columns])
