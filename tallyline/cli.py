@@ -2,7 +2,8 @@
 
     python -m tallyline <job> <tables_dir> <out_dir> [--strict]
 
-Text outputs are tab-separated lines, globally sorted, with one
+``tables_dir`` holds ``<table>.parquet`` files, or folders ``<table>`` of raw
+text files.  Text outputs are tab-separated lines, globally sorted, with one
 ``bucket=<k>`` sub-folder per bucket where the job splits its output; other
 jobs write a parquet table.  An existing output folder is replaced, unless it
 holds the job's input.  The ``merge_*`` jobs instead fold the files not yet
@@ -19,61 +20,66 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tallyline.plans import hr, incremental, landing, people, text, traffic, weblog
-from tallyline.sources.landed import read_landed, read_landed_stream
+from tallyline.plans import hr, incremental, landing, people, sessions, strict, text, traffic, weblog
+from tallyline.sources.landed import LANDED_TABLES, read_landed, read_landed_stream, table_path
 from tallyline.sources.sinks import write_table
 from tallyline.streaming import counts as streams
 
 
-def _word_count(spark, tables, out, strict):
-    text.write_word_count(text.word_count_job(spark, tables), out)
+def _sources(tables: str) -> list[str]:
+    """The tables that a job may read, which its output must not replace."""
+    return [table_path(tables, name) for name in LANDED_TABLES] + [f"{tables}/{name}" for name in LANDED_TABLES]
 
 
-def _digit_buckets(spark, tables, out, strict):
-    text.write_word_buckets(text.word_count_digit_buckets_job(spark, tables), out)
+def _word_count(spark, tables, out):
+    text.write_word_count(text.word_count_job(spark, tables), out, sources=_sources(tables))
 
 
-def _frequency_buckets(spark, tables, out, strict):
-    text.write_word_buckets(text.word_frequency_buckets_job(spark, tables), out)
+def _digit_buckets(spark, tables, out):
+    text.write_word_buckets(text.word_count_digit_buckets_job(spark, tables), out, sources=_sources(tables))
 
 
-def _page_views(spark, tables, out, strict):
-    weblog.write_page_view_shards(weblog.page_view_shards_job(spark, tables), out)
+def _frequency_buckets(spark, tables, out):
+    text.write_word_buckets(text.word_frequency_buckets_job(spark, tables), out, sources=_sources(tables))
 
 
-def _traffic_totals(spark, tables, out, strict):
-    traffic.write_traffic_totals(traffic.traffic_totals_job(spark, tables), out)
+def _page_views(spark, tables, out):
+    weblog.write_page_view_shards(weblog.page_view_shards_job(spark, tables), out, sources=_sources(tables))
 
 
-def _traffic_sorted(spark, tables, out, strict):
-    traffic.write_sorted_by_total(traffic.traffic_totals_job(spark, tables), out)
+def _traffic_totals(spark, tables, out):
+    traffic.write_traffic_totals(traffic.traffic_totals_job(spark, tables), out, sources=_sources(tables))
 
 
-def _traffic_tiers(spark, tables, out, strict):
-    traffic.write_tiers(traffic.traffic_totals_job(spark, tables), out)
+def _traffic_sorted(spark, tables, out):
+    traffic.write_sorted_by_total(traffic.traffic_totals_job(spark, tables), out, sources=_sources(tables))
 
 
-def _people_sorted(spark, tables, out, strict):
-    people.write_people_sorted(people.well_formed(people.parse_people_job(spark, tables), strict), out)
+def _traffic_tiers(spark, tables, out):
+    traffic.write_tiers(traffic.traffic_totals_job(spark, tables), out, sources=_sources(tables))
 
 
-def _salaries_sorted(spark, tables, out, strict):
-    people.write_salaries_sorted(people.well_formed(people.parse_salaries_job(spark, tables), strict), out)
+def _people_sorted(spark, tables, out):
+    people.write_people_sorted(people.well_formed(people.parse_people_job(spark, tables)), out, sources=_sources(tables))
 
 
-def _lookup_join(spark, tables, out, strict):
-    hr.write_lookup_join(hr.lookup_join_job(spark, tables), out)
+def _salaries_sorted(spark, tables, out):
+    people.write_salaries_sorted(people.well_formed(people.parse_salaries_job(spark, tables)), out, sources=_sources(tables))
 
 
-def _left_join(spark, tables, out, strict):
-    hr.write_left_join(hr.left_join_job(spark, tables), out)
+def _lookup_join(spark, tables, out):
+    hr.write_lookup_join(hr.lookup_join_job(spark, tables), out, sources=_sources(tables))
 
 
-def _merge_word_counts(spark, tables, out, strict):
+def _left_join(spark, tables, out):
+    hr.write_left_join(hr.left_join_job(spark, tables), out, sources=_sources(tables))
+
+
+def _merge_word_counts(spark, tables, out):
     incremental.merge_word_counts(out, read_landed(spark, tables, "text_lines"))
 
 
-def _merge_traffic_totals(spark, tables, out, strict):
+def _merge_traffic_totals(spark, tables, out):
     incremental.merge_traffic_totals(out, read_landed(spark, tables, "traffic_log"))
 
 
@@ -82,34 +88,34 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def _stream_word_counts(spark, tables, out, strict):
+def _stream_word_counts(spark, tables, out):
     lines = read_landed_stream(spark, tables, "text_lines")
     _await(streams.start_word_count(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
-def _stream_page_views(spark, tables, out, strict):
+def _stream_page_views(spark, tables, out):
     lines = read_landed_stream(spark, tables, "pv_log")
     _await(streams.start_page_views(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
-def _stream_traffic_totals(spark, tables, out, strict):
+def _stream_traffic_totals(spark, tables, out):
     lines = read_landed_stream(spark, tables, "traffic_log")
     _await(streams.start_traffic_totals(lines, f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint"))
 
 
-def _stream_traffic_hourly(spark, tables, out, strict):
+def _stream_traffic_hourly(spark, tables, out):
     lines = read_landed_stream(spark, tables, "traffic_log")
     _await(streams.start_traffic_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
-def _stream_page_views_hourly(spark, tables, out, strict):
+def _stream_page_views_hourly(spark, tables, out):
     lines = read_landed_stream(spark, tables, "pv_log")
     _await(streams.start_page_views_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
 def _table(job: Callable) -> Callable:
-    def run(spark, tables, out, strict):
-        write_table(job(spark, tables), out)
+    def run(spark, tables, out):
+        write_table(job(spark, tables), out, sources=_sources(tables))
 
     return run
 
@@ -162,6 +168,12 @@ JOBS: dict[str, Callable] = {
     "employee_id_conflicts": _table(hr.employee_id_conflicts_job),
     "relanded_line_report": _table(landing.relanded_line_report_job),
     "rejects_per_file": _table(landing.rejects_per_file_job),
+    "file_inventory": _table(landing.file_inventory_job),
+    "strict_run_check": _table(strict.strict_run_check_job),
+    "web_sessions": _table(sessions.web_sessions_job),
+    "daily_visit_report": _table(sessions.daily_visit_report_job),
+    "traffic_tier_crossings": _table(traffic.traffic_tier_crossings_job),
+    "word_file_index": _table(text.word_file_index_job),
     # Fold files not merged before into the persistent table at out_dir.
     "merge_word_counts": _merge_word_counts,
     "merge_traffic_totals": _merge_traffic_totals,
@@ -182,5 +194,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("out_dir")
     parser.add_argument("--strict", action="store_true", help="fail on any malformed line")
     args = parser.parse_args(argv)
+    if args.strict and args.job not in strict.MALFORMED:
+        parser.error(f"--strict has no meaning for {args.job}; it works with {', '.join(strict.MALFORMED)}")
     session = spark or SparkSession.builder.appName(f"tallyline-{args.job}").getOrCreate()
-    JOBS[args.job](session, args.tables_dir, args.out_dir, args.strict)
+    if args.strict:
+        strict.refuse_malformed(session, args.tables_dir, args.job)
+    JOBS[args.job](session, args.tables_dir, args.out_dir)

@@ -68,20 +68,14 @@ def _split_pattern(sep: str) -> str:
     return "\\" + sep if sep in _REGEX_META else sep
 
 
-def split_fields(line: ColumnOrName, sep: str = "\t", limit: int = -1) -> Column:
-    """Split ``line`` on ``sep``, dropping trailing empty fields only.
-
-    ``limit`` > 0 caps the array length (the last element then holds the rest
-    of the line), which saves work when only the first fields and a minimum
-    width are needed: with ``limit = k + 1`` fields ``0..k-1`` are exact and
-    ``size >= k`` is exact.
-    """
+def split_fields(line: ColumnOrName, sep: str = "\t") -> Column:
+    """Split ``line`` on ``sep``, dropping trailing empty fields only."""
     line = _col(line)
     trimmed = F.rtrim(line, F.lit(sep))
     return F.when(
         (trimmed == F.lit("")) & (line != F.lit("")),
         F.array().cast("array<string>"),
-    ).otherwise(F.split(trimmed, _split_pattern(sep), limit))
+    ).otherwise(F.split(trimmed, _split_pattern(sep)))
 
 
 def field(fields: ColumnOrName, index: int) -> Column:

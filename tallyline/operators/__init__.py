@@ -1,6 +1,5 @@
-"""Reusable operators: reject rules, positions and runs, checked joins, merges."""
+"""Reusable operators: reject rules, positions and runs, merges."""
 
-from tallyline.operators.joins import MAX_BROADCAST_ROWS, join_dimension
 from tallyline.operators.ordering import (
     runs_of_equal_neighbours,
     top_rows,
@@ -10,10 +9,8 @@ from tallyline.operators.ordering import (
 from tallyline.operators.quality import fail_on, fail_on_rejects, quarantine, reject_counts
 
 __all__ = [
-    "MAX_BROADCAST_ROWS",
     "fail_on",
     "fail_on_rejects",
-    "join_dimension",
     "quarantine",
     "reject_counts",
     "runs_of_equal_neighbours",

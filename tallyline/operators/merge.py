@@ -24,9 +24,10 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.sources.landed import arrival_ranges
 from tallyline.sources.workspace import checkpoint_root
 
 FILES = "files"
@@ -47,16 +48,12 @@ def committed_version(spark: SparkSession, table_dir: str) -> int:
     fs, root = _hadoop_path(spark, table_dir)
     if not fs.exists(root):
         return 0
-    best = 0
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        marker = posixpath.join(status.getPath().toString(), FILES, "_SUCCESS")
-        mfs, mpath = _hadoop_path(spark, marker)
-        if mfs.exists(mpath):
-            best = max(best, int(name[2:]))
-    return best
+    names = (status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    for version in sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True):
+        _, marker = _hadoop_path(spark, posixpath.join(_version_dir(table_dir, version), FILES, "_SUCCESS"))
+        if fs.exists(marker):
+            return version
+    return 0
 
 
 def read_summary(spark: SparkSession, table_dir: str, summary: str) -> DataFrame | None:
@@ -96,12 +93,14 @@ def merge_batch(
     # execution, which broadcasts a side only after measuring it.
     batch_files = batch.select("file_name").distinct()
     new_files = batch_files.join(done, "file_name", "left_anti").cache()
-    if new_files.count() == 0:
+    found = new_files.count()
+    if found == 0:
         new_files.unpersist()
         return version
 
     target = _version_dir(table_dir, version + 1)
-    fresh = batch.join(new_files, "file_name", "left_semi")
+    # Usually the whole batch is new, and its rows need no join.
+    fresh = batch if found == batch_files.count() else batch.join(new_files, "file_name", "left_semi")
     for name, delta in summarize(fresh).items():
         key_cols = keys[name]
         measures = [c for c in delta.columns if c not in key_cols]
@@ -116,18 +115,6 @@ def merge_batch(
     return version + 1
 
 
-def arrival_batches(lines: DataFrame, batches: int) -> DataFrame:
-    """``file_name, batch``: the distinct files cut into ``batches`` groups.
-
-    Files are taken in name order (landed files sort by name in arrival
-    order).  The window runs over one row per file, not per line.
-    """
-    files = lines.select("file_name").distinct()
-    return files.select(
-        "file_name", (F.ntile(batches).over(Window.orderBy("file_name")) - 1).alias("batch")
-    )
-
-
 def merge_in_batches(
     table_dir: str,
     lines: DataFrame,
@@ -135,17 +122,14 @@ def merge_in_batches(
     keys: dict[str, list[str]],
     batches: int = 3,
 ) -> int:
-    """Merge all files of ``lines`` as ``batches`` arrival-ordered batches.
+    """Merge all files of ``lines`` in at most ``batches`` arrival-ordered batches.
 
-    The first batch is merged a second time at the end; the ledger makes that
-    a no-op, which keeps reruns after a failure safe.
+    A batch is a range of file names, so a parquet scan skips the other
+    batches' row groups.  The first batch is merged a second time at the end;
+    the ledger makes that a no-op, which keeps reruns after a failure safe.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    plan = arrival_batches(lines, batches).checkpoint(eager=True)
-    version = committed_version(spark, table_dir)
-    for b in list(range(batches)) + [0]:
-        files = plan.filter(F.col("batch") == b).select("file_name")
-        batch = lines.join(files, "file_name", "left_semi")
-        version = merge_batch(table_dir, batch, summarize, keys)
+    version = committed_version(lines.sparkSession, table_dir)
+    ranges = arrival_ranges(lines, batches)
+    for low, high in ranges + ranges[:1]:
+        version = merge_batch(table_dir, lines.where(F.col("file_name").between(low, high)), summarize, keys)
     return version

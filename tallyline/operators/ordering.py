@@ -16,8 +16,9 @@ into one task; instead:
 4. a row's position is its partition's offset plus its index inside the
    partition.
 
-Positions inside groups subtract the group's first global position, computed
-by an ordinary aggregate, so a hot group never lands in a single task.
+Positions inside groups count from the start of the group's rows in the same
+partition; a summary with one row per partition adds the rows of a group that
+reaches in from earlier partitions.  A hot group thus stays spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import join_dimension
 from tallyline.sources.workspace import checkpoint_root
 
 ColumnOrName = Column | str
@@ -94,12 +94,30 @@ def with_group_positions(
     Equivalent to ``row_number() OVER (PARTITION BY group_by ORDER BY
     order_by)`` but without putting a whole group into one task.
     """
-    ranked = with_positions(df, [*group_by, *order_by], pos="__tl_gpos")
-    starts = ranked.groupBy(*group_by).agg(F.min("__tl_gpos").alias("__tl_start"))
-    joined = join_dimension(ranked, starts, group_by, "inner", null_safe=True)
-    return joined.withColumn(pos, F.col("__tl_gpos") - F.col("__tl_start") + F.lit(1)).drop(
-        "__tl_gpos", "__tl_start"
+    placed = _placed(df, [*group_by, *order_by], "__tl_gpos")
+    group = F.struct(*group_by)
+    # Where the group of each partition's last row began: the first position of
+    # that group in its partition, or further back if it fills whole partitions.
+    edges = placed.groupBy(_PID).agg(
+        F.min_by(group, _IDX).alias("__tl_head"),
+        F.max_by(group, _IDX).alias("__tl_tail"),
+        F.min("__tl_gpos").alias("__tl_from"),
     )
+    tails = placed.join(F.broadcast(edges), _PID).where(group.eqNullSafe(F.col("__tl_tail")))
+    tail_starts = tails.groupBy(_PID).agg(F.min("__tl_gpos").alias("__tl_tail_from"))
+    earlier = Window.orderBy(_PID)
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted data from here on.
+    chained = edges.join(tail_starts, _PID).withColumn(
+        "__tl_reached", F.lag("__tl_tail").over(earlier).eqNullSafe(F.col("__tl_head")) & F.lag(_PID).over(earlier).isNotNull()
+    )
+    whole = F.col("__tl_reached") & (F.col("__tl_tail_from") == F.col("__tl_from"))
+    begun = F.last(F.when(~whole, F.col("__tl_tail_from")), ignorenulls=True).over(before)
+    heads = chained.select(_PID, "__tl_head", F.when(F.col("__tl_reached"), begun).alias("__tl_begun"))
+    rows = placed.join(F.broadcast(heads), _PID)
+    own = F.min("__tl_gpos").over(Window.partitionBy(_PID, *group_by).orderBy(_IDX))
+    start = F.when(group.eqNullSafe(F.col("__tl_head")), F.coalesce("__tl_begun", own)).otherwise(own)
+    return rows.withColumn(pos, F.col("__tl_gpos") - start + F.lit(1)).select(*df.columns, pos)
 
 
 def runs_of_equal_neighbours(
@@ -108,12 +126,14 @@ def runs_of_equal_neighbours(
     key: str,
     value: str,
     run_id: str = "run_id",
+    count: str | None = None,
 ) -> DataFrame:
     """Summarize maximal stretches of consecutive rows with the same ``key``.
 
     Rows are taken in ``order_by`` order (ties in any order).  Each run
     becomes one row ``run_id, key, n, lo, hi``: its 1-based number, its key,
-    its row count and the smallest and largest ``value``.
+    its row count and the smallest and largest ``value``.  ``count`` names a
+    column that says for how many equal rows a row stands.
 
     The rows are range-sorted and checkpointed once.  Inside each sorted
     partition a window compares every row with the one before it; the first
@@ -124,7 +144,8 @@ def runs_of_equal_neighbours(
     partition boundary is put back together by a final aggregate on its
     number.  No window or group ever spans more than one sorted partition.
     """
-    placed = _placed(df.select(key, value), order_by, "__tl_pos")
+    rows_of = F.lit(1) if count is None else F.col(count)
+    placed = _placed(df.select(key, value, rows_of.cast("bigint").alias("__tl_rows")), order_by, "__tl_pos")
     within = Window.partitionBy(_PID).orderBy(_IDX)
     last_keys = placed.groupBy(_PID).agg(F.max_by(key, _IDX).alias("__tl_last"))
     previous = last_keys.select(
@@ -149,7 +170,7 @@ def runs_of_equal_neighbours(
         local.groupBy(_PID, "__tl_local")
         .agg(
             F.first(key).alias(key),
-            F.count(F.lit(1)).alias("n"),
+            F.sum("__tl_rows").alias("n"),
             F.min(value).alias("lo"),
             F.max(value).alias("hi"),
         )

@@ -20,7 +20,7 @@ FIELDS = "__tl_f"
 
 
 def with_fields(lines: DataFrame, keep: list[str], line: str = "line", sep: str = "\t",
-                limit: int = -1, into: str = FIELDS) -> DataFrame:
+                into: str = FIELDS) -> DataFrame:
     """``keep`` columns of ``lines`` plus ``into``: the split of ``line``."""
-    array = split_fields(F.col(line), sep, limit)
+    array = split_fields(F.col(line), sep)
     return lines.select(*keep, F.inline(F.array(F.struct(array.alias(into)))))

@@ -15,11 +15,12 @@ shuffle join leaves to adaptive skew handling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import field, field_count, tsv_line
-from tallyline.operators.joins import join_dimension
 from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import fail_on
 from tallyline.sources.landed import read_landed, tag_by_file_name
@@ -74,13 +75,13 @@ def department_lookup(dept: DataFrame) -> DataFrame:
 
 def lookup_join(emp: DataFrame, lookup: DataFrame) -> DataFrame:
     """``eid, ename, did, dname`` for employees whose department exists."""
-    joined = join_dimension(emp.select("eid", "ename", "did"), lookup, ["did"], "inner")
+    joined = emp.select("eid", "ename", "did").join(lookup, "did")
     return joined.select("eid", "ename", "did", "dname")
 
 
 def left_join(emp: DataFrame, lookup: DataFrame) -> DataFrame:
     """``did, eid, ename, dname`` for every employee; dname null on a miss."""
-    joined = join_dimension(emp.select("eid", "ename", "did"), lookup, ["did"], "left")
+    joined = emp.select("eid", "ename", "did").join(lookup, "did", "left")
     return joined.select("did", "eid", "ename", "dname")
 
 
@@ -91,13 +92,13 @@ def department_headcount(emp: DataFrame, lookup: DataFrame) -> DataFrame:
     sees one row per id instead of one per employee.
     """
     counts = emp.groupBy("did").agg(F.count(F.lit(1)).alias("employees"))
-    joined = join_dimension(counts, lookup, ["did"], "left")
+    joined = counts.join(lookup, "did", "left")
     return joined.select("did", "dname", "employees")
 
 
 def employees_without_department(emp: DataFrame, lookup: DataFrame) -> DataFrame:
     """``eid, ename, did`` of employees whose department id is unknown."""
-    missing = join_dimension(emp.select("eid", "ename", "did"), lookup.select("did"), ["did"], "left_anti")
+    missing = emp.select("eid", "ename", "did").join(lookup, "did", "left_anti")
     return missing.select("eid", "ename", "did")
 
 
@@ -167,14 +168,14 @@ def left_join_lines(joined: DataFrame) -> DataFrame:
 # ---- files -----------------------------------------------------------------
 
 
-def write_lookup_join(joined: DataFrame, out_dir: str) -> None:
+def write_lookup_join(joined: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``eid, ename, did, dname`` lines ordered by eid as text."""
-    write_tsv(joined, out_dir, ["eid", "ename", "did", "dname"], order_by=[F.col("eid")])
+    write_tsv(joined, out_dir, ["eid", "ename", "did", "dname"], order_by=[F.col("eid")], sources=sources)
 
 
-def write_left_join(joined: DataFrame, out_dir: str) -> None:
+def write_left_join(joined: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``did, eid, ename, dname`` lines ordered by did; ``null`` for no name."""
-    write_tsv(joined, out_dir, ["did", "eid", "ename", "dname"], order_by=[F.col("did")])
+    write_tsv(joined, out_dir, ["did", "eid", "ename", "dname"], order_by=[F.col("did")], sources=sources)
 
 
 # ---- jobs over a folder of landed tables -----------------------------------
@@ -209,7 +210,7 @@ def left_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_exported_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """``line``: the text lines of an exported folder, as written."""
-    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+    return spark.read.text(out_dir, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def left_join_tsv_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def _traffic_summaries(lines: DataFrame) -> dict[str, DataFrame]:
     """
     parsed = traffic.parse_traffic_log(lines)
     sums = parsed.groupBy("reason", F.when(F.col("reason").isNull(), F.col("phone")).alias("phone")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("up").alias("up"), F.sum("down").alias("down")
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.when(F.col("reason").isNull(), F.col(c))).alias(c) for c in ("up", "down")],
     )
     return {"sums": sums}
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import traffic, weblog
-from tallyline.sources.landed import LANDED_TABLES, file_inventory, read_landed
+from tallyline.sources.landed import LANDED_TABLES, read_landed
 
 
 def relanded_line_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,12 +75,25 @@ def rejects_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
-def file_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file under the landing folder with its size and modification time.
+def file_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table, file_name, lines, bytes``: the distinct lines of each landed file and their size.
 
-    Lists files through Spark's file index without reading their contents.
+    Bytes count each line's UTF-8 text and its line end.
     """
-    return file_inventory(spark, tables_dir)
+    sizes = [
+        df.select(F.lit(name).alias("table"), "file_name", "line_no", (F.octet_length("line") + 1).alias("bytes")).dropDuplicates(
+            ["file_name", "line_no"]
+        )
+        for name, df in tables.items()
+    ]
+    lines = reduce(DataFrame.unionByName, sizes)
+    return lines.groupBy("table", "file_name").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+
+
+def file_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has landed, file by file."""
+    return file_inventory({name: read_landed(spark, tables_dir, name) for name in LANDED_TABLES})
+
 
 
 REJECTS_PER_FILE_SQL = f"""

@@ -12,6 +12,8 @@ Ordering uses positions computed by a parallel range sort (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from tallyline.operators.ordering import runs_of_equal_neighbours, with_group_po
 from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import fail_on
 from tallyline.sources.landed import read_landed
-from tallyline.sources.sinks import write_tsv
+from tallyline.sources.sinks import read_lines_in_file_order, write_tsv
+from tallyline.sources.workspace import fresh_folder
 
 
 def parse_people(lines: DataFrame) -> DataFrame:
@@ -112,8 +115,12 @@ def salary_groups(salaries: DataFrame) -> DataFrame:
 
 
 def salary_runs(salaries: DataFrame) -> DataFrame:
-    """``run_id, name, n, lo, hi`` for runs of one name in salary, name order."""
-    runs = runs_of_equal_neighbours(salaries, [F.col("salary"), F.col("name")], "name", "salary")
+    """``run_id, name, n, lo, hi`` for runs of one name in salary, name order.
+
+    Equal records are always neighbours, so they are counted before sorting.
+    """
+    counted = salaries.groupBy("salary", "name").agg(F.count(F.lit(1)).alias("copies"))
+    runs = runs_of_equal_neighbours(counted, [F.col("salary"), F.col("name")], "name", "salary", count="copies")
     return runs.select("run_id", "name", "n", "lo", "hi")
 
 
@@ -130,15 +137,15 @@ def salary_name_summary(salaries: DataFrame) -> DataFrame:
 # ---- files -----------------------------------------------------------------
 
 
-def write_people_sorted(people: DataFrame, out_dir: str) -> None:
+def write_people_sorted(people: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``name, salary, age`` lines in ascending salary, age, name."""
     write_tsv(people, out_dir, ["name", "salary", "age"],
-              order_by=[F.col("salary"), F.col("age"), F.col("name")])
+              order_by=[F.col("salary"), F.col("age"), F.col("name")], sources=sources)
 
 
-def write_salaries_sorted(salaries: DataFrame, out_dir: str) -> None:
+def write_salaries_sorted(salaries: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``name, salary`` lines in ascending salary, then name."""
-    write_tsv(salaries, out_dir, ["name", "salary"], order_by=[F.col("salary"), F.col("name")])
+    write_tsv(salaries, out_dir, ["name", "salary"], order_by=[F.col("salary"), F.col("name")], sources=sources)
 
 
 # ---- jobs over a folder of landed tables -----------------------------------
@@ -183,6 +190,14 @@ def salary_parse_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_errors(_salaries(spark, tables_dir))
 
 
+def salary_sorted_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted salaries written as text and read back: ``pos, line`` in file order."""
+    out_dir = fresh_folder(spark, "salaries-sorted")
+    write_salaries_sorted(well_formed(_salaries(spark, tables_dir)), out_dir)
+    placed = with_positions(read_lines_in_file_order(spark, out_dir), [F.col("file_order")])
+    return placed.select("pos", F.col("value").alias("line"))
+
+
 def salary_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each name's salaries in ascending order."""
     return salary_groups(well_formed(_salaries(spark, tables_dir)))

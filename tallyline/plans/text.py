@@ -13,13 +13,15 @@ of the corpus moves as one partial count per task, not once per occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import has_one_digit, split_fields
 from tallyline.operators.ordering import top_rows, with_group_positions
 from tallyline.sources.landed import read_landed
-from tallyline.sources.sinks import read_lines_in_file_order, write_bucketed_tsv, write_tsv
+from tallyline.sources.sinks import read_lines_in_file_order, write_bucketed_tsv, write_table, write_tsv
 from tallyline.sources.workspace import checkpoint_root, fresh_folder
 
 # Relative error of the distinct-word sketch (HyperLogLog++).
@@ -39,6 +41,12 @@ def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
     return words(lines, line).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_file_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, n, first_line_no``: the files that hold each word, how often and where first."""
+    tokens = lines.select("file_name", "line_no", F.explode(split_fields("line", " ")).alias("word"))
+    return tokens.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
+
+
 def digit_bucket(word: Column | str = "word") -> Column:
     """0 for a word with exactly one ASCII digit, else 1."""
     w = F.col(word) if isinstance(word, str) else word
@@ -95,9 +103,9 @@ def frequent_words(lines: DataFrame, line: str = "line", share: float = FREQUENT
 # ---- files -----------------------------------------------------------------
 
 
-def write_word_count(counts: DataFrame, out_dir: str) -> None:
+def write_word_count(counts: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``word<TAB>n`` lines ordered by word (UTF-8 byte order)."""
-    write_tsv(counts, out_dir, ["word", "n"], order_by=[F.col("word")])
+    write_tsv(counts, out_dir, ["word", "n"], order_by=[F.col("word")], sources=sources)
 
 
 def read_word_count(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -105,17 +113,17 @@ def read_word_count(spark: SparkSession, counts_dir: str) -> DataFrame:
 
     Words may contain tabs, so the count is what follows the last tab.
     """
-    pattern = r"\A(.*)\t([+-]?[0-9]+)\z"
-    raw = spark.read.text(counts_dir)
+    pattern = r"(?s)\A(.*)\t([+-]?[0-9]+)\z"
+    raw = spark.read.text(counts_dir, lineSep="\n")
     return raw.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
     )
 
 
-def write_word_buckets(bucketed: DataFrame, out_dir: str) -> None:
+def write_word_buckets(bucketed: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write one sub-folder ``bucket=<k>`` per bucket, each ordered by word."""
-    write_bucketed_tsv(bucketed, out_dir, "bucket", ["word", "n"], [F.col("word")])
+    write_bucketed_tsv(bucketed, out_dir, "bucket", ["word", "n"], [F.col("word")], sources=sources)
 
 
 def read_word_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -125,7 +133,7 @@ def read_word_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
     bucket's files are read in file-name order.
     """
     lines = read_lines_in_file_order(spark, out_dir)
-    pattern = r"\A(.*)\t([+-]?[0-9]+)\z"
+    pattern = r"(?s)\A(.*)\t([+-]?[0-9]+)\z"
     parsed = lines.select(
         F.col("bucket").cast("int").alias("bucket"),
         "file_order",
@@ -161,8 +169,10 @@ def word_count_combined_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_frequency_buckets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts split into words seen once and words seen more often."""
-    return word_frequency_buckets(word_count_job(spark, tables_dir))
+    """Written word counts, split into words seen once and words seen more often."""
+    counts_dir = fresh_folder(spark, "word-count")
+    write_word_count(word_count_job(spark, tables_dir), counts_dir)
+    return word_frequency_buckets(read_word_count(spark, counts_dir))
 
 
 def word_frequency_bucket_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -176,6 +186,14 @@ def word_frequency_bucket_files_job(spark: SparkSession, tables_dir: str) -> Dat
     return word_frequency_bucket_files(spark, tables_dir, fresh_folder(spark, "word-frequency-buckets"))
 
 
+def word_file_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index, written as a table whose files are sorted by word, for quick lookups."""
+    out_dir = fresh_folder(spark, "word-file-index")
+    index = word_file_index(read_landed(spark, tables_dir, "text_lines"))
+    write_table(index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name"), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words."""
     return top_words(word_count_job(spark, tables_dir))

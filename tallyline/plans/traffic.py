@@ -15,7 +15,9 @@ costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import (
@@ -32,6 +34,7 @@ from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import quarantine, reject_counts
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_bucketed_tsv, write_tsv
+from tallyline.sources.workspace import fresh_folder
 
 MIN_FIELDS = 10
 TIME_FIELD = 0
@@ -120,6 +123,27 @@ def traffic_tiers(totals: DataFrame, bounds: tuple[int, ...] = TIER_BOUNDS) -> D
     return placed.select("bucket", "pos", "phone", "total", "up", "down")
 
 
+def tier_crossings(parsed: DataFrame, bounds: tuple[int, ...] = TIER_BOUNDS) -> DataFrame:
+    """``phone, bucket, reached_at, total``: when a phone's running total first reached each bound.
+
+    Running totals are built within each hour and then over a phone's hours, so
+    a busy phone's lines stay spread over tasks.
+    """
+    timed = kept(parsed).where("report_time is not null")
+    moments = timed.groupBy("phone", "hour", "report_time").agg(F.sum(F.col("up") + F.col("down")).alias("moved"))
+    hours = moments.groupBy("phone", "hour").agg(F.sum("moved").alias("moved"))
+    before = Window.partitionBy("phone").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("phone", "hour", F.coalesce(F.sum("moved").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("phone", "hour").orderBy("report_time")
+    running = moments.join(carried, ["phone", "hour"]).select(
+        "phone", "report_time", (F.col("carried") + F.sum("moved").over(within)).alias("total")
+    )
+    reached = F.array(*[F.struct(F.lit(i + 1).alias("bucket"), F.lit(b).cast("bigint").alias("bound")) for i, b in enumerate(bounds)])
+    crossed = running.select("*", F.inline(reached)).where("total >= bound")
+    first = crossed.groupBy("phone", "bucket").agg(F.min(F.struct("report_time", "total")).alias("first"))
+    return first.select("phone", "bucket", F.col("first.report_time").alias("reached_at"), "first.total")
+
+
 def tier_summary(totals: DataFrame, bounds: tuple[int, ...] = TIER_BOUNDS) -> DataFrame:
     """``bucket, phones, up, down, total`` per non-empty tier."""
     return (
@@ -180,9 +204,9 @@ def top_phones(totals: DataFrame, k: int = 20) -> DataFrame:
 # ---- files -----------------------------------------------------------------
 
 
-def write_traffic_totals(totals: DataFrame, out_dir: str) -> None:
+def write_traffic_totals(totals: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``phone, up, down, total`` lines ordered by phone."""
-    write_tsv(totals, out_dir, ["phone", "up", "down", "total"], order_by=[F.col("phone")])
+    write_tsv(totals, out_dir, ["phone", "up", "down", "total"], order_by=[F.col("phone")], sources=sources)
 
 
 def read_traffic_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
@@ -190,8 +214,8 @@ def read_traffic_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
     Phones may hold tabs, so the three numbers are taken from the end.
     """
-    pattern = r"\A(.*)\t([+-]?[0-9]+)\t([+-]?[0-9]+)\t([+-]?[0-9]+)\z"
-    raw = spark.read.text(totals_dir)
+    pattern = r"(?s)\A(.*)\t([+-]?[0-9]+)\t([+-]?[0-9]+)\t([+-]?[0-9]+)\z"
+    raw = spark.read.text(totals_dir, lineSep="\n")
     return raw.select(
         F.regexp_extract("value", pattern, 1).alias("phone"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("up"),
@@ -200,16 +224,16 @@ def read_traffic_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     )
 
 
-def write_sorted_by_total(totals: DataFrame, out_dir: str) -> None:
+def write_sorted_by_total(totals: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``phone, total, up, down`` lines in ascending total, then phone."""
-    write_tsv(totals, out_dir, ["phone", "total", "up", "down"], order_by=[F.col("total"), F.col("phone")])
+    write_tsv(totals, out_dir, ["phone", "total", "up", "down"], order_by=[F.col("total"), F.col("phone")], sources=sources)
 
 
-def write_tiers(totals: DataFrame, out_dir: str, bounds: tuple[int, ...] = TIER_BOUNDS) -> None:
+def write_tiers(totals: DataFrame, out_dir: str, sources: Sequence[str] = (), bounds: tuple[int, ...] = TIER_BOUNDS) -> None:
     """Write one folder per tier, each in ascending total, then phone."""
     tiered = totals.withColumn("bucket", tier("total", bounds))
     write_bucketed_tsv(tiered, out_dir, "bucket", ["phone", "total", "up", "down"],
-                       [F.col("total"), F.col("phone")])
+                       [F.col("total"), F.col("phone")], sources=sources)
 
 
 # ---- jobs over a folder of landed tables -----------------------------------
@@ -234,14 +258,26 @@ def traffic_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_rejects(_parsed(spark, tables_dir))
 
 
+def _written_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per phone, written to a fresh folder and read back."""
+    totals_dir = fresh_folder(spark, "traffic-totals")
+    write_traffic_totals(traffic_totals_job(spark, tables_dir), totals_dir)
+    return read_traffic_totals(spark, totals_dir)
+
+
 def traffic_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phones in ascending total traffic."""
-    return sorted_by_total(traffic_totals_job(spark, tables_dir))
+    """Phones in ascending total traffic, from written totals."""
+    return sorted_by_total(_written_totals(spark, tables_dir))
 
 
 def traffic_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phones in three usage tiers, each in ascending total."""
-    return traffic_tiers(traffic_totals_job(spark, tables_dir))
+    """Phones in three usage tiers, each in ascending total, from written totals."""
+    return traffic_tiers(_written_totals(spark, tables_dir))
+
+
+def traffic_tier_crossings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each phone first reached the second and the third usage tier."""
+    return tier_crossings(_parsed(spark, tables_dir))
 
 
 def traffic_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ step, so a province holding most views costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ from tallyline.functions.fields import (
     parse_track_time,
     split_fields,
     truncate_to_hour,
+    tsv_line,
 )
 from tallyline.operators.parsing import with_fields
 from tallyline.operators.quality import quarantine, reject_counts
 from tallyline.sources.landed import read_landed
-from tallyline.sources.sinks import write_bucketed_tsv
+from tallyline.sources.sinks import check_output_folder
 
 MIN_FIELDS = 24
 URL_FIELD = 1
@@ -134,9 +137,15 @@ def visitors_per_province(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def write_page_view_shards(shards: DataFrame, out_dir: str) -> None:
-    """Write ``province<TAB>pv`` lines, one folder per shard, by province id."""
-    write_bucketed_tsv(shards, out_dir, "bucket", ["province_id", "pv"], [F.col("province_id")])
+def write_page_view_shards(shards: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
+    """Write ``province<TAB>pv`` lines, exactly one file per shard, by province id.
+
+    There is one row per province, so a shard fits one task.
+    """
+    check_output_folder(shards.sparkSession, out_dir, sources)
+    placed = shards.repartitionById(SHARDS, "bucket").sortWithinPartitions("bucket", "province_id")
+    lines = placed.select("bucket", tsv_line("province_id", "pv").alias("value"))
+    lines.write.mode("overwrite").partitionBy("bucket").text(out_dir)
 
 
 # ---- jobs over a folder of landed tables -----------------------------------

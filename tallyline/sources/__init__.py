@@ -4,7 +4,6 @@ from tallyline.sources.landed import (
     LANDED_SCHEMA,
     LANDED_TABLES,
     base_name,
-    file_inventory,
     read_landed,
     read_landed_stream,
     read_text_files,
@@ -27,7 +26,6 @@ __all__ = [
     "base_name",
     "check_output_folder",
     "checkpoint_root",
-    "file_inventory",
     "fresh_folder",
     "read_landed",
     "read_landed_stream",

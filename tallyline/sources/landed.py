@@ -33,8 +33,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from ``tables_dir`` with its fixed schema."""
+    """Read landed table ``name`` from ``tables_dir`` with its fixed schema.
+
+    Where there is no ``<name>.parquet``, a folder ``<name>`` of raw text files
+    is read instead, so every job also runs on the files as they landed.
+    """
+    raw = posixpath.join(tables_dir.rstrip("/"), name)
+    if not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, raw):
+        return read_text_files(spark, raw, numbered=True)
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path(tables_dir, name))
 
 
@@ -54,7 +67,7 @@ def read_text_files(spark: SparkSession, paths: str | list[str], numbered: bool
     """
     if isinstance(paths, str):
         paths = [p for p in paths.split(",") if p]
-    raw = spark.read.text(paths).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
         F.struct(
@@ -81,18 +94,22 @@ def tag_by_file_name(file_name: Column | str, marker: str, if_found: str, otherw
     return F.when(base_name(file_name).contains(marker), F.lit(if_found)).otherwise(F.lit(otherwise))
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files under ``folder`` recursively: ``path, length, modified``.
+def arrival_hour(file_name: Column | str) -> Column:
+    """The UTC hour that a file is named for, from ``dt=<date>/hr=<hour>`` in its path, or null."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    found = F.regexp_extract(c, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2}/hr=[0-9]{2})(?:/|\z)", 1)
+    return F.try_to_timestamp(F.nullif(found, F.lit("")), F.lit("yyyy-MM-dd/'hr='HH"))
+
 
-    File contents are not read: the binary-file source only fetches bytes
-    when the ``content`` column is selected.  Empty files are not listed.
+def arrival_ranges(lines: DataFrame, count: int) -> list[tuple[str, str]]:
+    """At most ``count`` ranges of file names that together hold all files, in order.
+
+    Landed files sort by name in arrival order.  The names are split by a
+    parallel range partitioning; only each range's ends come to the driver.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "length", F.col("modificationTime").alias("modified"))
-    )
+    files = lines.select("file_name").distinct().repartitionByRange(count, "file_name")
+    ends = files.groupBy(F.spark_partition_id().alias("part")).agg(F.min("file_name").alias("low"), F.max("file_name").alias("high"))
+    return sorted((r.low, r.high) for r in ends.collect())
 
 
 def read_landed_stream(spark: SparkSession, tables_dir: str, name: str,

@@ -4,12 +4,14 @@ Output is plain text with one record per line, fields joined by TAB, no
 header, quoting or escaping, and ``null`` for a missing value.  Ordered
 outputs are written from a global sort, so the part files of a folder, read
 in file-name order, list the records in order.  A job replaces an existing
-output folder but refuses a folder that holds any of its own input files,
-since overwriting would delete the input before it is read.
+output folder but refuses one that shares files with the ``sources`` it is
+given: the tables and folders that the rows come from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +32,27 @@ def _sorted(df: DataFrame, order_by: list[ColumnOrName]) -> DataFrame:
     return df.withColumn(_SPREAD, F.monotonically_increasing_id()).orderBy(*order_by, F.col(_SPREAD))
 
 
-def _qualified(df: DataFrame, path: str) -> str:
-    """``path`` with the default file system's scheme and authority filled in."""
-    sc = df.sparkSession.sparkContext
+def _parts(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The file system and the decoded folder names of ``path``."""
+    sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    return _normalize(fs.makeQualified(hpath).toString())
-
+    full = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hpath).toUri()
+    names = [n for n in full.getPath().split("/") if n]
+    return (f"{full.getScheme()}://{full.getAuthority() or ''}", *names)
 
-def _normalize(uri: str) -> str:
-    if uri.startswith("file:"):
-        return "file:/" + uri[len("file:"):].lstrip("/")
-    return uri.rstrip("/")
 
+def check_output_folder(spark: SparkSession, out_dir: str, sources: Sequence[str]) -> None:
+    """Raise ``ValueError`` when ``out_dir`` is, holds or lies in one of ``sources``.
 
-def check_output_folder(df: DataFrame, out_dir: str) -> None:
-    """Raise ``ValueError`` when ``out_dir`` is or holds an input of ``df``."""
-    out = _qualified(df, out_dir).rstrip("/")
-    for source in df.inputFiles():
-        src = _normalize(source)
-        if src == out or src.startswith(out + "/"):
-            raise ValueError(f"refusing to overwrite {out_dir}: it holds input file {source}")
+    Only paths are compared, so the check costs nothing however many files the
+    sources have, and it holds for rows that were checkpointed since.
+    """
+    out = _parts(spark, out_dir)
+    for source in sources:
+        held = _parts(spark, source)
+        shared = min(len(out), len(held))
+        if out[:shared] == held[:shared]:
+            raise ValueError(f"refusing to overwrite {out_dir}: it shares files with the input {source}")
 
 
 def write_tsv(
@@ -58,6 +60,7 @@ def write_tsv(
     out_dir: str,
     columns: list[ColumnOrName],
     order_by: list[ColumnOrName] | None = None,
+    sources: Sequence[str] = (),
 ) -> None:
     """Write ``columns`` as TAB-joined lines, replacing ``out_dir``.
 
@@ -65,15 +68,15 @@ def write_tsv(
     sort), so part files in name order hold the lines in that order; rows
     equal on ``order_by`` come in no particular order.
     """
-    check_output_folder(df, out_dir)
+    check_output_folder(df.sparkSession, out_dir, sources)
     ordered = _sorted(df, order_by) if order_by else df
     ordered.select(tsv_line(*columns).alias("value")).write.mode("overwrite").text(out_dir)
 
 
 def write_lines(df: DataFrame, out_dir: str, line: ColumnOrName = "line",
-                order_by: list[ColumnOrName] | None = None) -> None:
+                order_by: list[ColumnOrName] | None = None, sources: Sequence[str] = ()) -> None:
     """Write one ready-made text column as lines, replacing ``out_dir``."""
-    check_output_folder(df, out_dir)
+    check_output_folder(df.sparkSession, out_dir, sources)
     ordered = _sorted(df, order_by) if order_by else df
     col = F.col(line) if isinstance(line, str) else line
     ordered.select(col.alias("value")).write.mode("overwrite").text(out_dir)
@@ -85,6 +88,7 @@ def write_bucketed_tsv(
     bucket: str,
     columns: list[ColumnOrName],
     order_by: list[ColumnOrName],
+    sources: Sequence[str] = (),
 ) -> None:
     """Write one sub-folder ``<bucket>=<k>`` per non-empty bucket.
 
@@ -92,7 +96,7 @@ def write_bucketed_tsv(
     files of each bucket, in file-name order, hold its lines in order.  The
     bucket count does not limit parallelism: a large bucket spans many files.
     """
-    check_output_folder(df, out_dir)
+    check_output_folder(df.sparkSession, out_dir, sources)
     (
         _sorted(df, [F.col(bucket), *order_by])
         .select(F.col(bucket), tsv_line(*columns).alias("value"))
@@ -102,13 +106,14 @@ def write_bucketed_tsv(
     )
 
 
-def write_table(df: DataFrame, out_dir: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, out_dir: str, partition_by: list[str] | None = None,
+                sources: Sequence[str] = ()) -> None:
     """Write ``df`` as a parquet table, replacing ``out_dir``.
 
     Used for typed logs and quarantines, which keep their column types.
     ``partition_by`` names columns that become ``name=value`` sub-folders.
     """
-    check_output_folder(df, out_dir)
+    check_output_folder(df.sparkSession, out_dir, sources)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -123,7 +128,7 @@ def read_lines_in_file_order(spark: SparkSession, out_dir: str) -> DataFrame:
     offset of the file split, then by line within that split.  Sorting on it
     reproduces the order of reading the files one after another.
     """
-    raw = spark.read.text(out_dir)
+    raw = spark.read.text(out_dir, lineSep="\n")
     return raw.select(
         "*",
         F.struct(

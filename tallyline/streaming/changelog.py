@@ -86,8 +86,8 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: st
         return spark.createDataFrame([], schema)
     raw = spark.read.parquet(table_dir)
     values = [c for c in raw.columns if c not in keys and c != BATCH]
-    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__tl_v"))
-    return latest.select(*keys, "__tl_v.*")
+    # One aggregate for each number keeps this a hash aggregate, without sorting.
+    return raw.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
 
 
 def appended_rows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

@@ -10,11 +10,12 @@ Per-key totals use Spark's stateful streaming aggregation in ``update`` mode
 (state in the checkpoint folder) and the changelog table of
 ``tallyline.streaming.changelog``.  Hourly totals bound their state with an
 event-time watermark on the hour itself: an hour's state is dropped once the
-newest hour seen is more than the allowed lateness past it, and Spark
-discards a row older than the watermark of the micro-batch before.  With the
-default of 48 hours a line is never dropped as long as it arrives at most
-48 hours after its own time.  Lines with no readable time have a null hour,
-are never late, and keep one state row per key.
+newest hour seen is more than the allowed lateness past it, and Spark discards
+a row at or below the watermark of the micro-batch before.  A line's hour
+starts up to an hour before its own time, so the default keeps every line that
+arrives at most 48 hours late.  Lines with no readable time, and lines dated
+more than a week after the hour that their file is named for, don't move the
+watermark; they are never late and keep their state.
 """
 
 from __future__ import annotations
@@ -27,16 +28,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.fields import truncate_to_hour
 from tallyline.plans import text, traffic, weblog
-from tallyline.sources.landed import read_landed_stream
+from tallyline.sources.landed import arrival_hour, arrival_ranges, read_landed, read_landed_stream
 from tallyline.sources.workspace import fresh_folder
 from tallyline.streaming.changelog import appended_rows, latest_rows, write_appends, write_updates
 
-# Lateness a line may have and still count in its hour.
-KEEP_LATE = "48 hours"
+# Distance of the watermark that keeps lines up to 48 hours late: one hour more,
+# as a line counts from the start of its hour.
+KEEP_LATE = "49 hours"
 
-# Lateness beyond which the late-dropping variant discards a line.
+# Distance of the watermark behind which the late-dropping variant discards a line.
 DROP_LATE = "1 hour"
 
+# A file holds lines of some days from the hour it is named for.  Later dates are wrong.
+LONGEST_FILE = "INTERVAL 7 DAYS"
+
+# Runs in which the late-dropping job takes up the landed files.
+ARRIVALS = 6
+
 
 def _await(queries: list[StreamingQuery]) -> None:
     for q in queries:
@@ -142,23 +150,28 @@ def start_hourly(
     ``hour`` is the start of each row's UTC hour (null when the row has no
     time).  It carries a watermark of ``lateness``: rows older than the
     watermark are dropped and an hour's state is released once the watermark
-    passes it.  Rows with a null hour are never late; they share one state
-    row per key.
+    passes it.  Rows without an hour, and rows dated long after their file's
+    hour, stay outside the watermark (``ahead``).
     """
     aggs = [expr.alias(name) for name, expr in measures.items()]
+    ahead = F.coalesce(F.col("hour") > arrival_hour("file_name") + F.expr(LONGEST_FILE), F.lit(False))
     hourly = (
         events.withColumn("hour", hour)
-        .withWatermark("hour", lateness)
-        .groupBy(*keys, "hour")
+        .withColumn("ahead", ahead)
+        .withColumn("__tl_on_time", F.when(~F.col("ahead"), F.col("hour")))
+        .withWatermark("__tl_on_time", lateness)
+        .groupBy(*keys, "hour", "ahead", "__tl_on_time")
         .agg(*aggs)
-        .select(*keys, "hour", *measures)
+        .select(*keys, "hour", "ahead", *measures)
     )
     return [write_updates(hourly, table_dir, checkpoint_dir, trigger)]
 
 
 def hourly_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Current rows of an hourly table written by :func:`start_hourly`."""
-    return latest_rows(spark, table_dir, [*keys, "hour"], schema)
+    latest = latest_rows(spark, table_dir, [*keys, "hour", "ahead"], f"{schema}, ahead boolean")
+    measures = [c for c in latest.columns if c not in (*keys, "hour", "ahead")]
+    return latest.groupBy(*keys, "hour").agg(*[F.sum(m).alias(m) for m in measures])
 
 
 _TRAFFIC_HOURLY = "phone string, hour timestamp, lines bigint, up bigint, down bigint, total bigint"
@@ -234,10 +247,17 @@ def traffic_hourly_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def traffic_hourly_late_drop_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``traffic_log`` through hourly totals that drop very late lines."""
+    """Stream ``traffic_log`` through hourly totals that drop very late lines.
+
+    The landed files are taken up in order of arrival, by one run of the
+    stream after another, as a scheduled job would.
+    """
     run = fresh_folder(spark, "traffic-hourly-late-drop-stream")
-    lines = read_landed_stream(spark, tables_dir, "traffic_log")
-    _await(start_traffic_hourly(lines, f"{run}/table", f"{run}/checkpoint", DROP_LATE))
+    lines = read_landed(spark, tables_dir, "traffic_log")
+    for low, high in arrival_ranges(lines, ARRIVALS):
+        lines.where(F.col("file_name").between(low, high)).write.mode("append").parquet(f"{run}/landed/traffic_log.parquet")
+        arrived = read_landed_stream(spark, f"{run}/landed", "traffic_log")
+        _await(start_traffic_hourly(arrived, f"{run}/table", f"{run}/checkpoint", DROP_LATE))
     return traffic_hourly(spark, f"{run}/table")
 
 

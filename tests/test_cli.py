@@ -39,7 +39,7 @@ def test_bucketed_and_table_jobs(spark, sf001, scratch):
 
 def test_strict_people_sort_fails_on_malformed_lines(spark, sf001, scratch):
     assert people.people_parse_errors_job(spark, sf001).count() > 0
-    with pytest.raises(Exception, match="malformed line"):
+    with pytest.raises(Exception, match="malformed lines"):
         main(["people_sorted", sf001, os.path.join(scratch, "p"), "--strict"], spark=spark)
     main(["people_sorted", sf001, os.path.join(scratch, "p")], spark=spark)
     assert len(_lines(os.path.join(scratch, "p"))) == people.people_sorted_job(spark, sf001).count()
@@ -71,3 +71,21 @@ def test_report_jobs_write_parquet_tables(spark, sf001, scratch):
     out = os.path.join(scratch, "rejects")
     main(["rejects_per_file", sf001, out], spark=spark)
     assert spark.read.parquet(out).count() == landing.rejects_per_file_job(spark, sf001).count()
+
+
+def test_jobs_run_on_raw_text_files(spark, scratch):
+    folder = os.path.join(scratch, "tables", "text_lines", "dt=2026-03-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as file:
+        file.write("a b\n\na\n")
+    main(["word_count", os.path.join(scratch, "tables"), os.path.join(scratch, "out")], spark=spark)
+    assert sorted(_lines(os.path.join(scratch, "out"))) == ["\t1", "a\t2", "b\t1"]
+
+
+def test_strict_joins_fail_and_other_jobs_refuse_the_flag(spark, sf001, scratch):
+    with pytest.raises(ValueError, match="malformed lines, the first at hr/"):
+        main(["left_join", sf001, os.path.join(scratch, "j"), "--strict"], spark=spark)
+    with pytest.raises(SystemExit):
+        main(["word_count", sf001, os.path.join(scratch, "w"), "--strict"], spark=spark)
+    with pytest.raises(ValueError, match="refusing"):
+        main(["salary_groups", sf001, sf001], spark=spark)

@@ -38,12 +38,6 @@ def test_split_on_space_keeps_tabs_and_other_spaces_in_words(spark):
     assert got == [["b", "a", "", "b"], [], ["x\ty\u00a0z\u3000w"]]
 
 
-def test_split_with_limit_keeps_leading_fields_exact(spark):
-    line = "\t".join(str(i) for i in range(30))
-    got = _eval(spark, [line], lambda c: split_fields(c, "\t", 25))[0]
-    assert len(got) == 25 and got[:24] == [str(i) for i in range(24)]
-
-
 def test_split_rejects_multi_character_separator():
     with pytest.raises(ValueError):
         split_fields(F.col("v"), "ab")

@@ -51,11 +51,3 @@ def test_split_and_checks_match_python(spark, values):
         assert row["i32"] == fits(value, 32)
         assert row["i64"] == fits(value, 64)
         assert row["shard"] == key_hash(value, 3)
-
-
-def test_split_limit_keeps_minimum_width_exact(spark):
-    lines = ["\t".join("x" * (i % 3) for i in range(n)) for n in range(0, 40)]
-    df = spark.createDataFrame([(v,) for v in lines], "v string")
-    rows = df.select(F.size(split_fields("v")).alias("full"), F.size(split_fields("v", "\t", 25)).alias("cut")).collect()
-    for row in rows:
-        assert (row["full"] >= 24) == (row["cut"] >= 24)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyline.plans import text, traffic, weblog
@@ -106,3 +108,44 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf001, scratch):
     lines = read_landed(spark, sf001, "text_lines")
     lines.repartition(3).write.parquet(os.path.join(scratch, "text_lines.parquet"))
     assert_rows(streams.word_count_stream_job(spark, scratch), rows_of(text.word_count(lines)))
+
+
+def test_hourly_stream_keeps_lines_up_to_48_hours_late_and_ignores_future_dates(spark, scratch):
+    half = 1_800_000
+    base = 1_772_323_200_000  # 2026-03-01 00:00 UTC
+    times = [
+        [120, 121, 5000],  # at 12:00 and 12:30 on the third day, and a line dated months ahead
+        [144],
+        [146],
+        [146 - 95, 146 - 96, 5000],  # 47.5 and 48 hours late
+        [148],
+        [148 - 95],
+    ]
+    lines = [[_traffic_line(base + t * half, "p", 1) for t in batch] for batch in times]
+    for i, batch in enumerate(lines):
+        arrived = max(t for t in times[i] if t < 5000) if i not in (3, 5) else 148
+        name = f"traffic/dt=2026-03-{1 + arrived // 48:02d}/hr={arrived % 48 // 2:02d}/f{i}.log"
+        rows = [(name, j + 1, line) for j, line in enumerate(batch)]
+        spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/chunk={i:03d}")
+        for q in streams.start_traffic_hourly(_stream(spark, f"{scratch}/landing"), f"{scratch}/table", f"{scratch}/ckpt"):
+            q.awaitTermination()
+    got = streams.traffic_hourly(spark, f"{scratch}/table")
+    assert got.agg({"lines": "sum"}).first()[0] == sum(map(len, times))
+    assert got.count() == len({t // 2 for batch in times for t in batch})
+
+
+def test_late_drop_job_drops_exactly_the_late_lines(spark, sf001):
+    from tallyline.plans import traffic
+    from tallyline.sources.landed import arrival_hour, arrival_ranges, read_landed
+
+    lines = read_landed(spark, sf001, "traffic_log")
+    on_time = F.when(F.col("hour") <= arrival_hour("file_name") + F.expr(streams.LONGEST_FILE), F.col("hour"))
+    kept = traffic.kept(traffic.parse_traffic_log(lines)).select("file_name", on_time.alias("hour")).toPandas()
+    newest, expected = None, 0
+    for low, high in arrival_ranges(lines, streams.ARRIVALS):
+        part = kept[(kept.file_name >= low) & (kept.file_name <= high)]
+        late = False if newest is None else part.hour <= newest - pd.Timedelta(streams.DROP_LATE)
+        expected += len(part) - int(np.sum(late))
+        newest = max(x for x in (newest, part.hour.max()) if x is not None)
+    got = streams.traffic_hourly_late_drop_stream_job(spark, sf001).agg({"lines": "sum"}).first()[0]
+    assert got == expected < len(kept)
