@@ -5,9 +5,9 @@ count in the text times the dampened rarity of its words in the corpus, so that
 similarities stay close to those of plain sets.  Improved consistent
 weighted sampling (Ioffe, 2010) draws samples that two texts share with a
 probability equal to their weighted Jaccard similarity.  Bands of samples form
-buckets.  Each bucket compares its members with the member that shares most
-buckets with others, by the exact similarity, so the work grows with the
-number of texts and not with its square.
+buckets.  Each bucket compares its members with a few centres, the members that
+share most buckets with others, by the exact similarity, so the work grows with
+the number of texts and not with its square.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from tallyline.sources.workspace import checkpoint_root
 WIDTH = 5
 RARITY_SHARE = np.float32(0.25)
 BANDS, ROWS = 12, 4
+#: Members of a bucket that all the others are compared with.
+CENTRES = 4
 BLOCK = 1 << 14
 MEMBERS_PER_COPY = 1000
 
@@ -151,12 +153,17 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: object, threshold
 
 
 def _pairs_to_compare(members: DataFrame) -> DataFrame:
-    """Each bucket's members paired with its most connected member; pairs are distinct."""
+    """Each bucket's members paired with its centres; pairs are distinct.
+
+    The members are dealt into ``CENTRES`` parts by a hash, and the most
+    connected one of each part is a centre.
+    """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, "bucket").checkpoint()
     reach = shared.groupBy("key").agg(F.sum("n").alias("reach"))
-    ranked = shared.join(reach, "key").select("bucket", "key", F.struct("reach", "key").alias("rank"))
-    centres = ranked.groupBy("bucket").agg(F.max("rank").getField("key").alias("b"))
+    part = F.pmod(F.xxhash64("key"), F.lit(CENTRES)).alias("part")
+    ranked = shared.join(reach, "key").select("bucket", "key", part, F.struct("reach", "key").alias("rank"))
+    centres = ranked.groupBy("bucket", "part").agg(F.max("rank").getField("key").alias("b")).drop("part")
     return ranked.join(centres, "bucket").where("key != b").select(F.col("key").alias("a"), "b").distinct()
 
 
@@ -187,7 +194,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     pairs = _pairs_to_compare(members).checkpoint()
     # The text of a key is taken from one document, the one with the smallest id.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = signed.join(ends, "key").groupBy("key").agg(F.min("id").alias("id")).alias("chosen")
+    chosen = signed.groupBy("key").agg(F.min("id").alias("id")).join(ends, "key").alias("chosen")
     texts = source.alias("source").join(
         chosen, F.col("source.id").eqNullSafe(F.col("chosen.id")) & (F.col("source.key") == F.col("chosen.key"))
     ).select("source.key", "source.text")
@@ -196,7 +203,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     labelled = signed.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.select("id", "key", F.coalesce("root", "key").alias("root"))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
-    classes = labelled.where("root is not null").groupBy("root").agg(first)
+    # Kept apart from the join below, so that Spark can split a class with very many documents.
+    classes = labelled.where("root is not null").groupBy("root").agg(first, F.count("*").alias("n")).where("n > 1").checkpoint()
     alone = F.col("first").isNull()
     return labelled.join(classes, "root", "left").select(
         F.col("id").alias(id),
