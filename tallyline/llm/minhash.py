@@ -136,7 +136,8 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: object, threshold
 
     A ``b`` with many partners is copied, so its pairs spread over several tasks.
     """
-    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).cast("int").alias("copies"))
+    # Written apart from the joins below, so that Spark can split a centre's many pairs.
+    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS_PER_COPY).cast("int").alias("copies")).checkpoint()
     right = texts.join(copies, texts["key"] == copies["b"]).select(
         "b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("text").alias("right")
     )

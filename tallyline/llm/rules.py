@@ -123,6 +123,16 @@ class _Cells:
                 good, bad = good + g, bad + b
         return good, bad
 
+    def by_interval(self, box: dict[int, tuple[int, int]], sizes: list[int]) -> list[list[tuple[int, int]]]:
+        """Texts of both classes inside the box, for each measure's intervals; none set aside."""
+        found = [[(0, 0)] * size for size in sizes]
+        for cell, aside, g, b in self.rows:
+            if not aside and all(low <= cell[m] < high for m, (low, high) in box.items()):
+                for m, k in enumerate(cell):
+                    good, bad = found[m][k]
+                    found[m][k] = (good + g, bad + b)
+        return found
+
     def without(self, box: dict[int, tuple[int, int]]) -> _Cells:
         return _Cells([r for r in self.rows if not all(low <= r[0][m] < high for m, (low, high) in box.items())])
 
@@ -136,12 +146,14 @@ def _grow(cells: _Cells, kept: bool, sizes: list[int]) -> dict[int, tuple[int, i
     """Add the threshold that gains most information, until none helps."""
     box: dict[int, tuple[int, int]] = {}
     for _ in range(MAX_CONDITIONS):
-        now = _precision(cells.covered(box, False), kept)
+        found = cells.by_interval(box, sizes)
+        total = lambda part: (sum(g for g, _ in part), sum(b for _, b in part))
+        now = _precision(total(found[0]), kept)
         best, choice = 0.0, None
         for m, size in enumerate(sizes):
             low, high = box.get(m, (0, size))
             for option in [(low, cut) for cut in range(low + 1, high)] + [(cut, high) for cut in range(low + 1, high)]:
-                counts = cells.covered({**box, m: option}, False)
+                counts = total(found[m][slice(*option)])
                 wanted = counts[0] if kept else counts[1]
                 gain = wanted * (_precision(counts, kept) - now)
                 if gain > best:

@@ -34,7 +34,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False,
         strategy=zstandard.STRATEGY_LAZY2, min_match=5, window_log=16, hash_log=16, chain_log=16, search_log=6, target_length=16,
-    )
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
