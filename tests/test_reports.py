@@ -78,3 +78,43 @@ def test_merge_never_sums_rejected_lines(spark, scratch):
     good = ["1772323200000\tp\t\t\t\t\t\t\t1\t2\t200"]
     incremental.merge_traffic_totals(f"{scratch}/totals", landed(spark, short + bad + good))
     assert_rows(incremental.merged_traffic_totals(spark, f"{scratch}/totals"), [("p", 1, 2, 3)])
+
+
+def test_page_views_per_url_hour_and_line_width(spark):
+    lines = landed(
+        spark,
+        [
+            _view("v", "s", "/a", "2026-03-01 10:59:59"),
+            _view("v", "s", "/a ", "2026-03-01 11:00:00"),
+            _view("v", "s", "/a", "soon"),
+            _view("v", "s", " ", "2026-03-01 11:00:00"),
+            "x\ty",
+            "",
+        ],
+    )
+    parsed = weblog.parse_pv_log(lines)
+    assert_rows(weblog.url_page_views(parsed), [("/a", 2), ("/a ", 1)])
+    hours = [("7", datetime(2026, 3, 1, 10), 1), ("7", datetime(2026, 3, 1, 11), 1), ("7", None, 1)]
+    assert_rows(weblog.province_hourly_page_views(parsed), hours)
+    assert_rows(weblog.field_count_profile(lines), [(26, 4), (2, 1), (1, 1)])
+
+
+def test_traffic_per_host_and_hour(spark):
+    def line(time: str, phone: str, host: str, up: str, down: str) -> str:
+        return "\t".join([time, phone, "mac", "ip", host, "", "1", "1", up, down, "200"])
+
+    base = 1_772_323_200_000
+    lines = landed(
+        spark,
+        [
+            line(str(base), "p", "h", "1", "2"),
+            line(str(base + 3_599_999), "p", "", "+10", "-3"),
+            line(str(base + 3_600_000), "p", "h", "100", "0"),
+            line("late", "p", "h", "5", "5"),
+            line(str(base), "p", "h", "1.5", "2"),
+        ],
+    )
+    parsed = traffic.parse_traffic_log(lines)
+    assert {r.host: (r.up, r.down) for r in traffic.host_totals(parsed).collect()} == {"h": (106, 7), "": (10, -3)}
+    got = {r.hour and r.hour.hour: (r.up, r.down) for r in traffic.hourly_totals(parsed).collect()}
+    assert got == {0: (11, -1), 1: (100, 0), None: (5, 5)}
