@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyline.llm.components import connected_components
 from tallyline.llm.frequencies import buckets, inverse_frequencies
-from tallyline.llm.texts import slices, word_hashes
+from tallyline.llm.texts import mixed, slices, word_hashes
 from tallyline.sources.workspace import checkpoint_root
 
 WIDTH = 5
@@ -32,12 +32,6 @@ BLOCK = 1 << 14
 MEMBERS_PER_COPY = 1000
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Well-spread 64-bit values, one for each distinct input."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
 def shingles(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text, their weights, and the offsets of each text's shingles.
 
@@ -51,7 +45,7 @@ def shingles(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(lengths)), lengths)
     at = np.arange(len(hashes)) - offsets[:-1][owner] + begins[:-1][owner]
     word, rare = np.zeros(begins[-1] + WIDTH, np.uint64), np.zeros(begins[-1] + WIDTH, np.float32)
-    word[at] = _mixed(hashes)
+    word[at] = mixed(hashes)
     rare[at] = rarity[buckets(hashes)]
     n = begins[-1]
     ids, weight = np.zeros(n, np.uint64), np.zeros(n, np.float32)
@@ -62,7 +56,7 @@ def shingles(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(lengths)), padded)[whole].astype(np.int64)
     ids, weight = ids[whole], 1 + RARITY_SHARE * weight[whole] / WIDTH
     # Equal shingles of one text are put together; texts stay in order.
-    order = np.argsort(ids ^ _mixed(owner.astype(np.uint64) + np.uint64(1)), kind="stable")
+    order = np.argsort(ids ^ mixed(owner.astype(np.uint64) + np.uint64(1)), kind="stable")
     new = np.ones(len(order), bool)
     new[1:] = (ids[order[1:]] != ids[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
     groups = np.flatnonzero(new)
@@ -84,8 +78,8 @@ def samples(ids: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: in
     for turn in range(count):
         for start in range(0, len(ids), BLOCK):
             part = slice(start, start + BLOCK)
-            one = _mixed(ids[part] + turns[turn])
-            two = _mixed(one + np.uint64(1))
+            one = mixed(ids[part] + turns[turn])
+            two = mixed(one + np.uint64(1))
             # Gamma(2, 1) variates r and c from two uniform variates each, and a uniform shift.
             r = -np.log((((one >> np.uint64(40)).astype(np.float32) + 0.5) * scale) * ((((one >> np.uint64(16)) & mantissa).astype(np.float32) + 0.5) * scale))
             c = -np.log((((two >> np.uint64(40)).astype(np.float32) + 0.5) * scale) * ((((two >> np.uint64(16)) & mantissa).astype(np.float32) + 0.5) * scale))
@@ -95,7 +89,7 @@ def samples(ids: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: in
             level[part] = steps
         least = np.minimum.reduceat(value, offsets[:-1])
         chosen = np.flatnonzero(value == least[owner])[::-1]
-        drawn[owner[chosen], turn] = _mixed(ids[chosen] + level[chosen].astype(np.int64).astype(np.uint64))
+        drawn[owner[chosen], turn] = mixed(ids[chosen] + level[chosen].astype(np.int64).astype(np.uint64))
     return drawn
 
 
@@ -108,7 +102,7 @@ def band_keys(texts: pa.Array, rarity: np.ndarray) -> list[list[int] | None]:
         drawn = samples(ids, weights, np.append(offsets[:-1][filled], offsets[-1]), BANDS * ROWS)
         folded = np.tile(np.arange(BANDS, dtype=np.uint64), (len(filled), 1))
         for row in range(ROWS):
-            folded = _mixed(folded * np.uint64(3) + drawn[:, row::ROWS])
+            folded = mixed(folded * np.uint64(3) + drawn[:, row::ROWS])
         for i, k in zip(filled.tolist(), folded.view(np.int64).tolist(), strict=True):
             keys[i] = k
     return keys
