@@ -49,6 +49,12 @@ def _surroundings(texts: list[bytes]) -> Counter:
     return Counter({word: len(places) for word, places in found.items()})
 
 
+def _words_from(data: bytes, start: int, size: int, text_start: int) -> list[bytes]:
+    """Words that begin in a window; those in its overlap or cut at its start belong to its neighbours."""
+    cut = start > text_start and LETTERS.match(data, start - 1, start) is not None
+    return [m.group() for m in LETTERS.finditer(data, start, start + size) if m.start() < start + WINDOW and not (cut and m.start() == start)]
+
+
 def _joined(ranked: list[bytes], limit: int) -> bytes:
     """Words with spaces between, the highest ranked last, where references to them are shortest."""
     content = b""
@@ -114,12 +120,7 @@ class _Scorer:
         telling = np.flatnonzero(self.saved(data, starts, sizes) > 0)
         if not len(telling):
             return best
-        found = [LETTERS.findall(data[starts[i] : starts[i] + sizes[i]]) for i in telling]
-        # Windows overlap, so a word at their seam is taken from the earlier one only.
-        found = [
-            [w for k, w in enumerate(ws) if k or i == 0 or telling[i - 1] != telling[i] - 1 or owner[telling[i]] != owner[telling[i - 1]]]
-            for i, ws in enumerate(found)
-        ]
+        found = [_words_from(data, int(starts[i]), int(sizes[i]), int(offsets[owner[i]])) for i in telling]
         gains = np.array(self.word_gains([b" " + w for ws in found for w in ws]))
         place = np.repeat(owner[telling], [len(ws) for ws in found])
         order = np.lexsort((-gains, place))
