@@ -64,7 +64,7 @@ def importance_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without runs of three or more lines that an earlier document holds."""
+    """Documents without runs of three or more lines, or of 50 or more words, that an earlier document holds."""
     return lines.remove_repeated_runs(documents(spark, tables_dir))
 
 

@@ -5,6 +5,7 @@ window of consecutive lines selects its smallest hash, so equal runs always
 select equal fingerprints.  Windows whose fingerprint occurs once in the corpus
 are dropped at once.  The others are extended to their whole window both ways
 and matched with its first occurrence; overlapping matches form longer runs.
+One or two lines with many words count as a run too.
 Everything is DataFrame operations.
 """
 
@@ -15,23 +16,45 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tallyline.llm.columns import let, places
 
 MIN_RUN = 3
+#: Words from which a shorter run counts as well.
+MIN_WORDS = 50
 
 
-def _windows(text: Column, size: int) -> Column:
-    """For each window of lines: its fingerprint, the hash of all its lines, and where it starts."""
+def _windows(text: Column, size: int, min_words: int) -> Column:
+    """For each window of lines: its fingerprint, the hash of all its lines, where it starts and its number of lines.
 
-    def selected(hashes: Column) -> Column:
-        def window(i: Column) -> Column:
-            inside = [F.get(hashes, i + k) for k in range(size)]
-            return F.struct(F.array_min(F.array(*inside)).alias("mark"), F.xxhash64(*inside).alias("content"), i.alias("start"))
+    Windows are ``size`` lines long, or shorter if they have ``min_words`` words.
+    """
+
+    def selected(lines: Column) -> Column:
+        def windows(length: int) -> Column:
+            def window(i: Column) -> Column:
+                inside = [F.get(lines, i + k) for k in range(length)]
+                hashes = [line["hash"] for line in inside]
+                n_words = sum((line["n_words"] for line in inside[1:]), inside[0]["n_words"])
+                return F.struct(
+                    F.array_min(F.array(*hashes)).alias("mark"),
+                    F.xxhash64(*hashes).alias("content"),
+                    i.alias("start"),
+                    F.lit(length).alias("length"),
+                    n_words.alias("n_words"),
+                )
+
+            found = F.transform(places(0, F.size(lines) - length), window)
+            return found if length == size else F.filter(found, lambda w: w["n_words"] >= min_words)
+
+        return F.concat(*[windows(length) for length in range(1, size + 1)])
 
-        return F.transform(places(0, F.size(hashes) - size), window)
+    def line_facts(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("n_words"))
 
-    return let(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), selected)
+    return let(F.transform(F.split(text, "\n"), line_facts), selected)
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without lines in runs of at least ``min_run`` lines that occurred before.
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
+    """``docs`` without lines in runs that occurred before and have ``min_run`` lines or ``min_words`` words.
 
     Texts are split at newlines; lines are compared as they are.  Occurrences
     are ordered by ``id`` (nulls first), a hash of the text, and line number,
@@ -40,8 +63,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, id: str = "doc
     whose lines all go becomes empty; null texts stay null.
     """
     keyed = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).cast("string").alias("text"))
-    windows = keyed.select("id", "version", F.explode(_windows(F.col("text"), min_run)).alias("w")).select(
-        F.struct("id", "version", F.col("w.start").alias("start")).alias("place"), "w.mark", "w.content"
+    windows = keyed.select("id", "version", F.explode(_windows(F.col("text"), min_run, min_words)).alias("w")).select(
+        F.struct("id", "version", F.col("w.start").alias("start")).alias("place"), "w.length", "w.mark", "w.content"
     )
     marks = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     matched = windows.join(marks, "mark")
@@ -49,14 +72,14 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, id: str = "doc
     first = matched.groupBy("mark", "content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     later = matched.join(first, ["mark", "content"]).where("place > first")
     gone = later.groupBy(F.col("place.id").alias("gone_id"), F.col("place.version").alias("gone_version")).agg(
-        F.collect_set("place.start").alias("starts")
+        F.collect_set(F.struct("place.start", "length")).alias("runs")
     )
 
     def remaining(lines: Column) -> Column:
-        removed = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (min_run - 1))))
+        removed = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1)))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
     same = docs[id].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text]) == gone["gone_version"])
-    cut = F.when(F.col("starts").isNull(), docs[text]).otherwise(let(F.split(docs[text], "\n"), remaining))
+    cut = F.when(F.col("runs").isNull(), docs[text]).otherwise(let(F.split(docs[text], "\n"), remaining))
     return docs.join(gone, same, "left").select(*[cut.alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])

@@ -50,3 +50,19 @@ def test_equal_rows_and_null_ids(spark):
     got = sorted((r.doc_id or 0, r.text) for r in lines.remove_repeated_runs(docs).collect())
     assert got == [(0, text), (1, ""), (1, ""), (2, "d")]
     assert lines.remove_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_one_or_two_long_lines_count_as_a_run(spark):
+    long = " ".join(f"word{k}" for k in range(60))
+    half, other = " ".join(f"left{k}" for k in range(30)), " ".join(f"right{k}" for k in range(30))
+    many = [f"own {k}" for k in range(6)]
+    rows = [
+        (1, f"{long}\n{half}\n{other}\nshort", f"{long}\n{half}\n{other}\nshort"),
+        (2, long, ""),
+        (3, f"first\n{long}", "first"),
+        (4, "\n".join([*many[:3], long, *many[3:]]), "\n".join(many)),
+        (5, f"second\n{half}\n{other}", "second"),
+        (6, f"third\n{half}\nshort", f"third\n{half}\nshort"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_runs(docs).collect()} == {i: left for i, _, left in rows}
