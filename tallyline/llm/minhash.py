@@ -5,9 +5,10 @@ count in the text times the dampened rarity of its words in the corpus, so that
 similarities stay close to those of plain sets.  Improved consistent
 weighted sampling (Ioffe, 2010) draws samples that two texts share with a
 probability equal to their weighted Jaccard similarity.  Bands of samples form
-buckets.  Each bucket compares its members with a few centres, the members that
-share most buckets with others, by the exact similarity, so the work grows with
-the number of texts and not with its square.
+buckets.  Each bucket first compares its members with a few centres, the members
+that share most buckets with others, by the exact similarity; this joins large
+groups of copies at little cost.  Where a bucket still holds several classes,
+all its texts of different classes are then compared with each other.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from tallyline.sources.workspace import checkpoint_root
 WIDTH = 5
 RARITY_SHARE = np.float32(0.25)
 BANDS, ROWS = 12, 4
-#: Members of a bucket that all the others are compared with.
+#: Members of a bucket that all the others are compared with first.
 CENTRES = 4
 BLOCK = 1 << 14
 MEMBERS_PER_COPY = 1000
+#: Members of a bucket that are dealt together when classes are compared.
+PART = 250
 
 
 def shingles(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +128,34 @@ def similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndar
     return np.divide(common, total, out=np.zeros(len(left)), where=total > 0)
 
 
+def links_between(texts: pa.Array, classes: np.ndarray, rarity: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Similar texts of different classes, as pairs of positions; pairs that others connect already are left out."""
+    ids, weights, offsets = shingles(texts, rarity)
+    _, ids = np.unique(ids, return_inverse=True)
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    total = np.bincount(owner, weights, minlength=len(texts))
+    order = np.argsort(ids, kind="stable")
+    holders, held = owner[order], weights[order]
+    ends = np.cumsum(np.bincount(ids))
+    begins = np.concatenate(([0], ends[:-1]))
+    classes, links = classes.copy(), []
+    for i in range(len(texts) - 1):
+        if (classes[i + 1 :] == classes[i]).all():
+            continue
+        own = slice(offsets[i], offsets[i + 1])
+        first, count = begins[ids[own]], (ends - begins)[ids[own]]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        common = np.bincount(holders[at], np.minimum(held[at], np.repeat(weights[own], count)), minlength=len(texts))
+        # Divided as in ``similarities``, so that both judge a pair alike.
+        union = total[i] + total - common
+        close = np.divide(common, union, out=np.zeros(len(texts)), where=union > 0) >= threshold
+        for j in (i + 1 + np.flatnonzero(close[i + 1 :])).tolist():
+            if classes[j] != classes[i]:
+                links.append((i, j))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of text keys whose texts reach the similarity.
 
@@ -162,6 +193,38 @@ def _pairs_to_compare(members: DataFrame) -> DataFrame:
     return ranked.join(centres, "bucket").where("key != b").select(F.col("key").alias("a"), "b").distinct()
 
 
+def _links_between_classes(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar texts of different classes in one bucket.
+
+    A bucket's members are dealt into parts, and every two parts meet in a group
+    of their own.  A large class has parts to itself, which do not meet each other.
+    """
+    placed = members.join(roots, members["key"] == roots["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    left = placed.join(mixed_buckets.select("bucket"), "bucket").checkpoint()
+    sizes = left.groupBy("bucket", "root").agg(F.count("*").alias("n")).withColumn("own", F.when(F.col("n") > PART, F.col("root")))
+    small = sizes.where("own is null").groupBy("bucket").agg(F.sum("n").alias("n_small"))
+    dealt = sizes.join(small, "bucket", "left").select(
+        "bucket", "root", "own", F.ceil(F.when(F.col("own").isNull(), F.col("n_small")).otherwise(F.col("n")) / PART).alias("parts")
+    )
+    number = F.pmod(F.xxhash64(F.when(F.col("own").isNull(), F.col("root")).otherwise(F.col("key"))), "parts")
+    left = left.join(dealt, ["bucket", "root"]).select("bucket", "key", "root", F.struct("own", number.alias("number")).alias("part")).checkpoint()
+    parts = left.select("bucket", "part").distinct()
+    other = parts.withColumnRenamed("part", "other")
+    meetings = parts.join(other, "bucket").where("part <= other and (part.own is null or other.own is null or part.own != other.own)")
+    meetings = meetings.select("bucket", F.xxhash64("bucket", "part", "other").alias("meeting"), F.explode(F.array_distinct(F.array("part", "other"))).alias("part"))
+    groups = left.join(meetings, ["bucket", "part"]).select("meeting", "key", "root").join(texts, "key").select("meeting", "key", "root", "text")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        classes = group["root"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        found = links_between(group["text"].combine_chunks(), classes, rarity.value, threshold)
+        a, b = (pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1))
+        return pa.table({"a": group["key"].take(a), "b": group["key"].take(b)})
+
+    return groups.groupBy("meeting").applyInArrow(compare, "a binary, b binary")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of its near-duplicates.
 
@@ -193,8 +256,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     texts = source.alias("source").join(
         chosen, F.col("source.id").eqNullSafe(F.col("chosen.id")) & (F.col("source.key") == F.col("chosen.key"))
     ).select("source.key", "source.text")
-    links = _similar_pairs(pairs, texts, shared, threshold).distinct()
-    roots = connected_components(links)
+    roots = connected_components(_similar_pairs(pairs, texts, shared, threshold).distinct())
+    further = _links_between_classes(members, roots, texts, shared, threshold)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(further))
     labelled = signed.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.select("id", "key", F.coalesce("root", "key").alias("root"))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")

@@ -77,6 +77,22 @@ def test_classes_hold_near_copies_and_nothing_else(spark):
     assert minhash.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_all_similar_texts_of_a_bucket_are_linked(spark, monkeypatch):
+    """Pairs of copies whose pairs are unlike each other share one bucket, so most copies miss all centres."""
+    monkeypatch.setattr(minhash, "band_keys", lambda texts, rarity: [[1]] * len(texts))
+    monkeypatch.setattr(minhash, "PART", 8)
+    rng = random.Random(11)
+    rows = []
+    for pair in range(30):
+        base = made_up_text(rng, 100)
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join([*base, "end"]))]
+    base = made_up_text(rng, 100)
+    rows += [(100 + k, " ".join([*base, f"end{k}"])) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(docs).collect()}
+    assert got == {i: 100 if i >= 100 else i - i % 2 for i, _ in rows}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(200, 201), (201, 200), (300, 300)]
     frame = spark.createDataFrame(edges, "a long, b long")
