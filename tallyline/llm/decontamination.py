@@ -1,15 +1,14 @@
 """Documents that hold benchmark items, word for word or paraphrased.
 
 Benchmark items are cut into passages, whose TF-IDF matrix is reduced by a
-randomised singular value decomposition computed in Spark tasks.  Every passage
-of every document is compared with the items in that latent space; close pairs
-are confirmed by the longest common subsequence of words, for the whole item
-and for its end, which holds the answer.
+singular value decomposition for each block of items.  Every passage of every
+document is compared with the items in that latent space, by the share of the
+item's passage that it covers; close pairs are confirmed by the longest common
+subsequence of words, for the whole item and for its end, which holds the answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +21,11 @@ from tallyline.llm.texts import string_hashes, with_text_results, words
 
 PASSAGE, STEP = 32, 12
 RANK = 256
-#: Cosine from which a document passage and an item passage are compared word by word.
-COSINE = 0.35
+#: Covered share of an item passage from which it is compared word by word.
+COVERED = 0.35
 #: Shares of an item's words, and of its last words, that must appear in order.
 COMMON, COMMON_ANSWER = 0.7, 0.5
-ITEMS_PER_SCAN = 20_000
+ITEMS_PER_BASIS, ITEMS_PER_SCAN = 250, 4000
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,64 +50,6 @@ def _projected(rows: np.ndarray, spans: np.ndarray, table: np.ndarray) -> np.nda
     return table[chosen].sum(axis=1)
 
 
-def _norms(places: np.ndarray, spans: np.ndarray, square: np.ndarray) -> np.ndarray:
-    """TF-IDF norms of passages; a word that stands there ``n`` times counts ``n`` squared."""
-    at = spans[:, :1] + np.arange(PASSAGE)
-    inside = at < spans[:, 1:]
-    words_in = np.where(inside, places[np.minimum(at, len(places) - 1)], -1)
-    times = (words_in[:, :, None] == words_in[:, None, :]).sum(axis=2, dtype=np.int8)
-    return np.sqrt(np.maximum((times * np.where(inside, square[words_in], 0)).sum(axis=1), 1e-9))
-
-
-def _weighted(rarity: np.ndarray, held: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The basis with each word bucket's row times its rarity, and a row of zeros."""
-    return np.concatenate([rarity[held][:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
-
-
-def latent_basis(items: DataFrame, rarity: np.ndarray, held: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Right singular vectors of the items' TF-IDF passages, at most ``rank``.
-
-    ``held`` lists the word buckets that the items hold; the result has a row for each.
-
-    Two passes of randomised subspace iteration; a task adds up its passages'
-    share and sends it for the words they hold.
-    """
-
-    def iterate(basis: np.ndarray) -> np.ndarray:
-        shared = items.sparkSession.sparkContext.broadcast(_weighted(rarity, held, basis))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, touched = np.zeros_like(shared.value[:-1]), np.zeros(len(held), bool)
-            for batch in batches:
-                places, spans, _ = passages(batch.column("text"))
-                rows, weights = np.searchsorted(held, places), rarity[places]
-                for part in np.array_split(spans, len(spans) // 1000 + 1):
-                    image = _projected(rows, part, shared.value)
-                    for (start, end), row in zip(part, image, strict=True):
-                        np.add.at(total, rows[start:end], weights[start:end, None] * row)
-                        touched[rows[start:end]] = True
-            filled = np.flatnonzero(touched)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()), pa.array([total[i].tobytes() for i in filled], pa.binary())], ["place", "row"]
-            )
-
-        def add(rows: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(r, np.float32) for r in rows["row"].to_pylist())
-            return pa.table({"place": rows["place"][:1], "row": pa.array([total.tobytes()], pa.binary())})
-
-        sums = items.select("text").mapInArrow(multiply, "place int, row binary").groupBy("place").applyInArrow(add, "place int, row binary")
-        image = np.zeros_like(basis)
-        for row in sums.collect():
-            image[row.place] = np.frombuffer(row.row, np.float32)
-        shared.unpersist()
-        return image
-
-    start = np.random.default_rng(7).standard_normal((len(held), rank), np.float32)
-    first, _ = np.linalg.qr(iterate(start))
-    vectors, values, _ = np.linalg.svd(iterate(first), full_matrices=False)
-    return np.ascontiguousarray(vectors[:, values > 1e-4 * max(values[0], 1e-9)])
-
-
 def common_words(item: list[bytes], region: list[bytes]) -> int:
     """Length of the longest common subsequence, one bit for each word of ``item``."""
     where: dict[bytes, int] = {}
@@ -124,66 +65,75 @@ def common_words(item: list[bytes], region: list[bytes]) -> int:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """Benchmark items in the latent space; ``row`` maps a word bucket to its row of ``table``."""
+    """Benchmark items in the latent space; ``row`` maps a word bucket to its row of ``table``.
+
+    ``most`` is the largest share of an item passage that one word of the bucket can cover.
+    """
 
     ids: list[int]
     words: list[list[bytes]]
-    rarity: np.ndarray
     row: np.ndarray
+    most: np.ndarray
     table: np.ndarray
     owner: np.ndarray
     vectors: np.ndarray
 
 
-def build_index(ids: list[int], texts: list[str], rarity: np.ndarray, held: np.ndarray, basis: np.ndarray) -> LatentIndex:
-    """Fold items into the latent space."""
-    table = _weighted(rarity, held, basis)
-    row = np.full(BUCKETS, len(held), np.int32)
-    row[held] = np.arange(len(held))
+def build_index(ids: list[int], texts: list[str], rarity: np.ndarray) -> LatentIndex:
+    """Fit a latent space to the items' passages, scaled to equal norm, and fold the items into it."""
     places, spans, owner = passages(pa.array(texts, pa.string()))
-    vectors = _projected(row[places], spans, table)
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    held, rows = np.unique(places, return_inverse=True)
+    matrix = np.zeros((len(spans), len(held)), np.float32)
+    for passage, (start, end) in zip(matrix, spans, strict=True):
+        np.add.at(passage, rows[start:end], rarity[places[start:end]])
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    _, _, right = np.linalg.svd(matrix / norms, full_matrices=False)
+    basis = right[:RANK].T
+    row, most = np.full(BUCKETS, len(held), np.int32), np.zeros(BUCKETS)
+    row[held] = np.arange(len(held))
+    most[held] = (matrix / norms**2).max(axis=0) * rarity[held]
+    table = np.concatenate([rarity[held][:, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
     split = [t.lower().encode().split() for t in texts]
-    return LatentIndex(ids, split, rarity, row, table, owner, vectors / np.maximum(norms, 1e-9))
+    return LatentIndex(ids, split, row, most, table, owner, matrix @ basis / norms**2)
 
 
 class _Searcher:
-    def __init__(self, index: LatentIndex) -> None:
-        self.index = index
-        self.square = index.rarity**2
-        self.known_square = np.where(index.row < len(index.table) - 1, self.square, 0)
+    def __init__(self, indexes: list[LatentIndex]) -> None:
+        self.indexes = indexes
 
-    def confirmed(self, item: int, region: list[bytes]) -> bool:
-        whole = self.index.words[item]
+    def confirmed(self, whole: list[bytes], region: list[bytes]) -> bool:
         answer = whole[-max(3, len(whole) // 4) :]
         return common_words(whole, region) >= COMMON * len(whole) and common_words(answer, region) >= COMMON_ANSWER * len(answer)
 
     def __call__(self, texts: pa.Array) -> dict[str, object]:
-        index, found = self.index, [set() for _ in range(len(texts))]
+        found = [set() for _ in range(len(texts))]
         places, spans, owner = passages(texts)
-        weight = np.concatenate(([0], np.cumsum(self.square[places], dtype=np.float64)))
-        known = np.concatenate(([0], np.cumsum(self.known_square[places], dtype=np.float64)))
-        size = weight[spans[:, 1]] - weight[spans[:, 0]]
-        # Words outside the benchmark add nothing to a projection, so these passages can't be close.
-        near = np.flatnonzero(known[spans[:, 1]] - known[spans[:, 0]] >= COSINE**2 * np.maximum(size, 1e-9))
+        first = np.searchsorted(owner, np.arange(len(texts)))
+        for index in self.indexes:
+            self.search(index, texts, places, spans, owner, first, found)
+        return {"leaked_items": pa.array([sorted(f) for f in found], pa.list_(pa.int64()))}
+
+    def search(
+        self, index: LatentIndex, texts: pa.Array, places: np.ndarray, spans: np.ndarray, owner: np.ndarray, first: np.ndarray, found: list[set]
+    ) -> None:
+        most = np.concatenate(([0], np.cumsum(index.most[places])))
+        # No item passage can be covered by more than the sum of what each word covers at most.
+        near = np.flatnonzero(most[spans[:, 1]] - most[spans[:, 0]] >= COVERED)
         split: dict[int, list[bytes]] = {}
         rows = index.row[places]
-        first = np.searchsorted(owner, np.arange(len(texts)))
         for part in np.array_split(near, len(near) // 1000 + 1):
-            vectors = _projected(rows, spans[part], index.table)
-            cosine = vectors @ index.vectors.T / _norms(places, spans[part], self.square)[:, None]
-            for at, passage in zip(*np.nonzero(cosine >= COSINE), strict=True):
+            covered = _projected(rows, spans[part], index.table) @ index.vectors.T
+            for at, passage in zip(*np.nonzero(covered >= COVERED), strict=True):
                 text, item = int(owner[part[at]]), int(index.owner[passage])
-                if item in found[text]:
+                if index.ids[item] in found[text]:
                     continue
                 if text not in split:
                     split = {text: texts[text].as_py().lower().encode().split()}
                 start = int(spans[part[at], 0] - spans[first[text], 0])
                 reach = len(index.words[item])
                 region = split[text][max(0, start - reach) : start + PASSAGE + reach]
-                if self.confirmed(item, region):
-                    found[text].add(item)
-        return {"leaked_items": pa.array([sorted(index.ids[i] for i in f) for f in found], pa.list_(pa.int64()))}
+                if self.confirmed(index.words[item], region):
+                    found[text].add(index.ids[item])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -196,16 +146,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep_t
     match nothing.  The text is returned only with ``keep_text``.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text rlike '[^ \\t-\\r]'").dropna()
-    rarity = inverse_frequencies(docs, text)
+    # Words are weighted by the benchmark alone, so an item that leaks often weighs no less.
+    rarity = 1 + inverse_frequencies(items.distinct().select(F.lower("text").alias("text")))
     rows = items.distinct().orderBy("item_id", "text").collect()
-    held = np.unique(passages(pa.array([r.text for r in rows], pa.string()))[0])
-    basis = latent_basis(items, rarity, held, min(RANK, len(held))) if rows else None
     found = docs
     columns = []
     for start in range(0, len(rows), ITEMS_PER_SCAN):
         part = rows[start : start + ITEMS_PER_SCAN]
-        index = build_index([r.item_id for r in part], [r.text for r in part], rarity, held, basis)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        blocks = [part[i : i + ITEMS_PER_BASIS] for i in range(0, len(part), ITEMS_PER_BASIS)]
+        indexes = [build_index([r.item_id for r in block], [r.text for r in block], rarity) for block in blocks]
+        shared = docs.sparkSession.sparkContext.broadcast(indexes)
         columns.append(f"leaked_{start}")
         found = with_text_results(found, lambda shared=shared: _Searcher(shared.value), "leaked_items array<bigint>", text, keep_text=True)
         found = found.withColumnRenamed("leaked_items", columns[-1])

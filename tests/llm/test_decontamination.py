@@ -43,6 +43,18 @@ def test_planted_items_are_found(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_item_in_a_third_of_the_documents_is_found(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(4000)}" for _ in range(12 if i == 0 else 40)] for i in range(200)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    rows = []
+    for d in range(300):
+        text = [f"w{rng.randrange(4000)}" for _ in range(80)]
+        rows.append((d, " ".join(text[:40] + (items[0] if d % 3 == 0 else []) + text[40:])))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r.doc_id: r.leaked_items for r in found.collect()} == {d: [0] if d % 3 == 0 else [] for d, _ in rows}
+
+
 @given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12), st.lists(st.sampled_from([b"a", b"b", b"c", b"d"]), max_size=12))
 def test_common_words_equals_the_textbook_table(item, region):
     table = np.zeros((len(item) + 1, len(region) + 1), int)
