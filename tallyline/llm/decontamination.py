@@ -20,7 +20,8 @@ from tallyline.llm.frequencies import BUCKETS, buckets, inverse_frequencies
 from tallyline.llm.texts import string_hashes, with_text_results, words
 
 PASSAGE, STEP = 32, 12
-RANK = 256
+#: Share of its squared norm that each item passage keeps in the latent space, at least.
+KEPT = 0.9
 #: Covered share of an item passage from which it is compared word by word.
 COVERED = 0.35
 #: Shares of an item's words, and of its last words, that must appear in order.
@@ -87,8 +88,9 @@ def build_index(ids: list[int], texts: list[str], rarity: np.ndarray) -> LatentI
     for passage, (start, end) in zip(matrix, spans, strict=True):
         np.add.at(passage, rows[start:end], rarity[places[start:end]])
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    _, _, right = np.linalg.svd(matrix / norms, full_matrices=False)
-    basis = right[:RANK].T
+    left, values, right = np.linalg.svd(matrix / norms, full_matrices=False)
+    kept = np.cumsum((left * values) ** 2, axis=1).min(axis=0)
+    basis = right[: 1 + int(np.argmax(kept >= KEPT))].T
     row, most = np.full(BUCKETS, len(held), np.int32), np.zeros(BUCKETS)
     row[held] = np.arange(len(held))
     most[held] = (matrix / norms**2).max(axis=0) * rarity[held]

@@ -55,6 +55,14 @@ def test_item_in_a_third_of_the_documents_is_found(spark):
     assert {r.doc_id: r.leaked_items for r in found.collect()} == {d: [0] if d % 3 == 0 else [] for d, _ in rows}
 
 
+def test_each_of_many_items_finds_itself(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randrange(20000)}" for _ in range(30))) for i in range(4000)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    found = decontamination.find_leaks(benchmark, benchmark.select("item_id", "text"))
+    assert {r.item_id: r.leaked_items for r in found.collect()} == {i: [i] for i, _ in rows}
+
+
 @given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12), st.lists(st.sampled_from([b"a", b"b", b"c", b"d"]), max_size=12))
 def test_common_words_equals_the_textbook_table(item, region):
     table = np.zeros((len(item) + 1, len(region) + 1), int)
