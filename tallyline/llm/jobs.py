@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyline.llm import decontamination, importance, language, lines, minhash, mixing, rules, substrings, tokens, toxicity
+from tallyline.llm import copies, decontamination, importance, language, lines, minhash, mixing, rules, substrings, tokens, toxicity
 from tallyline.sources.workspace import checkpoint_root
 
 
@@ -82,3 +82,8 @@ def quality_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     learnt = rules.learn_rules(measured.where(~failed).join(labels, "doc_id"))
     return measured.withColumn("kept", ~failed & rules.verdict(learnt))
+
+
+def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, which one of its exact copies stays."""
+    return copies.find_copies(documents(spark, tables_dir, "doc_id", "text"))
