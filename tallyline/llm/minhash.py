@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tallyline.llm.components import connected_components
 from tallyline.llm.frequencies import buckets, inverse_frequencies
@@ -250,12 +250,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id: str = "d
     signed = source.mapInArrow(sign, f"id {id_type}, key binary, buckets array<bigint>").checkpoint()
     members = signed.select("key", F.explode("buckets").alias("bucket")).distinct()
     pairs = _pairs_to_compare(members).checkpoint()
-    # The text of a key is taken from one document, the one with the smallest id.
+    # The text of a key is taken from one document, the one with the smallest id; its row may be repeated.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = signed.groupBy("key").agg(F.min("id").alias("id")).join(ends, "key").alias("chosen")
     texts = source.alias("source").join(
         chosen, F.col("source.id").eqNullSafe(F.col("chosen.id")) & (F.col("source.key") == F.col("chosen.key"))
-    ).select("source.key", "source.text")
+    ).select("source.key", "source.text").dropDuplicates(["key"]).checkpoint()
     roots = connected_components(_similar_pairs(pairs, texts, shared, threshold).distinct())
     further = _links_between_classes(members, roots, texts, shared, threshold)
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(further))
@@ -280,10 +280,9 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, id: str = "
     Documents with null text all stay.
     """
     found = near_duplicate_classes(docs, threshold, id, text).where("is_first and key is not null")
-    first = found.select(F.col(id).alias("first id"), F.col("key").alias("first key")).distinct()
-    same = Window.partitionBy("own id", "own key").orderBy(F.lit(1))
-    keyed = docs.withColumns({"own id": F.col(id), "own key": F.unhex(F.md5(F.col(text).cast("string")))})
-    joined = keyed.join(first, F.col("own id").eqNullSafe(F.col("first id")) & (F.col("own key") == F.col("first key")), "left")
-    numbered = joined.withColumn("copy number", F.row_number().over(same))
-    stays = F.col("own key").isNull() | (F.col("first key").isNotNull() & (F.col("copy number") == 1))
-    return numbered.where(stays).select(*[F.col(f"`{c}`") for c in docs.columns])
+    first = found.groupBy(F.col(id).alias("first id"), F.col("key").alias("first key")).agg(F.count("*").alias("times")).checkpoint()
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id).alias("id"), F.unhex(F.md5(F.col(text).cast("string"))).alias("key"))
+    kept = whole.join(first, F.col("id").eqNullSafe(F.col("first id")) & (F.col("key") == F.col("first key")))
+    # Most rows occur once and need no grouping.
+    once, repeated = kept.where("times = 1").select("row"), kept.where("times > 1").groupBy("id", "key").agg(F.first("row").alias("row")).select("row")
+    return once.unionAll(repeated).unionAll(whole.where("key is null").select("row")).select("row.*")

@@ -93,6 +93,18 @@ def test_all_similar_texts_of_a_bucket_are_linked(spark, monkeypatch):
     assert got == {i: 100 if i >= 100 else i - i % 2 for i, _ in rows}
 
 
+def test_rows_landed_many_times_are_compared_once(spark):
+    rng = random.Random(13)
+    base = made_up_text(rng, 300)
+    similar = [" ".join(base), " ".join(edited(rng, base, 3))]
+    rows = [(i, text, "x", "y") for i, text in enumerate(similar) for _ in range(600)] + [(2, "other words", "x", "y")] * 2 + [(3, None, "x", "y")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `row` string, times string")
+    assert {(r.doc_id, r.class_id) for r in minhash.near_duplicate_classes(docs).collect()} == {(0, 0), (1, 0), (2, 2), (3, 3)}
+    got = minhash.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(r.doc_id for r in got.collect()) == [0, 2, 3, 3]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(200, 201), (201, 200), (300, 300)]
     frame = spark.createDataFrame(edges, "a long, b long")
