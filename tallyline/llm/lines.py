@@ -1,16 +1,18 @@
 """Removal of line runs that an earlier document already holds.
 
 Lines are hashed and fingerprinted by winnowing (Schleimer et al., 2003): each
-window of consecutive lines selects its smallest hash, so equal runs always
-select equal fingerprints.  Windows whose fingerprint occurs once in the corpus
-are dropped at once.  The others are extended to their whole window both ways
-and matched with its first occurrence; overlapping matches form longer runs.
-One or two lines with many words count as a run too.
-Everything is DataFrame operations.
+window of consecutive lines selects its smallest hash, so two texts with the same
+window also share the line selected there.  Only selected lines travel.  Those
+that occur once in the corpus are dropped at once; the others are extended both
+ways to the windows that selected them, and a window is removed wherever it does
+not occur for the first time.  Overlapping windows form longer runs.  One or two
+lines with many words count as a window too.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyline.llm.columns import let, places
@@ -20,33 +22,39 @@ MIN_RUN = 3
 MIN_WORDS = 50
 
 
-def _windows(text: Column, size: int, min_words: int) -> Column:
-    """For each window of lines: its fingerprint, the hash of all its lines, where it starts and its number of lines.
+def _selected_lines(text: Column, size: int, min_words: int) -> Column:
+    """Lines with the smallest hash of a window: their hash, and for each such window its start, length and content.
 
     Windows are ``size`` lines long, or shorter if they have ``min_words`` words.
+    Of equal hashes in a window the first one is selected.  The content is hashed
+    from two independent hashes of every line, 128 bits in all.
     """
 
     def selected(lines: Column) -> Column:
-        def windows(length: int) -> Column:
-            def window(i: Column) -> Column:
-                inside = [F.get(lines, i + k) for k in range(length)]
-                hashes = [line["hash"] for line in inside]
-                n_words = sum((line["n_words"] for line in inside[1:]), inside[0]["n_words"])
-                return F.struct(
-                    F.array_min(F.array(*hashes)).alias("mark"),
-                    F.xxhash64(*hashes).alias("content"),
-                    i.alias("start"),
-                    F.lit(length).alias("length"),
-                    n_words.alias("n_words"),
-                )
-
-            found = F.transform(places(0, F.size(lines) - length), window)
-            return found if length == size else F.filter(found, lambda w: w["n_words"] >= min_words)
-
-        return F.concat(*[windows(length) for length in range(1, size + 1)])
+        def line(i: Column) -> Column:
+            def around(near: Column) -> Column:
+                at = lambda k: F.get(near, F.lit(k + size - 1))
+
+                def window(first: int, length: int) -> Column:
+                    """The window that begins ``first`` lines from here, null if it selects another line or none."""
+                    inside = [at(first + k) for k in range(length)]
+                    own = at(0)["hash"]
+                    smallest = [own < inside[k]["hash"] for k in range(-first)] + [own <= inside[k]["hash"] for k in range(1 - first, length)]
+                    conditions = [inside[0].isNotNull() & inside[-1].isNotNull(), *smallest]
+                    if length < size:
+                        conditions.insert(0, reduce(Column.__add__, [part["n_words"] for part in inside]) >= min_words)
+                    content = [F.xxhash64(*[part[name] for part in inside]).alias(name) for name in ("hash", "other")]
+                    return F.when(reduce(Column.__and__, conditions), F.struct((i + first).alias("start"), F.lit(length).alias("length"), *content))
+
+                windows = [window(-back, length) for length in range(1, size + 1) for back in range(length)]
+                return F.struct(at(0)["hash"].alias("mark"), F.array_compact(F.array(*windows)).alias("windows"))
+
+            return let(F.array(*[F.get(lines, i + k) for k in range(1 - size, size)]), around)
+
+        return F.filter(F.transform(places(0, F.size(lines) - 1), line), lambda found: F.size(found["windows"]) > 0)
 
     def line_facts(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("n_words"))
+        return F.struct(F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("other"), F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("n_words"))
 
     return let(F.transform(F.split(text, "\n"), line_facts), selected)
 
@@ -62,24 +70,27 @@ def remove_repeated_runs(
     text are treated alike.  Runs are judged on the texts as given.  A text
     whose lines all go becomes empty; null texts stay null.
     """
-    keyed = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).cast("string").alias("text"))
-    windows = keyed.select("id", "version", F.explode(_windows(F.col("text"), min_run, min_words)).alias("w")).select(
-        F.struct("id", "version", F.col("w.start").alias("start")).alias("place"), "w.length", "w.mark", "w.content"
+    value = F.col(f"`{text}`").cast("string")
+    keyed = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(value).alias("version"), value.alias("text"))
+    lines = keyed.select("id", "version", F.explode(_selected_lines(F.col("text"), min_run, min_words)).alias("line")).select(
+        F.struct("id", "version").alias("of"), "line.mark", "line.windows"
     )
-    marks = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    matched = windows.join(marks, "mark")
-    # Equal places come from rows that agree in id and text.
-    first = matched.groupBy("mark", "content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = matched.join(first, ["mark", "content"]).where("place > first")
-    gone = later.groupBy(F.col("place.id").alias("gone_id"), F.col("place.version").alias("gone_version")).agg(
-        F.collect_set(F.struct("place.start", "length")).alias("runs")
+    marks = lines.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    matched = lines.join(marks, "mark").select("of", F.inline("windows")).select(
+        F.struct("of", "start").alias("place"), "length", F.struct("hash", "other", "length").alias("content")
     )
+    # Equal places come from rows that agree in id and text.
+    first = matched.groupBy("content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    later = matched.join(first, "content").where("place > first")
+    gone = later.groupBy(F.col("place.of").alias("of")).agg(F.collect_set(F.struct("place.start", "length")).alias("runs"))
 
     def remaining(lines: Column) -> Column:
         removed = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1)))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    same = docs[id].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text]) == gone["gone_version"])
-    cut = F.when(F.col("runs").isNull(), docs[text]).otherwise(let(F.split(docs[text], "\n"), remaining))
-    return docs.join(gone, same, "left").select(*[cut.alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{id}`").alias("id"), value.alias("text"))
+    same = F.col("id").eqNullSafe(F.col("of.id")) & (F.xxhash64("text") == F.col("of.version"))
+    cut = F.when(F.col("runs").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    joined = whole.join(gone, same, "left")
+    return joined.select(*[cut.alias(c) if c.lower() == text.lower() else F.col("row").getField(c).alias(c) for c in docs.columns])

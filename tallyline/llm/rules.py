@@ -21,7 +21,6 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 INTERVALS = 10
-MAX_CONDITIONS, MAX_RULES = 3, 8
 
 #: What rules may look at, as expressions over the statistics.
 MEASURES = {
@@ -145,7 +144,7 @@ def _precision(counts: tuple[int, int], kept: bool) -> float:
 def _grow(cells: _Cells, kept: bool, sizes: list[int]) -> dict[int, tuple[int, int]]:
     """Add the threshold that gains most information, until none helps."""
     box: dict[int, tuple[int, int]] = {}
-    for _ in range(MAX_CONDITIONS):
+    while True:
         found = cells.by_interval(box, sizes)
         total = lambda part: (sum(g for g, _ in part), sum(b for _, b in part))
         now = _precision(total(found[0]), kept)
@@ -159,9 +158,8 @@ def _grow(cells: _Cells, kept: bool, sizes: list[int]) -> dict[int, tuple[int, i
                 if gain > best:
                     best, choice = gain, {**box, m: option}
         if choice is None:
-            break
+            return box
         box = choice
-    return box
 
 
 def _prune(cells: _Cells, box: dict[int, tuple[int, int]], kept: bool) -> dict[int, tuple[int, int]]:
@@ -198,7 +196,7 @@ def learn_rules(statistics: DataFrame, label: str = "quality", id: str = "doc_id
     cells = _Cells([(tuple(r.cell), r.aside, r.good, r.n - r.good) for r in counted.collect()])
     sizes = [len(c) + 1 for c in cuts]
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while True:
         box = _prune(cells, _grow(cells, False, sizes), False)
         if not box or _precision(cells.covered(box, True), False) < precision:
             break

@@ -107,12 +107,14 @@ class _Scorer:
     def gains(self, texts: pa.Array) -> np.ndarray:
         """The largest gains of single words in each text, in falling order, 0 where there are none."""
         lowered = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
-        offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset :][: len(texts) + 1]
+        lengths = pc.binary_length(lowered).to_numpy(zero_copy_only=False)
         best = np.zeros((len(texts), GAINS))
-        if offsets[-1] == offsets[0]:
+        if not lengths.any():
             return best
+        # Nothing is saved on the last bytes of a window, so the last one goes on with ordinary words.
+        lowered = pc.binary_join_element_wise(lowered, pa.scalar(self.filler.decode(), pa.large_string()), pa.scalar("", pa.large_string()))
+        offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset :][: len(texts) + 1]
         data = lowered.buffers()[2].to_pybytes()
-        lengths = np.diff(offsets)
         windows = -(-lengths // WINDOW)
         owner = np.repeat(np.arange(len(texts)), windows)
         starts = offsets[:-1][owner] + WINDOW * (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows))

@@ -46,7 +46,7 @@ def test_matches_brute_force(spark, run, kinds):
 
 def test_equal_rows_and_null_ids(spark):
     text = "a\nb\nc"
-    docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text + "\nd")], "doc_id long, text string")
+    docs = spark.createDataFrame([(None, text, "x"), (1, text, "x"), (1, text, "x"), (2, text + "\nd", "x")], "doc_id long, text string, runs string")
     got = sorted((r.doc_id or 0, r.text) for r in lines.remove_repeated_runs(docs).collect())
     assert got == [(0, text), (1, ""), (1, ""), (2, "d")]
     assert lines.remove_repeated_runs(docs.limit(0)).count() == 0

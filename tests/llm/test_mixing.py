@@ -39,3 +39,15 @@ def test_odd_rows(spark):
     by_row = Counter((r.doc_id, r.copy) for r in got.where("doc_id = 2").collect())
     assert all(n == 2 for n in by_row.values())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_small_sources_and_sources_without_text(spark):
+    """A rate above the mean drawn at once, and clashing column names."""
+    rows = [(i, "word " * 40, "big", 1) for i in range(20_000)] + [(30_000 + i, "word " * 40, "tiny", 1) for i in range(20)]
+    rows += [(40_000 + i, None, "silent", 1) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    got = mixing.mix_sources(docs, exponent=0.0)
+    assert got.columns == ["doc_id", "text", "source", "copies", "copy"]
+    counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    assert abs(counts["tiny"] - 10_010) < 5 * math.sqrt(10_010) and abs(counts["big"] - 10_010) < 5 * math.sqrt(10_010)
+    assert abs(counts["silent"] - 500) < 5 * math.sqrt(500)

@@ -35,6 +35,21 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_an_insult_counts_wherever_it_stands(spark):
+    rng = random.Random(17)
+    rows = made_up_documents(spark, 800)
+    model = toxicity.learn(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    texts = []
+    for i in range(300):
+        words = [rng.choice(PLAIN) if rng.random() < 0.6 else "".join(rng.choices("aeiourstln", k=7)) for _ in range(rng.randint(20, 60))]
+        insult = INSULTS[i % 4]
+        texts += [" ".join([insult, *words]), " ".join([*words[:9], insult, *words[9:]]), " ".join([*words, insult])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    first, middle, last = (sum(scores[i] for i in range(place, 900, 3)) / 300 for place in range(3))
+    assert abs(first - middle) < 0.05 and abs(last - middle) < 0.05
+
+
 def test_odd_rows(spark):
     rows = made_up_documents(spark, 200)
     labels = rows.select("doc_id", "toxic").unionAll(spark.createDataFrame([(None, 1), (5, None)], "doc_id long, toxic int"))
