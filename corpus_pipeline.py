@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyline.llm import decontamination, lines, minhash, mixing, toxicity
-from tallyline.sources.workspace import fresh_folder
+from tallyline.sources.workspace import fresh_folder, remove_folder
 
 REJECTED_TOXICITY = 0.5
 
@@ -55,10 +55,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``."""
+    """Apply all stages to the documents of ``tables_dir``.
+
+    The result of a stage is removed once the next stage is written; the last one stays.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    before = None
     for _, stage in STAGES:
         folder = fresh_folder(spark, "corpus-stage")
         stage(spark, docs, tables_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
+        if before is not None:
+            remove_folder(spark, before)
+        before = folder
     return docs

@@ -40,3 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the same run got from ``fresh_folder`` and has no more use for."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
