@@ -10,7 +10,6 @@ logistic curve calibrated on labelled texts that the dictionaries have not seen.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +18,13 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tallyline.llm.columns import let
 from tallyline.llm.texts import with_text_results
+from tallyline.sources.workspace import checkpoint_root
 
 WINDOW, OVERLAP = 64, 24
-ORDINARY_BYTES, TOXIC_BYTES = 8000, 4000
+#: Sizes of the dictionaries at most; together they fit the compressor's window.
+ORDINARY_BYTES, TOXIC_BYTES = 8000, 32_000
 #: Evidence (log-likelihood ratio) from which a word counts as typical of toxic text.
 EVIDENCE = 20
 GAINS = 3
@@ -39,14 +41,15 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _surroundings(texts: list[bytes]) -> Counter:
-    """In how many different surroundings each word stands; copied texts add none."""
-    found = defaultdict(set)
-    for text in texts:
-        words = LETTERS.findall(text.lower())
-        for before, word, after in zip([b"", *words], words, [*words[1:], b""], strict=False):
-            found[word].add(hash((before, after)))
-    return Counter({word: len(places) for word, places in found.items()})
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """For each ``word``, in how many different surroundings it stands in toxic and in ordinary texts; copied texts add none."""
+
+    def placed(found: Column) -> Column:
+        return F.transform(found, lambda w, i: F.struct(w.alias("word"), F.xxhash64(F.get(found, i - 1), F.get(found, i + 1)).alias("around")))
+
+    words = let(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0)), placed)
+    places = texts.select("toxic", F.inline(words)).distinct()
+    return places.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("here"), F.count_if(F.col("toxic") == 0).alias("there"))
 
 
 def _words_from(data: bytes, start: int, size: int, text_start: int) -> list[bytes]:
@@ -147,27 +150,34 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> t
     return tuple(weights.tolist())
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """Dictionaries from two thirds of the texts of each kind, the curve from the others."""
-    bad, good = ([t.encode() for i, t in enumerate(ts) if i % 3] for ts in (toxic, ordinary))
-    in_bad, in_good = _surroundings(bad), _surroundings(good)
-    share = sum(map(len, bad)) / max(1, sum(map(len, bad)) + sum(map(len, good)))
+def fit(texts: DataFrame) -> ToxicityModel:
+    """Learn from texts with ``toxic`` 0 or 1: dictionaries from two thirds of them, the curve from the others.
 
-    def evidence(word: bytes) -> float:
-        here, there = in_bad[word], in_good[word]
-        total = here + there
-        if here <= 4 * share * (total + 1) / (1 + 3 * share):
-            return 0.0
-        return 2 * (here * np.log(here / (total * share)) + (there * np.log(there / (total * (1 - share))) if there else 0))
+    Spark counts the words; only those of the dictionaries, and the gains of the
+    texts set aside, reach the driver program.
+    """
+    aside = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    seen = texts.where(~aside)
+    size = F.octet_length("text")
+    toxic_bytes, all_bytes = seen.agg(F.sum(F.when(F.col("toxic") == 1, size)), F.sum(size)).first()
+    share = F.lit((toxic_bytes or 0) / max(1, all_bytes or 0))
+    here, there, total = F.col("here"), F.col("there"), F.col("here") + F.col("there")
+    ordinary = F.when(there > 0, there * F.ln(there / (total * (1 - share)))).otherwise(0)
+    ratio = F.when(here > 4 * share * (total + 1) / (1 + 3 * share), 2 * (here * F.ln(here / (total * share)) + ordinary)).otherwise(0)
+    words = _surroundings(seen).where(F.length("word") > 2).withColumn("evidence", ratio).persist()
+    weight = there * F.octet_length("word")
+    telling = words.where(F.col("evidence") > EVIDENCE).orderBy(F.desc("evidence"), "word").limit(TOXIC_BYTES // 3).collect()
+    usual = words.where((F.col("evidence") < EVIDENCE) & (there > 0)).orderBy(weight.desc(), "word").limit(ORDINARY_BYTES // 3).collect()
+    words.unpersist()
+    model = ToxicityModel(_joined([r.word.encode() for r in usual], ORDINARY_BYTES), _joined([r.word.encode() for r in telling], TOXIC_BYTES), (0.0,) * (GAINS + 1))
 
-    telling = sorted(((evidence(w), w) for w in in_bad if len(w) > 2), reverse=True)
-    usual = sorted(((n * len(w), w) for w, n in in_good.items() if len(w) > 2 and evidence(w) < EVIDENCE), reverse=True)
-    model = ToxicityModel(
-        _joined([w for _, w in usual], ORDINARY_BYTES), _joined([w for e, w in telling if e > EVIDENCE], TOXIC_BYTES), (0.0,) * (GAINS + 1)
-    )
-    held_back = [t for ts in (toxic, ordinary) for t in ts[::3]]
-    labels = np.repeat([1, 0], [len(toxic[::3]), len(ordinary[::3])])
-    return ToxicityModel(model.ordinary, model.toxic, _logistic(_Scorer(model).gains(pa.array(held_back, pa.string())), labels))
+    def make():
+        scorer = _Scorer(model)
+        return lambda found: {"gains": pa.array(list(scorer.gains(found)), pa.list_(pa.float64()))}
+
+    rows = with_text_results(texts.where(aside).select("toxic", "text"), make, "gains array<double>").collect()
+    gains = np.array([r.gains for r in rows]).reshape(-1, GAINS)
+    return ToxicityModel(model.ordinary, model.toxic, _logistic(gains, np.array([r.toxic for r in rows])))
 
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_kind: int = 3000) -> ToxicityModel | None:
@@ -176,13 +186,14 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_
     ``labels`` holds ``doc_id`` and ``toxic``; rows with nulls are passed over,
     and so are those where ``usable`` does not hold.  Returns None when either kind is missing.
     """
+    checkpoint_root(docs.sparkSession)
     labelled = labels.where(F.lit(True) if usable is None else usable).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     order = F.xxhash64("doc_id")
     chosen = [labelled.where(F.col("toxic") == kind).orderBy(order).limit(per_kind) for kind in (1, 0)]
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").dropna(subset=["text"])
-    rows = texts.select("doc_id", "toxic", "text").toArrow().sort_by("doc_id").to_pylist()
-    toxic, ordinary = ([r["text"] for r in rows if r["toxic"] == kind] for kind in (1, 0))
-    return fit(toxic, ordinary) if len(toxic) > 2 and len(ordinary) > 2 else None
+    texts = texts.select("toxic", "text").checkpoint()
+    kinds = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    return fit(texts) if min(kinds.get(1, 0), kinds.get(0, 0)) > 2 else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
