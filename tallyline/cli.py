@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import hr, incremental, landing, people, sessions, strict, text, traffic, weblog
 from tallyline.sources.landed import LANDED_TABLES, read_landed, read_landed_stream, table_path
@@ -31,6 +31,12 @@ def _sources(tables: str) -> list[str]:
     return [table_path(tables, name) for name in LANDED_TABLES] + [f"{tables}/{name}" for name in LANDED_TABLES]
 
 
+def _report(rejects: DataFrame) -> None:
+    """Print how many lines a job rejected, by reason; there are a handful of reasons."""
+    for row in rejects.orderBy("reason").collect():
+        print(f"rejected {row.n} lines: {row.reason}")
+
+
 def _word_count(spark, tables, out):
     text.write_word_count(text.word_count_job(spark, tables), out, sources=_sources(tables))
 
@@ -44,11 +50,15 @@ def _frequency_buckets(spark, tables, out):
 
 
 def _page_views(spark, tables, out):
-    weblog.write_page_view_shards(weblog.page_view_shards_job(spark, tables), out, sources=_sources(tables))
+    views, rejects = weblog.page_views_with_rejects_job(spark, tables)
+    weblog.write_page_view_shards(weblog.page_view_shards(views), out, sources=_sources(tables))
+    _report(rejects)
 
 
 def _traffic_totals(spark, tables, out):
-    traffic.write_traffic_totals(traffic.traffic_totals_job(spark, tables), out, sources=_sources(tables))
+    totals, rejects = traffic.traffic_totals_with_rejects_job(spark, tables)
+    traffic.write_traffic_totals(totals, out, sources=_sources(tables))
+    _report(rejects)
 
 
 def _traffic_sorted(spark, tables, out):
@@ -89,27 +99,27 @@ def _await(queries) -> None:
 
 
 def _stream_word_counts(spark, tables, out):
-    lines = read_landed_stream(spark, tables, "text_lines")
+    lines = read_landed_stream(spark, tables, "text_lines", landing_dir=f"{out}/landing")
     _await(streams.start_word_count(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
 def _stream_page_views(spark, tables, out):
-    lines = read_landed_stream(spark, tables, "pv_log")
+    lines = read_landed_stream(spark, tables, "pv_log", landing_dir=f"{out}/landing")
     _await(streams.start_page_views(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
 def _stream_traffic_totals(spark, tables, out):
-    lines = read_landed_stream(spark, tables, "traffic_log")
+    lines = read_landed_stream(spark, tables, "traffic_log", landing_dir=f"{out}/landing")
     _await(streams.start_traffic_totals(lines, f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint"))
 
 
 def _stream_traffic_hourly(spark, tables, out):
-    lines = read_landed_stream(spark, tables, "traffic_log")
+    lines = read_landed_stream(spark, tables, "traffic_log", landing_dir=f"{out}/landing")
     _await(streams.start_traffic_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
 
 
 def _stream_page_views_hourly(spark, tables, out):
-    lines = read_landed_stream(spark, tables, "pv_log")
+    lines = read_landed_stream(spark, tables, "pv_log", landing_dir=f"{out}/landing")
     _await(streams.start_page_views_hourly(lines, f"{out}/table", f"{out}/checkpoint"))
 
 

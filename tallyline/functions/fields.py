@@ -183,6 +183,26 @@ def key_hash_bucket(key: ColumnOrName, buckets: int) -> Column:
     return F.pmod(folded, F.lit(buckets)).cast("int")
 
 
+def shortest_decimal(number: ColumnOrName) -> Column:
+    """A double as text with the fewest digits that read back as the same number.
+
+    The form is that of a cast (``3000.0``, ``1.0E7``, ``1.5E-4``), which for some
+    numbers, such as 2e23, has more digits than needed.
+    """
+    value = _col(number)
+    text = value.cast("string")
+    long = F.length(F.regexp_replace(text, r"E.*|[-.]", "")) >= 16
+    # As 1.500000e-04; the first that reads back as the number is the shortest.
+    rounded = [F.format_string(f"%.{digits}e", value) for digits in range(13, 16)]
+    found = F.coalesce(*[F.when(r.cast("double") == value, r) for r in rounded])
+    mantissa = F.regexp_replace(F.regexp_extract(found, r"^(-?[0-9]\.[0-9]+?)0*e", 1), r"\.$", ".0")
+    scientific = F.concat(mantissa, F.lit("E"), F.regexp_extract(found, r"e(.*)$", 1).cast("int").cast("string"))
+    plain = F.regexp_extract(found.cast("decimal(38,22)").cast("string"), r"^(-?[0-9]+\.[0-9]+?)0*$", 1)
+    size = F.abs(value)
+    shorter = F.when((size >= 1e7) | (size < 1e-3), scientific).otherwise(plain)
+    return F.when(long & found.isNotNull(), shorter).otherwise(text)
+
+
 def tsv_line(*cols: ColumnOrName) -> Column:
     """Join columns with TAB; a null prints as the text ``null``.
 

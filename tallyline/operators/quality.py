@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.sources.workspace import checkpoint_root
+
 
 def reject_counts(parsed: DataFrame, reason: str = "reason") -> DataFrame:
     """One row per reason that fired: ``reason, n``."""
@@ -22,6 +24,20 @@ def reject_counts(parsed: DataFrame, reason: str = "reason") -> DataFrame:
     )
 
 
+def with_reject_counts(parsed: DataFrame, key: str, **measures: Column) -> tuple[DataFrame, DataFrame]:
+    """``measures`` per ``key`` over the kept rows, and ``reason, n`` over the rejected ones, from one pass.
+
+    One aggregate serves both: kept rows have no reason, rejected ones share a null key.
+    """
+    checkpoint_root(parsed.sparkSession)
+    own_key = F.when(F.col("reason").isNull(), F.col(key)).alias(key)
+    counts = parsed.groupBy("reason", own_key).agg(F.count(F.lit(1)).alias("__tl_n"), *[m.alias(name) for name, m in measures.items()]).checkpoint()
+    return (
+        counts.filter(F.col("reason").isNull()).select(key, *measures),
+        counts.filter(F.col("reason").isNotNull()).select("reason", F.col("__tl_n").alias("n")),
+    )
+
+
 def quarantine(parsed: DataFrame, reason: str = "reason") -> DataFrame:
     """Every rejected row with its source position, text and reason."""
     return parsed.filter(F.col(reason).isNotNull()).select("file_name", "line_no", "line", reason)

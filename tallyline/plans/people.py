@@ -24,6 +24,7 @@ from tallyline.functions.fields import (
     is_integer,
     parse_decimal,
     parse_integer,
+    shortest_decimal,
 )
 from tallyline.operators.ordering import runs_of_equal_neighbours, with_group_positions, with_positions
 from tallyline.operators.parsing import with_fields
@@ -145,7 +146,7 @@ def write_people_sorted(people: DataFrame, out_dir: str, sources: Sequence[str]
 
 def write_salaries_sorted(salaries: DataFrame, out_dir: str, sources: Sequence[str] = ()) -> None:
     """Write ``name, salary`` lines in ascending salary, then name."""
-    write_tsv(salaries, out_dir, ["name", "salary"], order_by=[F.col("salary"), F.col("name")], sources=sources)
+    write_tsv(salaries, out_dir, ["name", shortest_decimal("salary")], order_by=[F.col("salary"), F.col("name")], sources=sources)
 
 
 # ---- jobs over a folder of landed tables -----------------------------------

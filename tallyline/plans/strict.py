@@ -33,13 +33,15 @@ def strict_run_check(spark: SparkSession, tables_dir: str, jobs: list[str]) -> D
     ``file_name`` and ``line_no`` give the first malformed line, or null.
     """
 
-    def report(job: str) -> DataFrame:
-        found = MALFORMED[job](spark, tables_dir).agg(
+    def report(malformed: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        found = malformed(spark, tables_dir).agg(
             F.count(F.lit(1)).alias("bad_lines"), F.min(F.struct("file_name", "line_no")).alias("first")
         )
-        return found.select(F.lit(job).alias("job"), (F.col("bad_lines") > 0).alias("fails"), "bad_lines", "first.*")
+        # Jobs that refuse the same lines share one scan.
+        alike = [job for job in jobs if MALFORMED[job] is malformed]
+        return found.select(F.explode(F.array(*map(F.lit, alike))).alias("job"), (F.col("bad_lines") > 0).alias("fails"), "bad_lines", "first.*")
 
-    return reduce(DataFrame.unionByName, map(report, jobs))
+    return reduce(DataFrame.unionByName, map(report, dict.fromkeys(MALFORMED[job] for job in jobs)))
 
 
 def strict_run_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:

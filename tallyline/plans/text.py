@@ -149,12 +149,12 @@ def read_word_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of every line of ``text_lines``."""
-    return word_count(read_landed(spark, tables_dir, "text_lines"))
+    return word_count(read_landed(spark, tables_dir, "text_lines", numbered=False))
 
 
 def word_count_digit_buckets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts split by the one-digit pattern."""
-    return word_count_digit_buckets(read_landed(spark, tables_dir, "text_lines"))
+    return word_count_digit_buckets(read_landed(spark, tables_dir, "text_lines", numbered=False))
 
 
 def word_count_combined_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def word_count_combined_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pre-summing counts before the shuffle is what Spark's partial aggregate
     does for every count, so the plan is the same as the digit-split job.
     """
-    lines = read_landed(spark, tables_dir, "text_lines")
+    lines = read_landed(spark, tables_dir, "text_lines", numbered=False)
     partial = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return partial.select(digit_bucket("word").alias("bucket"), "word", "n")
 
@@ -201,12 +201,12 @@ def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_vocabulary_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words."""
-    return vocabulary_size(read_landed(spark, tables_dir, "text_lines"))
+    return vocabulary_size(read_landed(spark, tables_dir, "text_lines", numbered=False))
 
 
 def frequent_words_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words making up at least 0.1% of all tokens."""
-    return frequent_words(read_landed(spark, tables_dir, "text_lines"))
+    return frequent_words(read_landed(spark, tables_dir, "text_lines", numbered=False))
 
 
 # ---- reference SQL (DuckDB, over the landed tables as views) ---------------

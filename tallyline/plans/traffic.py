@@ -31,7 +31,7 @@ from tallyline.functions.fields import (
 )
 from tallyline.operators.ordering import top_rows, with_group_positions, with_positions
 from tallyline.operators.parsing import with_fields
-from tallyline.operators.quality import quarantine, reject_counts
+from tallyline.operators.quality import quarantine, reject_counts, with_reject_counts
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_bucketed_tsv, write_tsv
 from tallyline.sources.workspace import fresh_folder
@@ -101,6 +101,12 @@ def traffic_rejects(parsed: DataFrame) -> DataFrame:
     return reject_counts(parsed)
 
 
+def traffic_totals_with_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``traffic_totals`` and ``traffic_rejects`` from one pass over the log."""
+    sums, rejects = with_reject_counts(parsed, "phone", up=F.sum("up"), down=F.sum("down"))
+    return sums.withColumn("total", F.col("up") + F.col("down")), rejects
+
+
 def sorted_by_total(totals: DataFrame) -> DataFrame:
     """``pos, phone, total, up, down`` in ascending total, then phone."""
     placed = with_positions(totals, [F.col("total"), F.col("phone")])
@@ -244,18 +250,23 @@ def parsed_traffic_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_traffic_log(read_landed(spark, tables_dir, "traffic_log")).drop("line", "hour")
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_traffic_log(read_landed(spark, tables_dir, "traffic_log"))
+def _parsed(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
+    return parse_traffic_log(read_landed(spark, tables_dir, "traffic_log", numbered))
 
 
 def traffic_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up, down and total bytes per phone."""
-    return traffic_totals(_parsed(spark, tables_dir))
+    return traffic_totals(_parsed(spark, tables_dir, numbered=False))
 
 
 def traffic_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected traffic lines per reason."""
-    return traffic_rejects(_parsed(spark, tables_dir))
+    return traffic_rejects(_parsed(spark, tables_dir, numbered=False))
+
+
+def traffic_totals_with_rejects_job(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bytes per phone and rejected lines per reason, from one scan."""
+    return traffic_totals_with_rejects(_parsed(spark, tables_dir, numbered=False))
 
 
 def _written_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

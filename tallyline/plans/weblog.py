@@ -34,7 +34,7 @@ from tallyline.functions.fields import (
     tsv_line,
 )
 from tallyline.operators.parsing import with_fields
-from tallyline.operators.quality import quarantine, reject_counts
+from tallyline.operators.quality import quarantine, reject_counts, with_reject_counts
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import check_output_folder
 
@@ -92,6 +92,11 @@ def page_view_rejects(parsed: DataFrame) -> DataFrame:
     return reject_counts(parsed)
 
 
+def page_views_with_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``page_views`` and ``page_view_rejects`` from one pass over the log."""
+    return with_reject_counts(parsed, "province_id", pv=F.count(F.lit(1)))
+
+
 def page_view_shards(views: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``bucket, province_id, pv`` with the output file chosen by key hash."""
     return views.select(key_hash_bucket("province_id", shards).alias("bucket"), "province_id", "pv")
@@ -151,8 +156,8 @@ def write_page_view_shards(shards: DataFrame, out_dir: str, sources: Sequence[st
 # ---- jobs over a folder of landed tables -----------------------------------
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_pv_log(read_landed(spark, tables_dir, "pv_log"))
+def _parsed(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
+    return parse_pv_log(read_landed(spark, tables_dir, "pv_log", numbered))
 
 
 def parsed_pv_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,12 +167,17 @@ def parsed_pv_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid page views per province."""
-    return page_views(_parsed(spark, tables_dir))
+    return page_views(_parsed(spark, tables_dir, numbered=False))
 
 
 def page_view_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected web log lines per reason."""
-    return page_view_rejects(_parsed(spark, tables_dir))
+    return page_view_rejects(_parsed(spark, tables_dir, numbered=False))
+
+
+def page_views_with_rejects_job(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid page views per province and rejected lines per reason, from one scan."""
+    return page_views_with_rejects(_parsed(spark, tables_dir, numbered=False))
 
 
 def page_view_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +202,7 @@ def province_hourly_page_views_job(spark: SparkSession, tables_dir: str) -> Data
 
 def pv_field_count_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web log rows per field count."""
-    return field_count_profile(read_landed(spark, tables_dir, "pv_log"))
+    return field_count_profile(read_landed(spark, tables_dir, "pv_log", numbered=False))
 
 
 def page_view_visitors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:

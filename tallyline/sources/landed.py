@@ -14,6 +14,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.sources.text_files import follow_text_files, read_text_files
+
 LANDED_SCHEMA = "file_name string, line_no bigint, line string"
 
 # Names of the landed tables this library's jobs read.
@@ -39,48 +41,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, tables_dir: str, name: str, numbered: bool = True) -> DataFrame:
     """Read landed table ``name`` from ``tables_dir`` with its fixed schema.
 
     Where there is no ``<name>.parquet``, a folder ``<name>`` of raw text files
-    is read instead, so every job also runs on the files as they landed.
+    is read instead, so every job also runs on the files as they landed.  Jobs
+    that have no use for line numbers save the pass that counts lines with
+    ``numbered=False``; raw files then have null ones.
     """
-    raw = posixpath.join(tables_dir.rstrip("/"), name)
-    if not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, raw):
-        return read_text_files(spark, raw, numbered=True)
+    if has_raw_text(spark, tables_dir, name):
+        raw = posixpath.join(tables_dir.rstrip("/"), name)
+        lines = read_text_files(spark, [raw], numbered, folder=raw)
+        return lines if numbered else lines.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path(tables_dir, name))
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str], numbered: bool = False) -> DataFrame:
-    """Read plain text files as ``(file_name, line)`` rows.
-
-    ``paths`` may be one path, a comma-separated string of paths, or a list;
-    each may be a file, a folder or a glob.  LF, CR and CRLF end a line and
-    files whose names start with ``_`` or ``.`` are skipped, as Hadoop's line
-    reader does.  ``file_name`` is the full path of the source file.
-
-    With ``numbered`` the rows also carry ``line_no``, the exact 1-based line
-    number inside the file, so raw files give the same ``file_name,
-    line_no, line`` rows as a landed table and every job can run on them.
-    Numbering sorts the lines by file, split offset and position in the
-    split, and counts positions per file without holding a file in one task.
-    """
-    if isinstance(paths, str):
-        paths = [p for p in paths.split(",") if p]
-    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-        F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        ).alias("__tl_order"),
-    )
-    if not numbered:
-        return raw.select("file_name", "line")
-    from tallyline.operators.ordering import with_group_positions
-
-    placed = with_group_positions(raw, ["file_name"], [F.col("__tl_order")], pos="line_no")
-    return placed.select("file_name", "line_no", "line")
+def has_raw_text(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether table ``name`` is there as a folder of raw text files only."""
+    return not path_exists(spark, table_path(tables_dir, name)) and path_exists(spark, posixpath.join(tables_dir.rstrip("/"), name))
 
 
 def base_name(file_name: Column | str) -> Column:
@@ -98,7 +76,7 @@ def arrival_hour(file_name: Column | str) -> Column:
     """The UTC hour that a file is named for, from ``dt=<date>/hr=<hour>`` in its path, or null."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     found = F.regexp_extract(c, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2}/hr=[0-9]{2})(?:/|\z)", 1)
-    return F.try_to_timestamp(F.nullif(found, F.lit("")), F.lit("yyyy-MM-dd/'hr='HH"))
+    return F.try_to_timestamp(F.concat(F.nullif(found, F.lit("")), F.lit("+00")), F.lit("yyyy-MM-dd/'hr='HHx"))
 
 
 def arrival_ranges(lines: DataFrame, count: int) -> list[tuple[str, str]]:
@@ -113,21 +91,32 @@ def arrival_ranges(lines: DataFrame, count: int) -> list[tuple[str, str]]:
 
 
 def read_landed_stream(spark: SparkSession, tables_dir: str, name: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, landing_dir: str | None = None) -> DataFrame:
     """Read landed table ``name`` as a stream of its parquet files.
 
     The table may be one parquet file or a folder of them.  A file-stream
     source needs a folder, so a single file is read through its parent
     folder with a file-name filter.  New files that appear later are picked
     up by later micro-batches.
+
+    Where there is only a folder ``<name>`` of raw text files, those landed
+    since the last call are first numbered and kept in ``landing_dir``, which
+    the stream then follows; each call needs the same ``landing_dir``.
     """
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if has_raw_text(spark, tables_dir, name):
+        if landing_dir is None:
+            raise ValueError(f"{name} holds raw text files; a stream over them needs a landing_dir for their numbered lines")
+        table = posixpath.join(landing_dir, "lines")
+        raw = posixpath.join(tables_dir.rstrip("/"), name)
+        follow_text_files(spark, raw, table, posixpath.join(landing_dir, "checkpoint")).awaitTermination()
+        return reader.option("recursiveFileLookup", "true").parquet(table)
     path = table_path(tables_dir, name)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -89,3 +89,19 @@ def test_strict_joins_fail_and_other_jobs_refuse_the_flag(spark, sf001, scratch)
         main(["word_count", sf001, os.path.join(scratch, "w"), "--strict"], spark=spark)
     with pytest.raises(ValueError, match="refusing"):
         main(["salary_groups", sf001, sf001], spark=spark)
+
+
+def test_rejected_lines_are_reported_with_the_results(spark, sf001, scratch, capsys):
+    """Both come from one scan of the log."""
+    from tallyline.plans import traffic, weblog
+    from tests.support import assert_rows, rows_of
+
+    main(["page_views", sf001, os.path.join(scratch, "pv")], spark=spark)
+    printed = capsys.readouterr().out.splitlines()
+    expected = weblog.page_view_rejects_job(spark, sf001).collect()
+    assert sorted(printed) == sorted(f"rejected {r.n} lines: {r.reason}" for r in expected) and expected
+    views, _ = weblog.page_views_with_rejects_job(spark, sf001)
+    assert_rows(views, rows_of(weblog.page_views_job(spark, sf001)))
+    totals, rejects = traffic.traffic_totals_with_rejects_job(spark, sf001)
+    assert_rows(totals, rows_of(traffic.traffic_totals_job(spark, sf001)))
+    assert_rows(rejects, rows_of(traffic.traffic_rejects_job(spark, sf001)))

@@ -21,6 +21,7 @@ from tallyline.functions import (
     split_fields,
     tsv_line,
 )
+from tallyline.functions.fields import shortest_decimal
 
 
 def _eval(spark, values, expr_fn, schema="v string"):
@@ -118,3 +119,13 @@ def test_first_failure_charges_first_rule_only(spark):
     df = spark.createDataFrame([(1, 1), (0, 1), (0, 0), (1, 0)], "a int, b int")
     reason = first_failure([("a", F.col("a") == 1), ("b", F.col("b") == 1)])
     assert [r[0] for r in df.select(reason).collect()] == [None, "a", "a", "b"]
+
+
+def test_shortest_decimal_reads_back_with_the_fewest_digits(spark):
+    written = {
+        3000.0: "3000.0", 4315.08: "4315.08", 0.0: "0.0", -0.5: "-0.5", 1e7: "1.0E7", 1.5e-4: "1.5E-4", 2e23: "2.0E23", 8.41e21: "8.41E21",
+        -2e23: "-2.0E23", 0.1 + 0.2: "0.30000000000000004", 1234567.1234567892: "1234567.1234567892", 5e-324: "4.9E-324", 1 / 3: "0.3333333333333333",
+        9007199254740993.0: "9.007199254740992E15",
+    }
+    rows = spark.createDataFrame([(x,) for x in written], "x double").select("x", shortest_decimal("x").alias("t")).collect()
+    assert {r.x: r.t for r in rows} == written

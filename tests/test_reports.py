@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_group_positions
 from tallyline.plans import incremental, sessions, text, traffic, weblog
-from tests.support import assert_rows, landed
+from tallyline.sources.landed import arrival_hour
+from tests.support import assert_rows, landed, rows_of
 
 
 def _view(visitor: str, session: str, url: str, time: str) -> str:
@@ -118,3 +119,14 @@ def test_traffic_per_host_and_hour(spark):
     assert {r.host: (r.up, r.down) for r in traffic.host_totals(parsed).collect()} == {"h": (106, 7), "": (10, -3)}
     got = {r.hour and r.hour.hour: (r.up, r.down) for r in traffic.hourly_totals(parsed).collect()}
     assert got == {0: (11, -1), 1: (100, 0), None: (5, 5)}
+
+
+def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
+    expected = rows_of(sessions.daily_visit_report_job(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_rows(sessions.daily_visit_report_job(spark, sf001), expected)
+        hour = spark.range(1).select(F.unix_seconds(arrival_hour(F.lit("log/dt=2026-03-02/hr=05/a"))))
+        assert hour.first()[0] == 1772427600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
