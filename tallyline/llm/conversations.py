@@ -22,7 +22,7 @@ from tallyline.sources.workspace import checkpoint_root
 
 NAME = 16
 #: Different conversations in a container at most, and the share of all above which it is larger.
-CONTAINER, CONTAINER_SHARE = 2000, 1 / 10_000
+CONTAINER, CONTAINER_SHARE = 200, 1 / 10_000
 #: Neighbouring ids that are written out together.
 ID_BLOCK = 4096
 BATCH = 10_000
