@@ -3,7 +3,7 @@
 A merged table lives in a folder of numbered versions::
 
     <table_dir>/v=00000001/<summary>/   one parquet dataset per summary
-    <table_dir>/v=00000001/files/       every file name merged so far
+    <table_dir>/v=00000001/files/       the file names merged in this version
 
 A version counts only once its ``files`` dataset is fully written (Spark
 leaves a ``_SUCCESS`` marker after a job commits), and it is written last.
@@ -11,11 +11,11 @@ A merge that stops half way therefore leaves an incomplete version that
 readers ignore and the next merge overwrites.  Rows from files already in
 the ledger are skipped, so merging a file twice changes nothing.
 
-Each merge adds the batch's summaries to the previous version's and writes
-the result as the next version: the work is one aggregate over the batch plus
-one re-aggregation of ``old + delta`` by key.  Old versions are kept (they
-are the table's history); removing them is left to the table's owner.  A
-table has one writer at a time: two merges running at once would both write
+A version holds the summaries of its batch only, so a merge costs one aggregate
+over the batch.  Every ``WHOLE_EVERY``-th version also takes in all earlier ones.
+Readers add up the last whole version and the few after it, so reading does not
+get slower as merges go on.  Old versions are kept (they are the table's
+history); removing them is left to the table's owner.  A table has one writer at a time: two merges running at once would both write
 the same next version.
 """
 
@@ -31,6 +31,7 @@ from tallyline.sources.landed import arrival_ranges
 from tallyline.sources.workspace import checkpoint_root
 
 FILES = "files"
+WHOLE_EVERY = 8
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -56,17 +57,27 @@ def committed_version(spark: SparkSession, table_dir: str) -> int:
     return 0
 
 
-def read_summary(spark: SparkSession, table_dir: str, summary: str) -> DataFrame | None:
-    """The latest committed rows of ``summary``, or None before the first merge."""
-    version = committed_version(spark, table_dir)
+def _parts(spark: SparkSession, table_dir: str, summary: str, version: int) -> DataFrame | None:
+    """The rows of ``summary`` up to ``version``; a key may have one row for each version read."""
     if version == 0:
         return None
-    return spark.read.parquet(posixpath.join(_version_dir(table_dir, version), summary))
+    first = max(1, version - version % WHOLE_EVERY)
+    return spark.read.parquet(*[posixpath.join(_version_dir(table_dir, v), summary) for v in range(first, version + 1)])
+
+
+def _added_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in parts.columns if m not in keys])
+
+
+def read_summary(spark: SparkSession, table_dir: str, summary: str, keys: list[str]) -> DataFrame | None:
+    """The committed rows of ``summary``, one for each of its ``keys``, or None before the first merge."""
+    parts = _parts(spark, table_dir, summary, committed_version(spark, table_dir))
+    return None if parts is None else _added_up(parts, keys)
 
 
 def merged_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """``file_name`` of every file merged into the table so far."""
-    files = read_summary(spark, table_dir, FILES)
+    files = _parts(spark, table_dir, FILES, committed_version(spark, table_dir))
     if files is None:
         return spark.createDataFrame([], "file_name string")
     return files
@@ -81,8 +92,8 @@ def merge_batch(
     """Add the not-yet-merged files of ``batch`` into the table.
 
     ``batch`` holds landed rows (with ``file_name``) of whole files.
-    ``summarize`` turns rows into named summaries whose non-key columns are
-    sums; ``keys`` names each summary's key columns.  Returns the table's
+    ``summarize`` turns rows into named summaries, one row per key, whose other
+    columns are sums; ``keys`` names each summary's key columns.  Returns the table's
     version after the merge (unchanged when every file was merged before).
     """
     spark = batch.sparkSession
@@ -99,17 +110,15 @@ def merge_batch(
         return version
 
     target = _version_dir(table_dir, version + 1)
+    whole = (version + 1) % WHOLE_EVERY == 0
     # Usually the whole batch is new, and its rows need no join.
     fresh = batch if found == batch_files.count() else batch.join(new_files, "file_name", "left_semi")
     for name, delta in summarize(fresh).items():
-        key_cols = keys[name]
-        measures = [c for c in delta.columns if c not in key_cols]
-        previous = read_summary(spark, table_dir, name)
-        combined = delta if previous is None else previous.select(*delta.columns).unionByName(delta)
-        merged = combined.groupBy(*key_cols).agg(*[F.sum(m).alias(m) for m in measures])
-        merged.write.mode("overwrite").parquet(posixpath.join(target, name))
-
-    ledger = done.unionByName(new_files)
+        if whole and (previous := _parts(spark, table_dir, name, version)) is not None:
+            delta = _added_up(previous.select(*delta.columns).unionByName(delta), keys[name])
+        delta.write.mode("overwrite").parquet(posixpath.join(target, name))
+
+    ledger = done.unionByName(new_files) if whole else new_files
     ledger.write.mode("overwrite").parquet(posixpath.join(target, FILES))
     new_files.unpersist()
     return version + 1

@@ -53,18 +53,18 @@ def merge_traffic_totals(table_dir: str, batch: DataFrame) -> int:
 
 def merged_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``word, n`` as merged so far."""
-    return read_summary(spark, table_dir, "counts").select("word", "n")
+    return read_summary(spark, table_dir, "counts", WORD_KEYS["counts"]).select("word", "n")
 
 
 def merged_traffic_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """``phone, up, down, total`` as merged so far."""
-    kept = read_summary(spark, table_dir, "sums").filter(F.col("reason").isNull())
+    kept = read_summary(spark, table_dir, "sums", TRAFFIC_KEYS["sums"]).filter(F.col("reason").isNull())
     return kept.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
 def merged_traffic_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """``reason, n`` as merged so far."""
-    return read_summary(spark, table_dir, "sums").filter(F.col("reason").isNotNull()).select("reason", "n")
+    return read_summary(spark, table_dir, "sums", TRAFFIC_KEYS["sums"]).filter(F.col("reason").isNotNull()).select("reason", "n")
 
 
 def word_count_merge_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:

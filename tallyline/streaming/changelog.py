@@ -6,7 +6,9 @@ batch is written to ``<table_dir>/batch=<id>/``; the table's current content
 is, for every key, the row of its highest batch.  Writing a batch replaces
 that batch's folder, so a batch that is re-run after a restart (Spark re-runs
 the last uncommitted batch from its checkpoint) writes the same rows again
-instead of adding them twice.  The aggregate's state lives in the query's
+instead of adding them twice.  After every ``SNAPSHOT_EVERY``-th batch the
+current content is written to ``<table_dir>/_snapshots/``, and readers take only
+the last finished snapshot and the batches after it.  The aggregate's state lives in the query's
 checkpoint folder, so a restarted query continues from its last committed
 batch without losing or double counting lines.
 """
@@ -14,22 +16,25 @@ batch without losing or double counting lines.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch"
+SNAPSHOT_EVERY = 10
 
 
 def write_updates(
     updates: DataFrame,
+    keys: list[str],
     table_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start writing a streaming aggregate's updated rows to ``table_dir``.
+    """Start writing a streaming aggregate's updated rows, one per ``keys``, to ``table_dir``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; by default the
     query processes everything available now and then stops.
@@ -37,6 +42,9 @@ def write_updates(
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(posixpath.join(table_dir, f"{BATCH}={batch_id}"))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            current = _latest(_changes(rows.sparkSession, table_dir, before=batch_id), keys)
+            current.write.mode("overwrite").parquet(posixpath.join(table_dir, "_snapshots", f"{BATCH}={batch_id}"))
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -76,6 +84,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _numbered(spark: SparkSession, folder: str, marker: str = "") -> dict[int, str]:
+    """Paths of the batches in ``folder`` by number; only those that hold ``marker``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    found = {int(n.partition("=")[2]): posixpath.join(folder, n) for n in names if n.startswith(f"{BATCH}=")}
+    return {k: p for k, p in found.items() if not marker or _exists(spark, posixpath.join(p, marker))}
+
+
+def _changes(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The last finished snapshot (of a batch ``before`` the given one) and all batches after it."""
+    folder = posixpath.join(table_dir, "_snapshots")
+    snapshots = {k: p for k, p in _numbered(spark, folder, "_SUCCESS").items() if before is None or k < before}
+    last = max(snapshots, default=-1)
+    later = [p for k, p in _numbered(spark, table_dir).items() if k > last]
+    parts = [spark.read.option("basePath", table_dir).parquet(*later)] if later else []
+    if snapshots:
+        parts.append(spark.read.option("basePath", folder).parquet(snapshots[last]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    # One aggregate for each number keeps this a hash aggregate, without sorting.
+    return changes.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+
+
 def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Current content of a table written by :func:`write_updates`.
 
@@ -84,10 +120,7 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: st
     """
     if not _exists(spark, table_dir):
         return spark.createDataFrame([], schema)
-    raw = spark.read.parquet(table_dir)
-    values = [c for c in raw.columns if c not in keys and c != BATCH]
-    # One aggregate for each number keeps this a hash aggregate, without sorting.
-    return raw.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+    return _latest(_changes(spark, table_dir), keys)
 
 
 def appended_rows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

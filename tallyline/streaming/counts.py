@@ -57,7 +57,7 @@ def _await(queries: list[StreamingQuery]) -> None:
 def start_word_count(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                      trigger: dict | None = None) -> list[StreamingQuery]:
     """Running ``word, n`` over a stream of text lines."""
-    return [write_updates(text.word_count(lines), table_dir, checkpoint_dir, trigger)]
+    return [write_updates(text.word_count(lines), ["word"], table_dir, checkpoint_dir, trigger)]
 
 
 def word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def start_page_views(lines: DataFrame, table_dir: str, checkpoint_dir: str,
         "reason", F.when(F.col("reason").isNull(), F.col("province_id")).alias("province_id")
     )
     counts = keyed.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
-    return [write_updates(counts, table_dir, checkpoint_dir, trigger)]
+    return [write_updates(counts, ["reason", "province_id"], table_dir, checkpoint_dir, trigger)]
 
 
 def _page_view_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def start_traffic_totals(lines: DataFrame, table_dir: str, quarantine_dir: str,
     )
     rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return [
-        write_updates(sums, table_dir, posixpath.join(checkpoint_dir, "totals"), trigger),
+        write_updates(sums, ["phone"], table_dir, posixpath.join(checkpoint_dir, "totals"), trigger),
         write_appends(rejected, quarantine_dir, posixpath.join(checkpoint_dir, "quarantine"), trigger),
     ]
 
@@ -164,7 +164,7 @@ def start_hourly(
         .agg(*aggs)
         .select(*keys, "hour", "ahead", *measures)
     )
-    return [write_updates(hourly, table_dir, checkpoint_dir, trigger)]
+    return [write_updates(hourly, [*keys, "hour", "ahead"], table_dir, checkpoint_dir, trigger)]
 
 
 def hourly_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:

@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyline.plans import text, traffic, weblog
-from tallyline.sources.landed import LANDED_SCHEMA, read_landed
+from tallyline.sources.landed import LANDED_SCHEMA, read_landed, read_landed_stream
 from tallyline.streaming import counts as streams
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, landed, rows_of
 
 
 def _land_in_files(spark, df, folder, files):
@@ -149,3 +149,19 @@ def test_late_drop_job_drops_exactly_the_late_lines(spark, sf001):
         newest = max(x for x in (newest, part.hour.max()) if x is not None)
     got = streams.traffic_hourly_late_drop_stream_job(spark, sf001).agg({"lines": "sum"}).first()[0]
     assert got == expected < len(kept)
+
+
+def test_reading_a_changelog_takes_a_snapshot_and_the_batches_after_it(spark, scratch, monkeypatch):
+    from tallyline.streaming import changelog, counts
+
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 3)
+    table, said = f"{scratch}/table", []
+    for number in range(8):
+        landed(spark, [f"w{number % 3} both"], f"in/{number}").coalesce(1).write.mode("append").parquet(f"{scratch}/in/text_lines.parquet")
+        said += [f"w{number % 3}", "both"]
+        lines = read_landed_stream(spark, f"{scratch}/in", "text_lines")
+        for query in counts.start_word_count(lines, table, f"{scratch}/checkpoint"):
+            query.awaitTermination()
+        assert_rows(counts.word_counts(spark, table), sorted((w, said.count(w)) for w in set(said)))
+    read = counts.word_counts(spark, table).inputFiles()
+    assert any("_snapshots" in f for f in read) and len({f.rsplit("/", 2)[1] for f in read}) <= 4
