@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.plans import hr, incremental, landing, people, sessions, strict, text, traffic, weblog
+from tallyline.plans import hr, incremental, landing, people, phones, sessions, strict, text, traffic, visitors, weblog
 from tallyline.sources.landed import LANDED_TABLES, read_landed, read_landed_stream, table_path
 from tallyline.sources.sinks import write_table
 from tallyline.streaming import counts as streams
@@ -184,6 +184,12 @@ JOBS: dict[str, Callable] = {
     "daily_visit_report": _table(sessions.daily_visit_report_job),
     "traffic_tier_crossings": _table(traffic.traffic_tier_crossings_job),
     "word_file_index": _table(text.word_file_index_job),
+    "file_keywords": _table(text.file_keywords_job),
+    "phone_profiles": _table(phones.phone_profiles_job),
+    "order_attribution": _table(visitors.order_attribution_job),
+    "visitor_identities": _table(visitors.visitor_identities_job),
+    "products_viewed_together": _table(visitors.products_viewed_together_job),
+    "visitor_retention": _table(visitors.visitor_retention_job),
     # Fold files not merged before into the persistent table at out_dir.
     "merge_word_counts": _merge_word_counts,
     "merge_traffic_totals": _merge_traffic_totals,

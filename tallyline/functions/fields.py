@@ -155,6 +155,11 @@ def parse_track_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(TRACK_TIME_TEXT), parsed)
 
 
+def utc_day(ts: ColumnOrName) -> Column:
+    """The UTC date of a timestamp, in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86_400).cast("int"))
+
+
 def truncate_to_hour(ts: ColumnOrName) -> Column:
     """Start of the UTC hour holding ``ts``, independent of the session zone."""
     seconds = F.unix_seconds(_col(ts))

@@ -120,6 +120,28 @@ def with_group_positions(
     return rows.withColumn(pos, F.col("__tl_gpos") - start + F.lit(1)).select(*df.columns, pos)
 
 
+def with_last_before(df: DataFrame, group_by: list[str], order_by: list[ColumnOrName], value: str) -> DataFrame:
+    """Fill nulls in ``value`` with the last value before them in their group, in ``order_by`` order.
+
+    This is an as-of join once both sides are put into one table: rows that
+    look for a value have none of their own.  Equivalent to a running ``last``
+    that ignores nulls, but without putting a whole group into one task: rows
+    are range-sorted, and each sorted partition starts from the last value that
+    the partitions before it hold.
+    """
+    placed = _placed(df, [*group_by, *order_by], "__tl_pos")
+    found = F.when(F.col(value).isNotNull(), F.struct(F.struct(*group_by).alias("group"), F.col(value).alias("value")))
+    ends = placed.groupBy(_PID).agg(F.max_by(found, F.when(F.col(value).isNotNull(), F.col(_IDX))).alias("__tl_end"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted data: a bounded broadcast.
+    carried = ends.select(_PID, F.last("__tl_end", ignorenulls=True).over(earlier).alias("__tl_carried"))
+    within = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = placed.join(F.broadcast(carried), _PID)
+    rows = rows.withColumn("__tl_last", F.coalesce(F.last(found, ignorenulls=True).over(within), "__tl_carried"))
+    own = F.col("__tl_last.group").eqNullSafe(F.struct(*group_by))
+    return rows.withColumn(value, F.when(own, F.col("__tl_last.value"))).select(*df.columns)
+
+
 def runs_of_equal_neighbours(
     df: DataFrame,
     order_by: list[ColumnOrName],
@@ -199,3 +221,13 @@ def top_rows(df: DataFrame, order_by: list[ColumnOrName], k: int, rank: str = "r
     head = df.orderBy(*keys).limit(k)
     # At most k rows: a window over them is one small task.
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
+
+
+def top_rows_per_group(df: DataFrame, group_by: list[str], order_by: list[ColumnOrName], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order_by`` order, numbered 1..k in ``rank``.
+
+    Spark keeps only ``k`` rows per group and task before the shuffle, so a
+    group of any size is cut down where its rows lie.
+    """
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*[_as_col(c) for c in order_by]))
+    return df.withColumn(rank, place).where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))

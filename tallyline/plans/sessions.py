@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.fields import field, split_fields
+from tallyline.functions.fields import field, split_fields, utc_day
 from tallyline.plans import weblog
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import write_table
@@ -44,10 +44,9 @@ def web_sessions(parsed: DataFrame) -> DataFrame:
 
 def daily_visit_report(sessions: DataFrame) -> DataFrame:
     """Sessions, visitors, views, one-page sessions and mean length per UTC day of session start."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("start_time") / 86_400).cast("int"))
     seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1e6)
     # Counted per visitor first, so that distinct visitors need no second pass over a busy day.
-    per_visitor = sessions.groupBy(day.alias("day"), "visitor_id").agg(
+    per_visitor = sessions.groupBy(utc_day("start_time").alias("day"), "visitor_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("views").alias("views"),
         F.count_if(F.col("views") == 1).alias("one_page_sessions"),

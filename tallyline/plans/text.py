@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import has_one_digit, split_fields
-from tallyline.operators.ordering import top_rows, with_group_positions
+from tallyline.operators.ordering import top_rows, top_rows_per_group, with_group_positions
 from tallyline.sources.landed import read_landed
 from tallyline.sources.sinks import read_lines_in_file_order, write_bucketed_tsv, write_table, write_tsv
 from tallyline.sources.workspace import checkpoint_root, fresh_folder
@@ -47,6 +47,22 @@ def word_file_index(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``file_name, rank, word, n, score``: the ``k`` words that best tell each file apart from the others.
+
+    The score is the word's count in the file times the logarithm of all files
+    over the files that hold the word, to six decimals; ties go by word.
+    """
+    tokens = lines.select("file_name", F.explode(split_fields("line", " ")).alias("word")).where("word != ''")
+    counts = tokens.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    files = lines.select("file_name").distinct().agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("n") * F.log(files / F.col("holders")), 6).alias("score")
+    scored = counts.join(holders, "word").select("file_name", "word", "n", score)
+    ranked = top_rows_per_group(scored, ["file_name"], [F.col("score").desc(), "word"], k)
+    return ranked.select("file_name", "rank", "word", "n", "score")
+
+
 def digit_bucket(word: Column | str = "word") -> Column:
     """0 for a word with exactly one ASCII digit, else 1."""
     w = F.col(word) if isinstance(word, str) else word
@@ -194,6 +210,11 @@ def word_file_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best tell each file apart from the rest."""
+    return file_keywords(read_landed(spark, tables_dir, "text_lines", numbered=False))
+
+
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words."""
     return top_words(word_count_job(spark, tables_dir))
@@ -218,6 +239,16 @@ FROM (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word
 GROUP BY word
 """
 
+FILE_KEYWORDS_SQL = """
+WITH c AS (SELECT file_name, word, count(*) AS n
+           FROM (SELECT file_name, unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM text_lines) AS t
+           WHERE word <> '' GROUP BY ALL),
+     s AS (SELECT file_name, word, n, round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines)
+                                                   / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank, word, n, score
+FROM s QUALIFY rank <= 10
+"""
+
 WORD_COUNT_DIGIT_BUCKETS_SQL = f"""
 SELECT CAST(CASE WHEN regexp_full_match(word, '[^0-9]*[0-9][^0-9]*') THEN 0 ELSE 1 END AS INTEGER)
          AS bucket,

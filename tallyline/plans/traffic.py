@@ -52,12 +52,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def parse_traffic_log(lines: DataFrame) -> DataFrame:
+def parse_traffic_log(lines: DataFrame, also: dict[str, int] | None = None) -> DataFrame:
     """Typed positional fields of every traffic row plus its reject reason.
 
     Columns: ``file_name, line_no, line, n_fields, phone, host, report_time,
     hour, up, down, reason``.  ``up``/``down`` are null unless valid;
-    ``reason`` is null for kept lines.
+    ``reason`` is null for kept lines.  ``also`` names further fields to keep as
+    written, with their positions.
     """
     split = with_fields(lines, ["file_name", "line_no", "line"])
     f = F.col("__tl_f")
@@ -75,6 +76,7 @@ def parse_traffic_log(lines: DataFrame) -> DataFrame:
         parse_integer(up_text, "bigint").alias("up"),
         parse_integer(down_text, "bigint").alias("down"),
         (is_integer(up_text, "bigint") & is_integer(down_text, "bigint")).alias("__tl_ok"),
+        *[field(f, at).alias(name) for name, at in (also or {}).items()],
     )
     reason = first_failure(
         [

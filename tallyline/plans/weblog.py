@@ -48,11 +48,12 @@ PROVINCE_FIELD = 23
 SHARDS = 3
 
 
-def parse_pv_log(lines: DataFrame) -> DataFrame:
+def parse_pv_log(lines: DataFrame, also: dict[str, int] | None = None) -> DataFrame:
     """Typed positional fields of every web log row plus its reject reason.
 
     Columns: ``file_name, line_no, line, n_fields, url, visitor_id,
     province_id, track_time, reason`` (``reason`` is null for kept lines).
+    ``also`` names further fields to keep as written, with their positions.
     The line is split once; all fields are read from that one array.
     """
     split = with_fields(lines, ["file_name", "line_no", "line"])
@@ -66,6 +67,7 @@ def parse_pv_log(lines: DataFrame) -> DataFrame:
         field(f, VISITOR_FIELD).alias("visitor_id"),
         field(f, PROVINCE_FIELD).alias("province_id"),
         parse_track_time(field(f, TRACK_TIME_FIELD)).alias("track_time"),
+        *[field(f, at).alias(name) for name, at in (also or {}).items()],
     )
     reason = first_failure(
         [

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyline.plans import hr, incremental, landing, people, text, traffic, weblog
+from tallyline.plans import hr, incremental, landing, people, phones, text, traffic, visitors, weblog
 from tallyline.streaming import counts as streams
 from tests.support import assert_matches_sql, duckdb_on
 
@@ -39,6 +39,7 @@ CASES = [
     (text.word_frequency_buckets_job, text.WORD_FREQUENCY_BUCKETS_SQL),
     (text.word_frequency_bucket_files_job, text.WORD_FREQUENCY_BUCKET_FILES_SQL),
     (text.top_words_job, text.TOP_WORDS_SQL),
+    (text.file_keywords_job, text.FILE_KEYWORDS_SQL),
     (traffic.traffic_totals_job, traffic.TRAFFIC_TOTALS_SQL),
     (traffic.traffic_rejects_job, traffic.TRAFFIC_REJECTS_SQL),
     (traffic.traffic_sorted_job, traffic.TRAFFIC_SORTED_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (traffic.traffic_tier_summary_job, traffic.TRAFFIC_TIER_SUMMARY_SQL),
     (traffic.traffic_hourly_totals_job, traffic.TRAFFIC_HOURLY_TOTALS_SQL),
     (traffic.top_phones_job, traffic.TOP_PHONES_SQL),
+    (phones.phone_profiles_job, phones.PHONE_PROFILES_SQL),
     (weblog.page_views_job, weblog.PAGE_VIEWS_SQL),
     (weblog.page_view_rejects_job, weblog.PAGE_VIEW_REJECTS_SQL),
     (weblog.page_view_shards_job, weblog.PAGE_VIEW_SHARDS_SQL),
@@ -57,6 +59,9 @@ CASES = [
     (weblog.pv_field_count_profile_job, weblog.PV_FIELD_COUNT_PROFILE_SQL),
     (weblog.url_page_views_job, weblog.URL_PAGE_VIEWS_SQL),
     (weblog.province_hourly_page_views_job, weblog.PROVINCE_HOURLY_PAGE_VIEWS_SQL),
+    (visitors.order_attribution_job, visitors.ORDER_ATTRIBUTION_SQL),
+    (visitors.products_viewed_together_job, visitors.PRODUCTS_VIEWED_TOGETHER_SQL),
+    (visitors.visitor_retention_job, visitors.VISITOR_RETENTION_SQL),
     (incremental.word_count_merge_job, text.WORD_COUNT_SQL),
     (incremental.traffic_totals_merge_job, traffic.TRAFFIC_TOTALS_SQL),
     (streams.word_count_stream_job, text.WORD_COUNT_SQL),
@@ -81,6 +86,8 @@ ODD_CASES = [c for c in CASES if c[0] in (
     hr.lookup_last_wins_job, hr.left_join_job, hr.employee_id_conflicts_job, landing.relanded_line_report_job, landing.rejects_per_file_job,
     people.people_sorted_job, people.people_duplicates_job, people.salary_runs_job, text.word_count_job,
     traffic.traffic_totals_job, traffic.traffic_tiers_job, weblog.page_views_job, weblog.page_view_rejects_job,
+    text.file_keywords_job, phones.phone_profiles_job, visitors.order_attribution_job,
+    visitors.products_viewed_together_job, visitors.visitor_retention_job,
 )]
 
 

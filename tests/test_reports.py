@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_group_positions
-from tallyline.plans import incremental, sessions, text, traffic, weblog
+from tallyline.plans import incremental, phones, sessions, text, traffic, weblog
 from tallyline.sources.landed import arrival_hour
 from tests.support import assert_rows, landed, rows_of
 
@@ -130,3 +131,26 @@ def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
         assert hour.first()[0] == 1772427600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_phone_profiles_with_ties_and_missing_values(spark):
+    def line(time: int | str, phone: str, host: str, category: str, up: int) -> str:
+        return "\t".join([str(time), phone, "mac", "ip", host, category, "1", "1", str(up), "0", "200"])
+
+    base, hour = 1_772_323_200_000, 3_600_000
+    lines = [
+        line(base + 5 * hour, "p", "b", "", 10),
+        line(base + 26 * hour, "p", "a", "", 10),
+        line("soon", "p", "", "", 500),
+        line("soon", "q", "h", "news", 0),
+    ]
+    got = phones.phone_profiles(traffic.parse_traffic_log(landed(spark, lines), {"category": phones.CATEGORY_FIELD}))
+    first, last = datetime(2026, 3, 1, 5), datetime(2026, 3, 2, 2)
+    assert_rows(got, [("p", 3, 520, first, last, 2, 2, "a", None), ("q", 1, 0, None, None, 0, None, "h", "news")])
+
+
+def test_keywords_count_files_without_words(spark):
+    lines = landed(spark, ["a a b c", "b  b"], "f1").unionAll(landed(spark, ["a"], "f2")).unionAll(landed(spark, ["", " "], "f3"))
+    score = lambda n, holders: round(n * math.log(3 / holders), 6)
+    expected = [("f1", 1, "b", 3, score(3, 1)), ("f1", 2, "c", 1, score(1, 1)), ("f2", 1, "a", 1, score(1, 2))]
+    assert_rows(text.file_keywords(lines, 2), expected)
