@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tallyline.llm.texts import with_text_results, words
 
-#: Letters in a piece at most, and letters after which a long word is cut.
-PIECE, WIDTH = 8, 24
-BLOCK = 1 << 13
+#: Letters of a word that are looked at together.
+WIDTH = 24
+#: Rows of letters that are looked at together: of short words, and of longer ones.
+BLOCK, LONG_BLOCK = 1 << 13, 1 << 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Probability of a letter that no piece covers, in every language.
 UNKNOWN = 1e-7
@@ -31,25 +32,29 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted piece hashes and the probability of each piece in each language; the last row is zero."""
+    """Sorted piece hashes and the probability of each piece in each language; the last row is zero.
+
+    ``longest`` is the number of letters of the longest piece.
+    """
 
     languages: tuple[str, ...]
     pieces: np.ndarray
     probabilities: np.ndarray
+    longest: int
 
 
-def piece_hashes(model_file: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's pieces that lie within one word."""
+def piece_hashes(model_file: str) -> tuple[np.ndarray, int]:
+    """Sorted hashes of the vocabulary's pieces that lie within one word, and the length of the longest."""
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(vocabulary.get_piece_size())
     special = {i for i in ids if vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i) or vocabulary.is_unused(i)}
     usable = {vocabulary.id_to_piece(i) for i in ids if i not in special}
-    usable = [p for p in usable if 0 < len(p) <= PIECE and "▁" not in p[1:]]
+    usable = [p for p in usable if p and "▁" not in p[1:]]
     found = np.zeros(len(usable), np.uint64)
     for k, piece in enumerate(usable):
         for letter in piece:
-            found[k] = found[k] * BASE + np.uint64(ord(letter) + 1)
-    return np.unique(found)
+            found[k] = (int(found[k]) * int(BASE) + ord(letter) + 1) % (1 << 64)
+    return np.unique(found), max(map(len, usable))
 
 
 def _letters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,15 +72,19 @@ def _letters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, length, word
 
 
-def _lattice(letters: np.ndarray, length: np.ndarray, pieces: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """Place in ``pieces`` of each span ``(start, end)`` of the rows that reach it; ``len(pieces)`` for none."""
-    sums = np.zeros((len(letters), WIDTH + 1), np.uint64)
-    for i in range(WIDTH):
+def _lattice(letters: np.ndarray, length: np.ndarray, model: LanguageModel, known: int = 0) -> dict[tuple[int, int], np.ndarray]:
+    """Place among the pieces of each span ``(start, end)`` of the rows that reach it; their number for none.
+
+    Only spans that end behind the first ``known`` letters are looked up.
+    """
+    pieces, width = model.pieces, letters.shape[1]
+    sums = np.zeros((len(letters), width + 1), np.uint64)
+    for i in range(width):
         sums[:, i + 1] = sums[:, i] * BASE + letters[:, i].astype(np.uint64) + np.uint64(1)
-    found, power = {}, [np.uint64(pow(int(BASE), k, 1 << 64)) for k in range(PIECE + 1)]
-    for end in range(1, WIDTH + 1):
+    found, power = {}, [np.uint64(pow(int(BASE), k, 1 << 64)) for k in range(model.longest + 1)]
+    for end in range(known + 1, width + 1):
         reach = int(np.searchsorted(-length, -end, side="right"))
-        for start in range(max(0, end - PIECE), end if reach else 0):
+        for start in range(max(0, end - model.longest), end if reach else 0):
             hashed = sums[:reach, end] - sums[:reach, start] * power[end - start]
             place = np.searchsorted(pieces, hashed)
             found[start, end] = np.where(pieces[np.minimum(place, len(pieces) - 1)] == hashed, place, len(pieces))
@@ -92,26 +101,81 @@ def _forward(lattice: dict, rows: int, probabilities: np.ndarray) -> np.ndarray:
     return total
 
 
+def _transfers(letters: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """How the probabilities at each row's places follow from those at its first ``longest`` places.
+
+    The forward algorithm is linear, so it runs from each of these places alone
+    and for all rows at once: rows, places, languages, first places.
+    """
+    first = model.longest
+    total = np.zeros((len(letters), letters.shape[1] + 1, len(model.languages), first))
+    total[:, np.arange(first), :, np.arange(first)] = 1
+    for (start, end), place in _lattice(letters, np.full(len(letters), letters.shape[1]), model, first - 1).items():
+        total[:, end] += total[:, start] * (model.probabilities[place] + (UNKNOWN if end - start == 1 else 0))[:, :, None]
+    return total
+
+
+def _long_word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
+    """Logarithm of each word's probability in each language, for words of any length.
+
+    Words are taken ``WIDTH`` letters at a time.  Each stretch starts from the
+    probabilities at the last ``longest`` places before it, which is as far back
+    as a piece can reach, so no way to cut a word is left out.
+    """
+    back = model.longest - 1
+    filler = "\0" * back
+    letters = np.frombuffer("".join(f"{filler}▁{word}" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(word) + 1 for word in words], np.int64)
+    stretches = -(-sizes // WIDTH)
+    owner = np.repeat(np.arange(len(words)), stretches)
+    done = WIDTH * (np.arange(len(owner)) - (np.cumsum(stretches) - stretches)[owner])
+    starts = (np.cumsum(sizes + back) - sizes - back)[owner] + done
+    ends = back + np.minimum(WIDTH, sizes[owner] - done)
+    scores = np.zeros((len(words), len(model.languages)))
+    begin = np.zeros((len(model.languages), model.longest, 1))
+    begin[:, -1] = 1
+    state = begin
+    for first in range(0, len(owner), LONG_BLOCK):
+        part = slice(first, first + LONG_BLOCK)
+        steps = _transfers(letters[np.minimum(starts[part, None] + np.arange(back + WIDTH), len(letters) - 1)], model)
+        # The last places of each stretch: rows, languages, places, first places.
+        steps = steps[np.arange(len(steps))[:, None], ends[part, None] + np.arange(-back, 1)].transpose(0, 2, 1, 3)
+        for word, before, step in zip(owner[part], done[part], steps, strict=True):
+            state = step @ (state if before else begin)
+            # The last place is always reachable, letter by letter, so it sets the scale.
+            reached = np.maximum(state[:, -1:], 1e-300)
+            state = state / reached
+            scores[word] += np.log(reached[:, 0, 0])
+    return scores
+
+
 def word_scores(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Logarithm of each word's probability in each language."""
-    letters, length, word = _letters(vocabulary)
-    scores = np.zeros((len(vocabulary), len(model.languages)))
+    """Logarithm of each word's probability in each language, summed over all ways to cut it into pieces."""
+    long = pc.greater_equal(pc.utf8_length(vocabulary), WIDTH).to_numpy(zero_copy_only=False)
+    letters, length, word = _letters(vocabulary.filter(pa.array(~long)))
+    reached = np.zeros((len(letters), len(model.languages)))
     for start in range(0, len(letters), BLOCK):
         part = slice(start, start + BLOCK)
-        total = _forward(_lattice(letters[part], length[part], model.pieces), len(letters[part]), model.probabilities)
-        reached = np.log(np.maximum(total[np.arange(len(total)), length[part]], 1e-300))
-        np.add.at(scores, word[part], reached)
+        total = _forward(_lattice(letters[part], length[part], model), len(letters[part]), model.probabilities)
+        reached[part] = np.log(np.maximum(total[np.arange(len(total)), length[part]], 1e-300))
+    scores = np.zeros((len(vocabulary), len(model.languages)))
+    scores[np.flatnonzero(~long)[word]] = reached
+    if long.any():
+        scores[long] = _long_word_scores(vocabulary.filter(pa.array(long)).to_pylist(), model)
     return scores
 
 
 def _expected_counts(vocabulary: pa.Array, counts: np.ndarray, language: int, model: LanguageModel) -> np.ndarray:
-    """How often each piece is expected in the counted words of one language."""
+    """How often each piece is expected in the counted words of one language.
+
+    Longer words are learnt from in stretches of ``WIDTH`` letters.
+    """
     letters, length, word = _letters(vocabulary)
     own = model.probabilities[:, language : language + 1]
     expected = np.zeros(len(own))
     for first in range(0, len(letters), BLOCK):
         part = slice(first, first + BLOCK)
-        lattice = _lattice(letters[part], length[part], model.pieces)
+        lattice = _lattice(letters[part], length[part], model)
         total = _forward(lattice, len(letters[part]), own)[:, :, 0]
         rest = np.zeros_like(total)
         rest[np.arange(len(rest)), length[part]] = counts[word[part]] / np.maximum(total[np.arange(len(rest)), length[part]], 1e-300)
@@ -141,10 +205,10 @@ def learn(docs: DataFrame, model_file: str, usable: Column | None = None, per_la
     sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
     token = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
     counts = sample.select("lang", token).where("word != ''").groupBy("lang", "word").count().persist()
-    pieces = piece_hashes(model_file)
+    pieces, longest = piece_hashes(model_file)
     even = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     even[-1] = 0
-    model = LanguageModel(languages, pieces, even)
+    model = LanguageModel(languages, pieces, even, longest)
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,18 @@ def test_scores_sum_over_all_segmentations():
     pieces = {"▁": 0.1, "▁a": 0.2, "a": 0.05, "ab": 0.15, "b": 0.1, "▁ab": 0.05, "ba": 0.2, "aba": 0.15}
     order = sorted(pieces, key=_hash)
     model = language.LanguageModel(
-        ("x", "y"), np.array([_hash(p) for p in order], np.uint64), np.array([[pieces[p], 1 / 8] for p in order] + [[0, 0]])
+        ("x", "y"), np.array([_hash(p) for p in order], np.uint64), np.array([[pieces[p], 1 / 8] for p in order] + [[0, 0]]), 3
     )
 
+    @cache
     def total(word: str, column: int) -> float:
         if not word:
             return 1.0
-        found = (pieces[word[:k]] if column == 0 else 1 / 8 for k in range(1, len(word) + 1) if word[:k] in pieces for _ in [0])
         sizes = [k for k in range(1, len(word) + 1) if word[:k] in pieces]
-        return sum(p * total(word[k:], column) for p, k in zip(found, sizes, strict=True)) + language.UNKNOWN * total(word[1:], column)
+        found = sum((pieces[word[:k]] if column == 0 else 1 / 8) * total(word[k:], column) for k in sizes)
+        return found + language.UNKNOWN * total(word[1:], column)
 
-    words = ["a", "ab", "abab", "bbabaab", "zab", "abababababa"]
+    words = ["a", "ab", "abab", "bbabaab", "zab", "abababababa", "", "ab" * 11 + "a", "ab" * 12, "aab" * 13 + "z" + "ba" * 4, "aba" * 40]
     got = language.word_scores(pa.array(words), model)
     assert np.allclose(got, [[np.log(total("▁" + w, c)) for c in (0, 1)] for w in words])
 
