phone_profiles: shuffle a phone's times and line counts once, not four times

Symptom: phone_profiles wrote 159 MB of shuffle for 0.04 GB of traffic log.
Evidence: Each line becomes four partial sums (host, category, hour, day), and all four carried first time, last time and a text label; the second shuffle also held each best value twice.
Fix: Only the sums per day carry lines and times, labels are integers, and the best value is kept once beside its traffic. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 324 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1822 -> 1084 s, shuffle 12.17 -> 7.25 GB, spill 4.05 -> 0.48 GB, read 2.13 -> 2.13 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 365 -> 280 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,11 +11,14 @@ from tallyline.sources.landed import read_landed
 
 CATEGORY_FIELD = 5
 
+# What a phone's traffic is summed by.
+HOST, CATEGORY, HOUR, DAY = range(4)
 
-def _heaviest(kind: str) -> Column:
+
+def _heaviest(kind: int) -> Column:
     """The non-empty value of ``kind`` with the most traffic; of several, the smallest."""
     wanted = (F.col("kind") == kind) & (F.col("value") != "")
-    return F.min_by("value", F.when(wanted, F.struct(-F.col("total"), F.col("value"))))
+    return F.min(F.when(wanted, F.struct((-F.col("total")).alias("rest"), F.col("value"))))["value"]
 
 
 def phone_profiles(parsed: DataFrame) -> DataFrame:
@@ -25,33 +28,35 @@ def phone_profiles(parsed: DataFrame) -> DataFrame:
     columns.  ``parsed`` needs a column ``category``.  Traffic is first summed
     per phone and host, category, hour of day and day, partly before the
     shuffle, so a phone that holds much of the log costs a row for each of its
-    hosts, not for each line.
+    hosts, not for each line.  Only the rows of days also carry the phone's
+    lines and times through the shuffles.
     """
     hour = F.lpad(F.pmod(F.floor(F.unix_seconds("report_time") / 3600), F.lit(24)).cast("string"), 2, "0")
-    values = {"host": F.col("host"), "category": F.col("category"), "hour": hour, "day": utc_day("report_time").cast("string")}
+    values = {HOST: F.col("host"), CATEGORY: F.col("category"), HOUR: hour, DAY: utc_day("report_time").cast("string")}
     views = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()])
+    # Every line has exactly one row of a day (null without a time), so days add up to the whole phone.
+    of_days = F.col("kind") == DAY
+    day_time = F.when(of_days, F.col("report_time"))
     sums = (
         traffic.kept(parsed)
         .select("phone", "report_time", "up", "down", F.inline(views))
         .groupBy("phone", "kind", "value")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.count_if(of_days).alias("lines"),
             (F.sum("up") + F.sum("down")).alias("total"),
-            F.min("report_time").alias("first_seen"),
-            F.max("report_time").alias("last_seen"),
+            F.min(day_time).alias("first_seen"),
+            F.max(day_time).alias("last_seen"),
         )
     )
-    # Every line has exactly one host, so hosts also add up to the whole phone.
-    of_hosts = F.col("kind") == "host"
     return sums.groupBy("phone").agg(
-        F.sum(F.when(of_hosts, F.col("lines"))).alias("lines"),
-        F.sum(F.when(of_hosts, F.col("total"))).alias("total"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(of_days, F.col("total"))).alias("total"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.count_if((F.col("kind") == "day") & F.col("value").isNotNull()).alias("active_days"),
-        _heaviest("hour").cast("int").alias("peak_hour"),
-        _heaviest("host").alias("top_host"),
-        _heaviest("category").alias("top_category"),
+        F.count_if(of_days & F.col("value").isNotNull()).alias("active_days"),
+        _heaviest(HOUR).cast("int").alias("peak_hour"),
+        _heaviest(HOST).alias("top_host"),
+        _heaviest(CATEGORY).alias("top_category"),
     )
 
 

@@ -55,3 +55,20 @@ def assert_matches_sql(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str)
     assert df.columns == rel.columns
     expected = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
     assert_rows(df, expected)
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Runs ``df`` and returns how many bytes its shuffles wrote."""
+    df.collect()
+
+    def written(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(plan.plan())
+        children = plan.children()
+        own = plan.metrics().get("shuffleBytesWritten") if kind == "ShuffleExchangeExec" else None
+        return (own.get().value() if own else 0) + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.ordering import with_group_positions
 from tallyline.plans import incremental, phones, sessions, text, traffic, weblog
 from tallyline.sources.landed import arrival_hour
-from tests.support import assert_rows, landed, rows_of
+from tests.support import assert_rows, landed, rows_of, shuffled_bytes
 
 
 def _view(visitor: str, session: str, url: str, time: str) -> str:
@@ -149,6 +149,42 @@ def test_phone_profiles_with_ties_and_missing_values(spark):
     assert_rows(got, [("p", 3, 520, first, last, 2, 2, "a", None), ("q", 1, 0, None, None, 0, None, "h", "news")])
 
 
+def test_phone_profiles_count_repeated_lines_and_take_any_phone(spark):
+    def line(time: int | str, phone: str, host: str, category: str, up: int, down: int) -> str:
+        return "\t".join([str(time), phone, "mac", "ip", host, category, "1", "1", str(up), str(down), "200"])
+
+    base, day = 1_772_323_200_000, 86_400_000
+    lines = landed(
+        spark,
+        [
+            line(base, "", "a", "news", 7, -2),
+            line(base + day, "", "b", "mail", 3, 1),
+            line("soon", "", "b", "mail", 0, 1),
+            line(base, "r", "", "", -4, 1),
+            "\t".join(["1", "short"]),
+            "",
+        ],
+    )
+    parsed = traffic.parse_traffic_log(lines.unionAll(lines), {"category": phones.CATEGORY_FIELD})
+    first, last = datetime(2026, 3, 1), datetime(2026, 3, 2)
+    expected = [("", 6, 20, first, last, 2, 0, "a", "mail"), ("r", 2, -6, first, first, 1, 0, None, None)]
+    assert_rows(phones.phone_profiles(parsed), expected)
+    assert_rows(phones.phone_profiles(parsed.limit(0)), [])
+
+
+def test_phone_profiles_shuffle_times_once(spark):
+    rng = random.Random(3)
+    lines = []
+    for _ in range(20_000):
+        time, phone, host = 1_772_323_200_000 + rng.randrange(7 * 86_400_000), 10**10 + rng.randrange(2000), rng.randrange(1000)
+        fields = [time, phone, "mac", "ip", f"site{host}.example", f"c{host % 9}", 1, 1, rng.randrange(2000), rng.randrange(20_000), 200]
+        lines.append("\t".join(map(str, fields)))
+    parsed = traffic.parse_traffic_log(landed(spark, lines), {"category": phones.CATEGORY_FIELD})
+    moved_once = parsed.select("phone", "report_time", "host", "category", "up", "down").repartition("phone")
+    ratio = shuffled_bytes(phones.phone_profiles(parsed)) / shuffled_bytes(moved_once)
+    assert ratio < 4.2, ratio
+
+
 def test_keywords_count_files_without_words(spark):
     lines = landed(spark, ["a a b c", "b  b"], "f1").unionAll(landed(spark, ["a"], "f2")).unionAll(landed(spark, ["", " "], "f3"))
     score = lambda n, holders: round(n * math.log(3 / holders), 6)
