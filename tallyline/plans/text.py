@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import has_one_digit, split_fields
@@ -51,14 +51,15 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """``file_name, rank, word, n, score``: the ``k`` words that best tell each file apart from the others.
 
     The score is the word's count in the file times the logarithm of all files
-    over the files that hold the word, to six decimals; ties go by word.
+    over the files that hold the word, to six decimals; ties go by word.  The
+    files of a word are counted over its counts per file, so even the commonest
+    word has no more rows than there are files.
     """
     tokens = lines.select("file_name", F.explode(split_fields("line", " ")).alias("word")).where("word != ''")
     counts = tokens.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
     files = lines.select("file_name").distinct().agg(F.count(F.lit(1))).scalar()
-    score = F.round(F.col("n") * F.log(files / F.col("holders")), 6).alias("score")
-    scored = counts.join(holders, "word").select("file_name", "word", "n", score)
+    holders = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    scored = counts.select("file_name", "word", "n", F.round(F.col("n") * F.log(files / holders), 6).alias("score"))
     ranked = top_rows_per_group(scored, ["file_name"], [F.col("score").desc(), "word"], k)
     return ranked.select("file_name", "rank", "word", "n", "score")
 

@@ -190,3 +190,18 @@ def test_keywords_count_files_without_words(spark):
     score = lambda n, holders: round(n * math.log(3 / holders), 6)
     expected = [("f1", 1, "b", 3, score(3, 1)), ("f1", 2, "c", 1, score(1, 1)), ("f2", 1, "a", 1, score(1, 2))]
     assert_rows(text.file_keywords(lines, 2), expected)
+
+
+def test_keywords_count_repeated_lines_and_odd_words(spark):
+    lines = landed(spark, [" a  b", "A b\t", "   "], "f1").unionAll(landed(spark, ["b", "b\t b"], "f2"))
+    score = lambda n: round(n * math.log(2), 6)
+    expected = [("f1", 1, "A", 2, score(2)), ("f1", 2, "a", 2, score(2)), ("f1", 3, "b", 2, 0.0), ("f1", 4, "b\t", 2, 0.0)]
+    expected += [("f2", 1, "b", 4, 0.0), ("f2", 2, "b\t", 2, 0.0)]
+    assert_rows(text.file_keywords(lines.unionAll(lines)), expected)
+    assert_rows(text.file_keywords(lines.limit(0)), [])
+
+
+def test_keywords_split_the_lines_once(spark):
+    keywords = text.file_keywords(landed(spark, ["a b", "b c"]))
+    plan = keywords._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1, plan
