phone_profiles: leave empty hosts and categories out before summing

Symptom: phone_profiles still wrote 114 MB of shuffle for 0.04 GB of traffic log.
Evidence: Traffic was summed and shuffled for empty hosts and categories too, which never become a phone's main one; a quarter of the lines have such fields.
Fix: They are filtered out before the sums instead of after them. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 324 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1822 -> 1084 s, shuffle 12.17 -> 7.25 GB, spill 4.05 -> 0.48 GB, read 2.13 -> 2.13 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 365 -> 280 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -16,9 +16,8 @@ HOST, CATEGORY, HOUR, DAY = range(4)
 
 
 def _heaviest(kind: int) -> Column:
-    """The non-empty value of ``kind`` with the most traffic; of several, the smallest."""
-    wanted = (F.col("kind") == kind) & (F.col("value") != "")
-    return F.min(F.when(wanted, F.struct((-F.col("total")).alias("rest"), F.col("value"))))["value"]
+    """The value of ``kind`` with the most traffic; of several, the smallest."""
+    return F.min(F.when(F.col("kind") == kind, F.struct((-F.col("total")).alias("rest"), F.col("value"))))["value"]
 
 
 def phone_profiles(parsed: DataFrame) -> DataFrame:
@@ -29,7 +28,8 @@ def phone_profiles(parsed: DataFrame) -> DataFrame:
     per phone and host, category, hour of day and day, partly before the
     shuffle, so a phone that holds much of the log costs a row for each of its
     hosts, not for each line.  Only the rows of days also carry the phone's
-    lines and times through the shuffles.
+    lines and times through the shuffles.  Empty hosts and categories can't be
+    the main one, so they are left out before.
     """
     hour = F.lpad(F.pmod(F.floor(F.unix_seconds("report_time") / 3600), F.lit(24)).cast("string"), 2, "0")
     values = {HOST: F.col("host"), CATEGORY: F.col("category"), HOUR: hour, DAY: utc_day("report_time").cast("string")}
@@ -40,6 +40,7 @@ def phone_profiles(parsed: DataFrame) -> DataFrame:
     sums = (
         traffic.kept(parsed)
         .select("phone", "report_time", "up", "down", F.inline(views))
+        .where(of_days | (F.col("value") != ""))
         .groupBy("phone", "kind", "value")
         .agg(
             F.count_if(of_days).alias("lines"),

@@ -172,17 +172,26 @@ def test_phone_profiles_count_repeated_lines_and_take_any_phone(spark):
     assert_rows(phones.phone_profiles(parsed.limit(0)), [])
 
 
-def test_phone_profiles_shuffle_times_once(spark):
+def _profile_shuffle(spark, site: str, category: str) -> float:
+    """Bytes that profiles of a random log shuffle, over those of its fields moved once."""
     rng = random.Random(3)
     lines = []
     for _ in range(20_000):
         time, phone, host = 1_772_323_200_000 + rng.randrange(7 * 86_400_000), 10**10 + rng.randrange(2000), rng.randrange(1000)
-        fields = [time, phone, "mac", "ip", f"site{host}.example", f"c{host % 9}", 1, 1, rng.randrange(2000), rng.randrange(20_000), 200]
+        values = [site.format(host), category.format(host % 9)]
+        fields = [time, phone, "mac", "ip", *values, 1, 1, rng.randrange(2000), rng.randrange(20_000), 200]
         lines.append("\t".join(map(str, fields)))
     parsed = traffic.parse_traffic_log(landed(spark, lines), {"category": phones.CATEGORY_FIELD})
     moved_once = parsed.select("phone", "report_time", "host", "category", "up", "down").repartition("phone")
-    ratio = shuffled_bytes(phones.phone_profiles(parsed)) / shuffled_bytes(moved_once)
-    assert ratio < 4.2, ratio
+    return shuffled_bytes(phones.phone_profiles(parsed)) / shuffled_bytes(moved_once)
+
+
+def test_phone_profiles_shuffle_times_once(spark):
+    assert _profile_shuffle(spark, "site{}.example", "c{}") < 4.2
+
+
+def test_phone_profiles_shuffle_no_empty_values(spark):
+    assert _profile_shuffle(spark, "", "") < 2.8
 
 
 def test_keywords_count_files_without_words(spark):
